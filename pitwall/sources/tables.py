@@ -18,6 +18,11 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet") if "://" not in data_dir else f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(data_dir: str, name: str) -> str:
+    """Pattern a file stream uses to pick up table ``name``: its Parquet file or folder inside ``data_dir``."""
+    return table_path(data_dir, name).replace(f"{name}.parquet", f"{name}[.]parquet")
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one stored table."""
     return spark.read.parquet(table_path(data_dir, name))
