@@ -32,9 +32,27 @@ TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
 def _plain_decimal(c: Column) -> Column:
-    text = c.cast("decimal(38,18)").cast("string")
-    trimmed = F.regexp_replace(text, r"(\.[0-9]*?)0+$", "$1")
-    return F.regexp_replace(trimmed, r"\.$", ".0")
+    """A finite double as plain decimal text: its shortest digits, with the exponent worked into the point.
+
+    ``1.5E20`` becomes ``150000000000000000000.0`` and ``1.0E-10`` becomes
+    ``0.0000000001``; values already written without an exponent are kept.
+    """
+    text = c.cast("string")
+    sign = F.when(text.startswith("-"), F.lit("-")).otherwise(F.lit(""))
+    body = F.regexp_replace(text, "^-", "")
+    mantissa = F.substring_index(body, "E", 1)
+    exponent = F.substring_index(body, "E", -1).cast("int")
+    whole = F.substring_index(mantissa, ".", 1)
+    digits = F.concat(whole, F.substring_index(mantissa, ".", -1))
+    point = F.length(whole) + exponent
+    # Point at or past the last digit: pad with zeros.  Inside the digits: split.  Before them: lead with zeros.
+    shifted = (
+        F.when(point >= F.length(digits), F.concat(digits, F.repeat(F.lit("0"), point - F.length(digits)), F.lit(".0")))
+        .when(point > 0, F.concat(F.substr(digits, F.lit(1), point), F.lit("."), F.substr(digits, point + 1)))
+        .otherwise(F.concat(F.lit("0."), F.repeat(F.lit("0"), -point), digits))
+    )
+    trimmed = F.regexp_replace(F.regexp_replace(shifted, "^0+([0-9])", "$1"), r"(\.[0-9]*?[0-9])0+$", "$1")
+    return F.when(text.contains("E"), F.concat(sign, trimmed)).otherwise(text)
 
 
 def as_snapshot_text(df: DataFrame) -> DataFrame:
