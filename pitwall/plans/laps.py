@@ -178,20 +178,12 @@ SELECT SessionKey, DriverNumber, first_lap_start,
 FROM d
 """
 
-ORDER_CHUNK_MS = 600_000
-"""Lap-start time chunk that splits a session into buckets when numbering all laps."""
-
 
 def ordered_laps(spark: SparkSession, data_dir: str) -> DataFrame:
     """All repeat-free laps numbered in presentation order: session, lap start, lap end, driver, lap."""
     laps = inputs.clean_laps(spark, data_dir).select(
         "SessionKey", "DriverNumber", "LapNumber", "LapStartTime", "Time"
     )
-    never = F.lit(2**62)
-    bucket = [
-        F.coalesce(F.col("SessionKey"), never),
-        F.coalesce(F.floor(F.col("LapStartTime") / F.lit(ORDER_CHUNK_MS)), never),
-    ]
     order = [
         F.asc_nulls_last("SessionKey"),
         F.asc_nulls_last("LapStartTime"),
@@ -199,7 +191,7 @@ def ordered_laps(spark: SparkSession, data_dir: str) -> DataFrame:
         F.asc_nulls_last("DriverNumber"),
         F.asc_nulls_last("LapNumber"),
     ]
-    numbered = global_position(laps, bucket, order)
+    numbered = global_position(laps, order)
     return numbered.select("position", "SessionKey", "DriverNumber", "LapNumber", "LapStartTime", "Time")
 
 

@@ -121,3 +121,27 @@ def test_lap_summary(edge_laps, edge_samples):
 def test_pit_stops(edge_laps):
     rows = stints.pit_stops(edge_laps).collect()
     assert [(r.DriverNumber, r.in_lap, r.out_lap, r.stop_ms) for r in rows] == [(10, 3, 4, 105)]
+
+
+def test_global_position_on_a_hot_session_matches_a_plain_sort(spark):
+    """One session holds most rows; null times, ties and many partitions must still number 1..n in order."""
+    from pyspark.sql import functions as F
+
+    from pitwall.operators.ordering import global_position
+
+    rows = []
+    for i in range(3000):
+        session = 1 if i % 10 else 2 + i % 3  # session 1 is hot
+        start = None if i % 97 == 0 else (i * 7919) % 5000
+        rows.append((session, start, i % 11, i))
+    df = spark.createDataFrame(rows, "SessionKey long, LapStartTime long, DriverNumber int, LapNumber int").repartition(7)
+    order = [F.asc_nulls_last("SessionKey"), F.asc_nulls_last("LapStartTime"), F.asc_nulls_last("DriverNumber"),
+             F.asc_nulls_last("LapNumber")]
+    got = global_position(df, order).orderBy("position").collect()
+
+    def key(r):
+        return (r[0], r[1] is None, r[1] or 0, r[2], r[3])
+
+    want = sorted(rows, key=key)
+    assert [r.position for r in got] == list(range(1, len(rows) + 1))
+    assert [(r.SessionKey, r.LapStartTime, r.DriverNumber, r.LapNumber) for r in got] == want
