@@ -145,3 +145,34 @@ def test_global_position_on_a_hot_session_matches_a_plain_sort(spark):
     want = sorted(rows, key=key)
     assert [r.position for r in got] == list(range(1, len(rows) + 1))
     assert [(r.SessionKey, r.LapStartTime, r.DriverNumber, r.LapNumber) for r in got] == want
+
+
+def test_asof_latest_across_small_chunks_matches_brute_force(spark):
+    """Readings tied on time, null times and chunks with no readings, against a direct search."""
+    import random
+
+    from pitwall.operators.asof import asof_latest
+
+    rnd = random.Random(3)
+    readings = [(rnd.choice([1, 2, None]), rnd.choice([None] + list(range(0, 200, 3))), rnd.choice([None, 1.0, 2.0]))
+                for _ in range(150)]
+    rows = [(rnd.choice([1, 2, 3]), rnd.choice([None] + list(range(-5, 220))), i) for i in range(400)]
+    r_df = spark.createDataFrame(readings, "SessionKey long, Time long, AirTemp double")
+    l_df = spark.createDataFrame(rows, "SessionKey long, LapStartTime long, LapNumber int")
+    got = {r.LapNumber: (r.AirTemp, r._r_time) for r in asof_latest(
+        l_df, r_df, keys=["SessionKey"], row_time="LapStartTime", reading_time="Time",
+        reading_columns=["AirTemp"], prefer=["AirTemp"], chunk=7,
+    ).collect()}
+
+    def latest(session, t):
+        if t is None:
+            return (None, None)
+        cands = [r for r in readings if r[0] == session and r[1] is not None and r[1] <= t]
+        if not cands:
+            return (None, None)
+        best = max(cands, key=lambda r: (r[1], r[2] is not None, r[2] or 0.0))
+        return (best[2], best[1])
+
+    assert len(got) == len(rows)
+    for session, t, lap in rows:
+        assert got[lap] == latest(session, t), (session, t, lap)
