@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pitwall.operators import alignment, metrics, selection
 from pitwall.operators.stints import number_stints
 from pitwall.plans import inputs
+from pitwall.plans.laps import STINTS_CTE
 from pitwall.plans.store import save
 from pitwall.schemas import LAPS, CAR_DATA
 from pitwall.sources import tables
@@ -207,3 +208,79 @@ DRIVER_SECTOR_ANALYSIS_SQL = (
     f"SELECT * FROM ({SECTOR_SUMMARY_SQL}) ss WHERE DriverNumber IN {DEFAULT_DRIVERS_SQL}"
 )
 """The sector summary of the default driver selection."""
+
+
+STINT_TELEMETRY_COLUMNS = (
+    "SessionKey", "DriverNumber", "Stint_Actual", "push_laps", "samples", "mean_throttle",
+    "full_throttle_share", "mean_brake", "full_brake_share", "lift_share",
+)
+
+
+def stint_telemetry_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per driver stint: how its push laps were driven, to compare driving across tyre stints.
+
+    Stints are numbered over all of a driver's repeat-free laps first; then
+    the samples of the stint's push laps (neither pit time set) are matched
+    by the lap interval join.  Measures are sample-weighted over the matched
+    samples, skipping unknown values: mean throttle and brake (0/100 scale),
+    shares at 95 or more, and the coasting share (both pedals below 5).
+    ``push_laps`` counts distinct lap numbers with at least one sample.
+
+    Aggregation runs in two levels, samples to laps then laps to stints, so
+    the partial aggregation shrinks the matched samples before any shuffle.
+    """
+    numbered = inputs.stint_laps(spark, data_dir)
+    push = numbered.where(F.col("PitInTime").isNull() & F.col("PitOutTime").isNull())
+    matched = alignment.lap_telemetry(
+        push,
+        inputs.braked_samples(spark, data_dir),
+        lap_columns=("DriverNumber", "LapNumber", "LapStartTime", "Sector3SessionTime", "Stint_Actual"),
+        sample_columns=("Throttle", "Brake"),
+    )
+    th, br = F.col("Throttle"), F.col("Brake")
+    shares = {
+        "full_throttle": (th >= F.lit(95)).cast("double"),
+        "full_brake": (br >= F.lit(95)).cast("double"),
+        "lift": ((th < F.lit(5)) & (br < F.lit(5))).cast("double"),
+    }
+    parts = {"throttle": th, "brake": br, **shares}
+    per_lap = matched.groupBy("SessionKey", "DriverNumber", "Stint_Actual", "LapNumber").agg(
+        F.count(F.lit(1)).alias("samples"),
+        *[F.sum(c).alias(f"_sum_{n}") for n, c in parts.items()],
+        *[F.count(c).alias(f"_n_{n}") for n, c in parts.items()],
+    )
+
+    def weighted(n):
+        return F.sum(f"_sum_{n}") / F.sum(f"_n_{n}")
+
+    return per_lap.groupBy("SessionKey", "DriverNumber", "Stint_Actual").agg(
+        F.count_distinct("LapNumber").alias("push_laps"),
+        F.sum("samples").alias("samples"),
+        weighted("throttle").alias("mean_throttle"),
+        weighted("full_throttle").alias("full_throttle_share"),
+        weighted("brake").alias("mean_brake"),
+        weighted("full_brake").alias("full_brake_share"),
+        weighted("lift").alias("lift_share"),
+    ).select(*STINT_TELEMETRY_COLUMNS)
+
+
+STINT_TELEMETRY_SUMMARY_SQL = f"""
+WITH {STINTS_CTE},
+s AS (SELECT DISTINCT * FROM car_data),
+t AS (
+  SELECT st.SessionKey, st.DriverNumber, st.Stint_Actual, st.LapNumber,
+         s.Throttle, CAST(s.Brake AS DOUBLE) * 100.0 AS Brake
+  FROM st JOIN s
+    ON st.SessionKey = s.SessionKey AND st.DriverNumber = s.CarNumber
+   AND s.SessionTime >= st.LapStartTime AND s.SessionTime < st.Sector3SessionTime
+  WHERE st.PitInTime IS NULL AND st.PitOutTime IS NULL
+)
+SELECT SessionKey, DriverNumber, Stint_Actual, count(DISTINCT LapNumber) AS push_laps, count(*) AS samples,
+       avg(Throttle) AS mean_throttle,
+       avg(CAST(Throttle >= 95 AS DOUBLE)) AS full_throttle_share,
+       avg(Brake) AS mean_brake,
+       avg(CAST(Brake >= 95 AS DOUBLE)) AS full_brake_share,
+       avg(CAST(Throttle < 5 AND Brake < 5 AS DOUBLE)) AS lift_share
+FROM t GROUP BY SessionKey, DriverNumber, Stint_Actual
+"""
+"""Push-lap driving measures per driver stint over the lap-matched, repeat-free samples."""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pitwall.operators.asof import asof_latest
 from pitwall.plans import inputs
+from pitwall.plans.laps import valid_lap
 from pitwall.sources import tables
 
 GAP_MS = 90_000
@@ -102,3 +103,69 @@ SELECT l.SessionKey, l.DriverNumber, l.LapNumber, l.LapStartTime, l.LapTime,
        w.AirTemp, w.TrackTemp, w.Humidity, w.Rainfall, w.WindSpeed, l.LapStartTime - w.Time AS reading_age_ms
 FROM l ASOF LEFT JOIN w ON l.SessionKey = w.SessionKey AND l.LapStartTime >= w.Time
 """
+
+
+def lap_weather_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per session: lap-time change per degree of track temperature, within drivers.
+
+    Laps are repeat-free, valid (positive, accurate lap time) and pit-free,
+    each joined to the weather in force at its start (as in
+    :func:`lap_weather_asof`); laps without a track temperature are left out.
+    The slope is least squares after removing each driver's own mean lap
+    time and temperature in the session, so faster drivers running at other
+    times do not pass for a weather effect:
+    ``sum_d n_d * cov_pop_d(temp, lap) / sum_d n_d * var_pop_d(temp)``, null
+    when the temperature never varies within a driver.  Everything is
+    aggregation: per (session, driver) first, then per session.
+    """
+    laps = inputs.clean_laps(spark, data_dir).where(
+        valid_lap() & F.col("PitOutTime").isNull() & F.col("PitInTime").isNull()
+    ).select("SessionKey", "DriverNumber", "LapNumber", "LapStartTime", "LapTime")
+    readings = inputs.clean_weather(spark, data_dir).select("SessionKey", "Time", "AirTemp", "TrackTemp")
+    joined = asof_latest(
+        laps, readings, keys=["SessionKey"], row_time="LapStartTime", reading_time="Time",
+        reading_columns=["AirTemp", "TrackTemp"], prefer=["AirTemp", "TrackTemp"],
+    ).where(F.col("TrackTemp").isNotNull())
+    x, y = F.col("TrackTemp"), F.col("LapTime").cast("double")
+    per_driver = joined.groupBy("SessionKey", "DriverNumber").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.covar_pop(x, y).alias("cxy"),
+        F.var_pop(x).alias("vx"),
+        F.min(x).alias("lo"),
+        F.max(x).alias("hi"),
+    )
+    spread = F.sum(F.col("n") * F.col("vx"))
+    return per_driver.groupBy("SessionKey").agg(
+        F.sum("n").alias("laps"),
+        F.count(F.lit(1)).alias("drivers"),
+        F.min("lo").alias("min_track_temp"),
+        F.max("hi").alias("max_track_temp"),
+        F.when(spread > F.lit(0.0), F.sum(F.col("n") * F.col("cxy")) / spread).alias("slope_ms_per_degree"),
+    )
+
+
+LAP_WEATHER_EFFECT_SQL = """
+WITH w AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY SessionKey, Time ORDER BY AirTemp DESC NULLS LAST, TrackTemp DESC NULLS LAST) AS rn
+    FROM (SELECT DISTINCT * FROM weather))
+  WHERE rn = 1
+),
+l AS (
+  SELECT * FROM (SELECT DISTINCT * FROM laps)
+  WHERE LapTime IS NOT NULL AND LapTime > 0 AND IsAccurate AND PitOutTime IS NULL AND PitInTime IS NULL
+),
+j AS (
+  SELECT l.SessionKey, l.DriverNumber, CAST(l.LapTime AS DOUBLE) AS y, w.TrackTemp AS x
+  FROM l ASOF JOIN w ON l.SessionKey = w.SessionKey AND l.LapStartTime >= w.Time
+  WHERE w.TrackTemp IS NOT NULL
+),
+d AS (
+  SELECT SessionKey, DriverNumber, count(*) AS n, covar_pop(x, y) AS cxy, var_pop(x) AS vx, min(x) AS lo, max(x) AS hi
+  FROM j GROUP BY SessionKey, DriverNumber
+)
+SELECT SessionKey, sum(n) AS laps, count(*) AS drivers, min(lo) AS min_track_temp, max(hi) AS max_track_temp,
+       CASE WHEN sum(n * vx) > 0 THEN sum(n * cxy) / sum(n * vx) END AS slope_ms_per_degree
+FROM d GROUP BY SessionKey
+"""
+"""Within-driver least-squares slope of lap time on track temperature at lap start, per session."""

@@ -1,10 +1,12 @@
 """Calendar and weather jobs against reference SQL run by DuckDB on the same tables."""
 
+import os
+
 import pytest
 
 from pitwall.plans import calendar as C
 from pitwall.plans import weather as W
-from tests.conftest import assert_matches_sql
+from tests.conftest import assert_matches_sql, data_root
 
 CASES = [
     (C.calendar_localisation, C.CALENDAR_LOCALISATION_SQL),
@@ -13,6 +15,7 @@ CASES = [
     (W.weather_session_summary, W.WEATHER_SESSION_SUMMARY_SQL),
     (W.weather_gaps, W.WEATHER_GAPS_SQL),
     (W.lap_weather_asof, W.LAP_WEATHER_ASOF_SQL),
+    (W.lap_weather_effect, W.LAP_WEATHER_EFFECT_SQL),
 ]
 IDS = [c[0].__name__ for c in CASES]
 
@@ -25,3 +28,9 @@ def test_matches_sql_mid(spark, sf_mid, job, sql):
 @pytest.mark.parametrize("job,sql", CASES, ids=IDS)
 def test_matches_sql_odd(spark, sf_odd, job, sql):
     assert_matches_sql(job(spark, sf_odd), sf_odd, sql)
+
+
+def test_weather_effect_over_several_sessions(spark):
+    """The larger tables hold several sessions, each fitted on its own."""
+    big = os.path.join(data_root(), "sf0.1")
+    assert_matches_sql(W.lap_weather_effect(spark, big), big, W.LAP_WEATHER_EFFECT_SQL)

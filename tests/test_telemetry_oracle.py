@@ -12,6 +12,7 @@ CASES = [
     (T.lap_summary, T.LAP_SUMMARY_SQL),
     (T.driver_sector_lap_summary, T.DRIVER_SECTOR_LAP_SUMMARY_SQL),
     (T.driver_sector_analysis, T.DRIVER_SECTOR_ANALYSIS_SQL),
+    (T.stint_telemetry_summary, T.STINT_TELEMETRY_SUMMARY_SQL),
 ]
 
 
