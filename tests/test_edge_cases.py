@@ -176,3 +176,35 @@ def test_asof_latest_across_small_chunks_matches_brute_force(spark):
     assert len(got) == len(rows)
     for session, t, lap in rows:
         assert got[lap] == latest(session, t), (session, t, lap)
+
+
+def test_interval_join_matches_brute_force_over_many_bins(spark):
+    """Overlapping laps, null and empty spans, samples on boundaries: every containing lap, once each."""
+    import random
+
+    rnd = random.Random(11)
+    laps = []
+    for i in range(120):
+        start = rnd.choice([None] + list(range(0, 300)))
+        end = None if rnd.random() < 0.05 else (start or 0) + rnd.choice([0, 1, 5, 20, 60])
+        laps.append((rnd.choice([1, 2]), rnd.choice([4, 7]), i, start, end))
+    samples = [(rnd.choice([1, 2]), rnd.choice([4, 7, 9]), rnd.choice([None] + list(range(-3, 380))), float(j))
+               for j in range(600)]
+    lap_df = spark.createDataFrame(
+        laps, "SessionKey long, DriverNumber int, LapNumber int, LapStartTime long, Sector3SessionTime long"
+    )
+    sample_df = spark.createDataFrame(samples, "SessionKey long, CarNumber int, SessionTime long, Throttle double")
+    got = sorted(
+        (r.LapNumber, r.Throttle)
+        for r in alignment.lap_telemetry(
+            lap_df, sample_df, lap_columns=("DriverNumber", "LapNumber", "LapStartTime", "Sector3SessionTime"),
+            sample_columns=("Throttle",), bin_ms=7,
+        ).collect()
+    )
+    want = sorted(
+        (lap, th)
+        for (s, d, lap, start, end) in laps
+        for (ss, car, t, th) in samples
+        if s == ss and d == car and None not in (start, end, t) and start <= t < end
+    )
+    assert got == want
