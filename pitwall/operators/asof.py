@@ -79,15 +79,15 @@ def asof_latest(
     merged = reduce(
         DataFrame.unionByName,
         [
-            tagged(seeds, 0, F.lit(None).cast("long"), no_rank, F.col("_seed._reading"), no_row),
-            tagged(timed, 1, F.col("_rank.t").cast("long"), F.col("_rank"), F.col("_reading"), no_row),
-            tagged(timed_rows, 2, F.col(f"_row.{row_time}").cast("long"), no_rank, no_reading, F.col("_row")),
+            tagged(seeds, 0, F.lit(None).cast("double"), no_rank, F.col("_seed._reading"), no_row),
+            tagged(timed, 1, F.col("_rank.t").cast("double"), F.col("_rank"), F.col("_reading"), no_row),
+            tagged(timed_rows, 2, F.col(f"_row.{row_time}").cast("double"), no_rank, no_reading, F.col("_row")),
         ],
     )
     # Order within a chunk: the seed, then by time with readings before rows at the same time.
     running = (
         Window.partitionBy(*keys, "_chunk")
-        .orderBy("_t", F.expr("_order = 2"), "_rank")
+        .orderBy(F.asc_nulls_first("_t"), F.expr("_order = 2"), F.asc("_rank"))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     matched = merged.withColumn("_latest", F.last("_reading", ignorenulls=True).over(running)).where(
