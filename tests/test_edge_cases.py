@@ -208,3 +208,40 @@ def test_interval_join_matches_brute_force_over_many_bins(spark):
         if s == ss and d == car and None not in (start, end, t) and start <= t < end
     )
     assert got == want
+
+
+def test_stint_numbers_match_a_direct_count(spark):
+    """Random laps with null and tied times and pit exits anywhere, against a plain sort and count."""
+    import random
+
+    rnd = random.Random(5)
+    laps = []
+    for session in (1, 2):
+        for driver in (4, 7, 10):
+            for lap in range(1, 31):
+                time = rnd.choice([None] + list(range(0, 40)))
+                start = rnd.choice([None] + list(range(0, 40)))
+                pit_out = rnd.choice([None, None, None, 5])
+                laps.append((session, driver, lap, time, start, pit_out))
+    df = spark.createDataFrame(
+        laps, "SessionKey long, DriverNumber int, LapNumber int, Time long, LapStartTime long, PitOutTime long"
+    )
+    got = {(r.SessionKey, r.DriverNumber, r.LapNumber): (r.Stint_Actual, r.StintLapNumber)
+           for r in stints.number_stints(df).collect()}
+
+    def last(v):
+        return (v is None, v or 0)
+
+    want = {}
+    for session in (1, 2):
+        for driver in (4, 7, 10):
+            mine = [r for r in laps if r[0] == session and r[1] == driver]
+            stint_of, exits = {}, 0
+            for r in sorted(mine, key=lambda r: (last(r[3]), r[2])):
+                exits += r[5] is not None
+                stint_of[r[2]] = 1 + exits
+            for stint in set(stint_of.values()):
+                members = [r for r in mine if stint_of[r[2]] == stint]
+                for pos, r in enumerate(sorted(members, key=lambda r: (last(r[4]), last(r[3]), r[2])), start=1):
+                    want[(session, driver, r[2])] = (stint, pos)
+    assert got == want
