@@ -245,3 +245,32 @@ def test_stint_numbers_match_a_direct_count(spark):
                 for pos, r in enumerate(sorted(members, key=lambda r: (last(r[4]), last(r[3]), r[2])), start=1):
                     want[(session, driver, r[2])] = (stint, pos)
     assert got == want
+
+
+def test_pit_stops_match_a_direct_search(spark):
+    """Each pit entry pairs with the next pit exit in lap order; entries with no later exit are left out."""
+    import random
+
+    rnd = random.Random(8)
+    laps = []
+    for driver in (4, 7):
+        for lap in range(1, 41):
+            time = rnd.choice([None] + list(range(0, 60)))
+            pit_in = rnd.choice([None, None, None, 1000 + lap])
+            pit_out = rnd.choice([None, None, None, 2000 + lap])
+            laps.append((1, driver, lap, time, pit_in, pit_out))
+    df = spark.createDataFrame(
+        laps, "SessionKey long, DriverNumber int, LapNumber int, Time long, PitInTime long, PitOutTime long"
+    )
+    got = sorted((r.DriverNumber, r.in_lap, r.out_lap, r.stop_ms) for r in stints.pit_stops(df).collect())
+
+    want = []
+    for driver in (4, 7):
+        ordered = sorted((r for r in laps if r[1] == driver), key=lambda r: (r[3] is None, r[3] or 0, r[2]))
+        for i, r in enumerate(ordered):
+            if r[4] is None:
+                continue
+            nxt = next((o for o in ordered[i + 1:] if o[5] is not None), None)
+            if nxt is not None:
+                want.append((driver, r[2], nxt[2], nxt[5] - r[4]))
+    assert got == sorted(want)
