@@ -618,3 +618,46 @@ SELECT Year, DriverNumber, count(DISTINCT SessionKey) AS sessions, count(*) AS l
        min(CASE WHEN IsAccurate THEN LapTime END) AS best_lap_ms
 FROM st GROUP BY Year, DriverNumber
 """
+
+
+RACE_SESSIONS = ("R", "S")
+"""Session names of races and sprints, where the order at each lap is a running order."""
+
+
+def lap_positions(spark: SparkSession, data_dir: str, *, sessions=RACE_SESSIONS) -> DataFrame:
+    """Running order of each race at every lap: position, gap to the leader and to the car ahead.
+
+    Laps are repeat-free and need a lap-end ``Time``; a lap key timed twice
+    keeps its earliest end.  Drivers completing the same lap number are
+    ordered by when they completed it (ties: driver number), so ``position``
+    is the order crossing the line on that lap.  Each window holds one lap
+    number of one session, a group no larger than the field.
+    """
+    laps = inputs.clean_laps(spark, data_dir).where(
+        F.col("Session").isin(list(sessions)) & F.col("Time").isNotNull()
+    )
+    ends = laps.groupBy("SessionKey", "LapNumber", "DriverNumber").agg(F.min("Time").alias("Time"))
+    crossing = Window.partitionBy("SessionKey", "LapNumber").orderBy("Time", "DriverNumber")
+    lap_group = Window.partitionBy("SessionKey", "LapNumber")
+    return ends.select(
+        "SessionKey", "LapNumber", "DriverNumber", "Time",
+        F.row_number().over(crossing).cast("int").alias("position"),
+        (F.col("Time") - F.min("Time").over(lap_group)).alias("gap_to_leader_ms"),
+        (F.col("Time") - F.lag("Time").over(crossing)).alias("gap_to_ahead_ms"),
+    )
+
+
+LAP_POSITIONS_SQL = """
+WITH e AS (
+  SELECT SessionKey, LapNumber, DriverNumber, min(Time) AS Time
+  FROM (SELECT DISTINCT * FROM laps)
+  WHERE Session IN ('R', 'S') AND Time IS NOT NULL
+  GROUP BY SessionKey, LapNumber, DriverNumber
+)
+SELECT SessionKey, LapNumber, DriverNumber, Time,
+       CAST(row_number() OVER (PARTITION BY SessionKey, LapNumber ORDER BY Time, DriverNumber) AS INTEGER) AS position,
+       Time - min(Time) OVER (PARTITION BY SessionKey, LapNumber) AS gap_to_leader_ms,
+       Time - lag(Time) OVER (PARTITION BY SessionKey, LapNumber ORDER BY Time, DriverNumber) AS gap_to_ahead_ms
+FROM e
+"""
+"""Order of lap completion per race lap number, with gaps to the leader and to the car ahead."""

@@ -1,9 +1,11 @@
 """Lap timing jobs against reference SQL run by DuckDB on the same tables."""
 
+import os
+
 import pytest
 
 from pitwall.plans import laps as L
-from tests.conftest import assert_matches_sql
+from tests.conftest import assert_matches_sql, data_root
 
 CASES = [
     (L.stint_table, L.STINT_TABLE_SQL),
@@ -23,6 +25,7 @@ CASES = [
     (L.compound_cleanup, L.COMPOUND_CLEANUP_SQL),
     (L.lap_timing_validation, L.LAP_TIMING_VALIDATION_SQL),
     (L.driver_season_summary, L.DRIVER_SEASON_SUMMARY_SQL),
+    (L.lap_positions, L.LAP_POSITIONS_SQL),
 ]
 IDS = [c[0].__name__ for c in CASES]
 
@@ -35,3 +38,11 @@ def test_matches_sql_mid(spark, sf_mid, job, sql):
 @pytest.mark.parametrize("job,sql", CASES, ids=IDS)
 def test_matches_sql_odd(spark, sf_odd, job, sql):
     assert_matches_sql(job(spark, sf_odd), sf_odd, sql)
+
+
+def test_lap_positions_over_races(spark):
+    """The larger tables hold races, where every lap number has a running order."""
+    big = os.path.join(data_root(), "sf0.1")
+    result = L.lap_positions(spark, big)
+    assert result.count() > 0
+    assert_matches_sql(result, big, L.LAP_POSITIONS_SQL)
