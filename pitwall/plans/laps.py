@@ -661,3 +661,49 @@ SELECT SessionKey, LapNumber, DriverNumber, Time,
 FROM e
 """
 """Order of lap completion per race lap number, with gaps to the leader and to the car ahead."""
+
+
+def sector_time_loss(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per valid lap: time lost in each sector against the driver's best sector time of the session.
+
+    Laps are repeat-free and valid (positive lap time flagged accurate).
+    Best sector times are the driver's smallest positive sector times over
+    those laps, as in :func:`theoretical_best_lap`; a lap's loss in a
+    sector is null where its own sector time is missing or not positive.
+    ``loss_to_theoretical_ms`` is the lap time minus the sum of the three
+    bests (null if any best is missing).  The bests come from one
+    unordered window per (session, driver): one driver's laps of a session.
+    """
+    laps = inputs.clean_laps(spark, data_dir).where(valid_lap())
+    driver = Window.partitionBy("SessionKey", "DriverNumber")
+
+    def positive(c: str) -> Column:
+        return F.when(F.col(c) > 0, F.col(c))
+
+    bests = {k: F.min(positive(f"Sector{k}Time")).over(driver) for k in (1, 2, 3)}
+    return laps.select(
+        "SessionKey", "DriverNumber", "LapNumber", "LapTime",
+        *[(positive(f"Sector{k}Time") - bests[k]).alias(f"loss_s{k}") for k in (1, 2, 3)],
+        (F.col("LapTime") - (bests[1] + bests[2] + bests[3])).alias("loss_to_theoretical_ms"),
+    )
+
+
+SECTOR_TIME_LOSS_SQL = """
+WITH l AS (
+  SELECT * FROM (SELECT DISTINCT * FROM laps) WHERE LapTime IS NOT NULL AND LapTime > 0 AND IsAccurate
+),
+b AS (
+  SELECT SessionKey, DriverNumber,
+         min(CASE WHEN Sector1Time > 0 THEN Sector1Time END) AS b1,
+         min(CASE WHEN Sector2Time > 0 THEN Sector2Time END) AS b2,
+         min(CASE WHEN Sector3Time > 0 THEN Sector3Time END) AS b3
+  FROM l GROUP BY SessionKey, DriverNumber
+)
+SELECT l.SessionKey, l.DriverNumber, l.LapNumber, l.LapTime,
+       CASE WHEN Sector1Time > 0 THEN Sector1Time END - b1 AS loss_s1,
+       CASE WHEN Sector2Time > 0 THEN Sector2Time END - b2 AS loss_s2,
+       CASE WHEN Sector3Time > 0 THEN Sector3Time END - b3 AS loss_s3,
+       l.LapTime - (b1 + b2 + b3) AS loss_to_theoretical_ms
+FROM l JOIN b USING (SessionKey, DriverNumber)
+"""
+"""Per valid lap, sector and lap time lost against the driver's best sectors of the session."""

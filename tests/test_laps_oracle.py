@@ -26,6 +26,7 @@ CASES = [
     (L.lap_timing_validation, L.LAP_TIMING_VALIDATION_SQL),
     (L.driver_season_summary, L.DRIVER_SEASON_SUMMARY_SQL),
     (L.lap_positions, L.LAP_POSITIONS_SQL),
+    (L.sector_time_loss, L.SECTOR_TIME_LOSS_SQL),
 ]
 IDS = [c[0].__name__ for c in CASES]
 
