@@ -82,3 +82,41 @@ def test_snapshot_round_trip(spark, sf_odd, tmp_path):
     stored = spark.read.parquet(f"{sf_odd}/laps.parquet").select(*I.SNAPSHOT_LAP_COLUMNS)
     assert back.schema == I.SNAPSHOT_LAP_SCHEMA
     assert back.exceptAll(stored).count() == 0 and stored.exceptAll(back).count() == 0
+
+
+def test_merge_laps_keeps_the_newest_version_of_each_key(spark):
+    """Each merge rule on made-up rows: newest fetch, tie breaks, stored-only keys and null keys."""
+    import datetime
+
+    from pitwall.sources.store import merge_laps
+
+    t1, t2 = datetime.datetime(2024, 1, 1, 12, 0), datetime.datetime(2024, 1, 1, 12, 5)
+    cols = ["SessionKey", "DriverNumber", "LapNumber", "Time", "LapTime"]
+    stored = spark.createDataFrame(
+        [
+            (1, 4, 1, 100, 90),  # only stored: kept
+            (1, 4, 2, 200, 91), (1, 4, 2, 210, 92),  # stored twice: the larger Time is kept
+            (1, 4, 3, 300, 93),  # replaced by the batch
+            (1, None, 5, 500, 95),  # null key: kept as it is
+        ],
+        "SessionKey long, DriverNumber int, LapNumber int, Time long, LapTime long",
+    )
+    batch = spark.createDataFrame(
+        [
+            (1, 4, 3, 305, 94, t2, 1), (1, 4, 3, 306, 95, t1, 2),  # latest fetch wins
+            (1, 4, 4, 400, 96, t1, 1), (1, 4, 4, 401, 97, t1, 2),  # same fetch: larger page wins
+            (1, 4, 6, 600, 98, t1, 3), (1, 4, 6, 610, 99, t1, 3),  # same page: larger Time wins
+            (1, None, 7, 700, 1, t1, 1),  # null key: added
+            (1, None, 5, 500, 95, t1, 1),  # the same null-key row again: kept once
+        ],
+        "SessionKey long, DriverNumber int, LapNumber int, Time long, LapTime long, fetched_at timestamp, page_id long",
+    )
+    merged = merge_laps(stored, batch, cols)
+    got = [tuple(r) for r in merged.collect()]
+    want = sorted([
+        (1, 4, 1, 100, 90), (1, 4, 2, 210, 92), (1, 4, 3, 305, 94), (1, 4, 4, 401, 97), (1, 4, 6, 610, 99),
+        (1, None, 5, 500, 95), (1, None, 7, 700, 1),
+    ], key=repr)
+    assert sorted(got, key=repr) == want
+    again = sorted((tuple(r) for r in merge_laps(merged, batch, cols).collect()), key=repr)
+    assert again == want
