@@ -63,3 +63,23 @@ def test_latest_weather(spark, sf_mid):
 def test_feed_ingest_equals_batch(spark, sf_odd):
     streamed = streaming_feeds.streaming_feed_ingest(spark, sf_odd)
     assert_matches_sql(streamed, sf_odd, ingest.SESSION_FEED_INGEST_SQL)
+
+
+def test_sector_summary_picks_up_a_late_file(spark, sf_odd):
+    """A file landing after a completed run only updates the sector groups it touches."""
+    out = tempfile.mkdtemp(prefix="pitwall-late-")
+    for t in TABLES:
+        if t != "car_data":
+            pq.write_table(pq.read_table(os.path.join(sf_odd, f"{t}.parquet")), os.path.join(out, f"{t}.parquet"))
+    samples = pq.read_table(os.path.join(sf_odd, "car_data.parquet")).sort_by("ReceivedAt")
+    folder = os.path.join(out, "car_data.parquet")
+    os.makedirs(folder)
+    n = samples.num_rows
+    bounds = [0, n // 3, 2 * n // 3, n - n // 10, n]
+    for i in range(3):
+        pq.write_table(samples.slice(bounds[i], bounds[i + 1] - bounds[i]), os.path.join(folder, f"part-{i}.parquet"))
+    streaming_telemetry.streaming_sector_summary(spark, out, files_per_batch=1)
+    pq.write_table(samples.slice(bounds[3], bounds[4] - bounds[3]), os.path.join(folder, "part-3.parquet"))
+    streamed = streaming_telemetry.streaming_sector_summary(spark, out, files_per_batch=1)
+    batch = telemetry.sector_summary(spark, out).select(*streamed.columns)
+    assert_same_rows(_rows(streamed), _rows(batch))
