@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitwall.operators import alignment, metrics, selection
 from pitwall.operators.stints import number_stints
 from pitwall.plans import inputs
-from pitwall.plans.laps import STINTS_CTE
+from pitwall.plans.laps import STINTS_CTE, valid_lap
 from pitwall.plans.store import save
 from pitwall.schemas import LAPS, CAR_DATA
 from pitwall.sources import tables
@@ -284,3 +284,74 @@ SELECT SessionKey, DriverNumber, Stint_Actual, count(DISTINCT LapNumber) AS push
 FROM t GROUP BY SessionKey, DriverNumber, Stint_Actual
 """
 """Push-lap driving measures per driver stint over the lap-matched, repeat-free samples."""
+
+
+FASTEST_LAP_CHANNELS = ("Speed", "Throttle", "Brake", "nGear", "RPM")
+
+
+def fastest_lap_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The samples of each driver's fastest valid lap of every session, with elapsed time and distance.
+
+    The fastest lap is the smallest lap time among the repeat-free valid laps
+    (ties: smaller lap number, then earlier start), picked by an aggregation
+    that combines map-side.  Its samples come from the lap interval join.
+    ``elapsed_ms`` is the sample time minus the lap start; ``distance_m``
+    integrates speed over the lap by trapezoids between consecutive samples
+    (km/h to m/s), starting at 0 on the first sample; a step with an unknown
+    speed at either end adds nothing.  The running sum is one window over
+    the samples of one lap, ordered by time then speed so ties add the same.
+    """
+    laps = inputs.clean_laps(spark, data_dir).where(valid_lap())
+    best = laps.groupBy("SessionKey", "DriverNumber").agg(
+        F.min(F.struct("LapTime", "LapNumber", "LapStartTime", "Sector3SessionTime")).alias("b")
+    ).select("SessionKey", "DriverNumber", "b.*")
+    matched = alignment.lap_telemetry(
+        best,
+        inputs.braked_samples(spark, data_dir),
+        lap_columns=("DriverNumber", "LapNumber", "LapTime", "LapStartTime", "Sector3SessionTime"),
+        sample_columns=FASTEST_LAP_CHANNELS,
+    )
+    order = Window.partitionBy("SessionKey", "DriverNumber", "LapNumber").orderBy(
+        "SessionTime", F.asc_nulls_first("Speed")
+    )
+    step = (
+        (F.lag("Speed").over(order) + F.col("Speed")) / F.lit(2.0) / F.lit(3.6)
+        * (F.col("SessionTime") - F.lag("SessionTime").over(order)) / F.lit(1000.0)
+    )
+    with_step = matched.withColumn("_step", F.coalesce(step, F.lit(0.0)))
+    running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return with_step.select(
+        "SessionKey", "DriverNumber", "LapNumber", "LapTime", "SessionTime",
+        (F.col("SessionTime") - F.col("LapStartTime")).alias("elapsed_ms"),
+        *FASTEST_LAP_CHANNELS,
+        F.sum("_step").over(running).alias("distance_m"),
+    )
+
+
+FASTEST_LAP_TELEMETRY_SQL = """
+WITH l AS (SELECT * FROM (SELECT DISTINCT * FROM laps) WHERE LapTime IS NOT NULL AND LapTime > 0 AND IsAccurate),
+b AS (
+  SELECT SessionKey, DriverNumber, LapTime, LapNumber, LapStartTime, Sector3SessionTime FROM (
+    SELECT *, row_number() OVER (PARTITION BY SessionKey, DriverNumber
+                                 ORDER BY LapTime, LapNumber, LapStartTime NULLS FIRST, Sector3SessionTime NULLS FIRST) AS rn
+    FROM l) WHERE rn = 1
+),
+s AS (SELECT DISTINCT * FROM car_data),
+m AS (
+  SELECT b.SessionKey, b.DriverNumber, b.LapNumber, b.LapTime, b.LapStartTime, s.SessionTime,
+         s.Speed, s.Throttle, CAST(s.Brake AS DOUBLE) * 100.0 AS Brake, s.nGear, s.RPM
+  FROM b JOIN s ON b.SessionKey = s.SessionKey AND b.DriverNumber = s.CarNumber
+   AND s.SessionTime >= b.LapStartTime AND s.SessionTime < b.Sector3SessionTime
+),
+st AS (
+  SELECT *, coalesce(
+      (lag(Speed) OVER w + Speed) / 2.0 / 3.6 * (SessionTime - lag(SessionTime) OVER w) / 1000.0, 0.0) AS step
+  FROM m WINDOW w AS (PARTITION BY SessionKey, DriverNumber, LapNumber ORDER BY SessionTime, Speed NULLS FIRST)
+)
+SELECT SessionKey, DriverNumber, LapNumber, LapTime, SessionTime, SessionTime - LapStartTime AS elapsed_ms,
+       Speed, Throttle, Brake, nGear, RPM,
+       sum(step) OVER (PARTITION BY SessionKey, DriverNumber, LapNumber ORDER BY SessionTime, Speed NULLS FIRST
+                       ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS distance_m
+FROM st
+"""
+"""Samples of each driver's fastest valid lap with elapsed time and trapezoid-integrated distance."""

@@ -13,6 +13,7 @@ CASES = [
     (T.driver_sector_lap_summary, T.DRIVER_SECTOR_LAP_SUMMARY_SQL),
     (T.driver_sector_analysis, T.DRIVER_SECTOR_ANALYSIS_SQL),
     (T.stint_telemetry_summary, T.STINT_TELEMETRY_SUMMARY_SQL),
+    (T.fastest_lap_telemetry, T.FASTEST_LAP_TELEMETRY_SQL),
 ]
 
 
@@ -24,3 +25,20 @@ def test_matches_sql_mid(spark, sf_mid, job, sql):
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_sql_odd(spark, sf_odd, job, sql):
     assert_matches_sql(job(spark, sf_odd), sf_odd, sql)
+
+
+def test_fastest_lap_distance_starts_at_zero_and_never_falls(spark, sf_odd):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    lap = Window.partitionBy("SessionKey", "DriverNumber", "LapNumber")
+    df = T.fastest_lap_telemetry(spark, sf_odd)
+    ordered = lap.orderBy("SessionTime", F.asc_nulls_first("Speed"))
+    checked = df.select(
+        (F.col("distance_m") - F.lag("distance_m").over(ordered)).alias("rise"),
+        F.min("distance_m").over(lap).alias("first"),
+    )
+    assert checked.where(F.col("rise") < 0).count() == 0
+    assert checked.where(F.col("first") != 0).count() == 0
+    assert df.select("SessionKey", "DriverNumber").distinct().count() == df.select(
+        "SessionKey", "DriverNumber", "LapNumber").distinct().count()
