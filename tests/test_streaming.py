@@ -83,3 +83,31 @@ def test_sector_summary_picks_up_a_late_file(spark, sf_odd):
     streamed = streaming_telemetry.streaming_sector_summary(spark, out, files_per_batch=1)
     batch = telemetry.sector_summary(spark, out).select(*streamed.columns)
     assert_same_rows(_rows(streamed), _rows(batch))
+
+
+def test_sample_windows_drop_samples_later_than_the_limit(spark):
+    """Made-up samples: a second file holds one sample 55 minutes behind the stream (dropped) and one 15 (kept)."""
+    import datetime
+
+    from pitwall.schemas import CAR_DATA
+
+    out = tempfile.mkdtemp(prefix="pitwall-late-windows-")
+    base = datetime.datetime(2024, 3, 2, 15, 0)
+
+    def sample(minute, throttle):
+        at = base + datetime.timedelta(minutes=minute)
+        return (2024, "Test", "R", 9, 1, minute * 60_000, at, 10_000.0, 200.0, 6, throttle, False, 0, "car", at)
+
+    first = [sample(m, 50.0) for m in range(0, 61)]
+    second = [sample(5, 90.0), sample(45, 10.0)]
+    folder = os.path.join(out, "car_data.parquet")
+    spark.createDataFrame(first, CAR_DATA).coalesce(1).write.parquet(folder)
+    streaming_telemetry.streaming_sample_windows(spark, out, files_per_batch=1)
+    spark.createDataFrame(second, CAR_DATA).coalesce(1).write.mode("append").parquet(folder)
+    windows = {
+        r.window_start.replace(tzinfo=None) if r.window_start.tzinfo else r.window_start: (r.samples, r.mean_throttle)
+        for r in streaming_telemetry.streaming_sample_windows(spark, out, files_per_batch=1).collect()
+    }
+    assert windows[base + datetime.timedelta(minutes=5)] == (1, 50.0)
+    assert windows[base + datetime.timedelta(minutes=45)] == (2, 30.0)
+    assert len(windows) == 61
