@@ -111,3 +111,26 @@ def test_sample_windows_drop_samples_later_than_the_limit(spark):
     assert windows[base + datetime.timedelta(minutes=5)] == (1, 50.0)
     assert windows[base + datetime.timedelta(minutes=45)] == (2, 30.0)
     assert len(windows) == 61
+
+
+def test_latest_weather_ignores_an_older_reading_arriving_late(spark):
+    """Made-up readings: a later file brings an older reading (ignored), a newer one and a new session."""
+    from pitwall.schemas import WEATHER
+
+    out = tempfile.mkdtemp(prefix="pitwall-latest-weather-")
+    names = WEATHER.fieldNames()
+
+    def reading(session, time, air):
+        values = {"Year": 2024, "Event": "Test", "Session": "R", "SessionKey": session, "Time": time,
+                  "AirTemp": air, "Humidity": 40.0, "Pressure": 1010.0, "Rainfall": False, "TrackTemp": air + 10,
+                  "WindDirection": 90, "WindSpeed": 1.0}
+        return tuple(values[n] for n in names)
+
+    folder = os.path.join(out, "weather.parquet")
+    spark.createDataFrame([reading(1, 100, 20.0), reading(1, 200, 21.0), reading(2, 150, 25.0)], WEATHER) \
+        .coalesce(1).write.parquet(folder)
+    streaming_weather.streaming_latest_weather(spark, out)
+    spark.createDataFrame([reading(1, 50, 30.0), reading(2, 300, 26.0), reading(3, 10, 18.0)], WEATHER) \
+        .coalesce(1).write.mode("append").parquet(folder)
+    latest = {r.SessionKey: (r.Time, r.AirTemp) for r in streaming_weather.streaming_latest_weather(spark, out).collect()}
+    assert latest == {1: (200, 21.0), 2: (300, 26.0), 3: (10, 18.0)}
