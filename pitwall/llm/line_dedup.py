@@ -23,39 +23,38 @@ MIN_WORDS = 50
 
 
 def _lines(docs: DataFrame, seed: int) -> DataFrame:
-    """One row per document and line: position ``i``, hash, words, and the rolling hash ``link`` with the next line."""
-    hashed = docs.select(
-        "doc",
-        "id",
-        F.transform(
-            F.split("text", "\n"),
-            lambda x: F.struct(F.xxhash64(x, F.lit(seed)).alias("h"), F.regexp_count(x, F.lit(WORD_PATTERN)).alias("words")),
-        ).alias("lines"),
-    )
-    each = hashed.select("doc", "id", "lines", F.posexplode("lines").alias("i", "line")).select(
-        "doc", "id", "i", "line.*", F.xxhash64("line.h", F.get("lines", F.col("i") + 1)["h"]).alias("link")
-    )
-    return each.distinct()  # documents that are stored twice count once
+    """One row per document and line: position ``i``, hash ``h`` and number of ``words``."""
+    line = lambda x: F.struct(F.xxhash64(x, F.lit(seed)).alias("h"), F.regexp_count(x, F.lit(WORD_PATTERN)).alias("words"))
+    hashed = docs.select("doc", "id", F.transform(F.split("text", "\n"), line).alias("lines"))
+    return hashed.select("doc", "id", F.posexplode("lines").alias("i", "line")).select("doc", "id", "i", "line.*")
 
 
 def _chunks(lines: DataFrame) -> DataFrame:
-    """Chunks of every document: ``start`` line, number of ``lines`` and ``words``, and ``hash``.
+    """Chunks of repeated lines: ``start`` line, number of ``lines`` and ``words``, and ``hash``.
 
-    ``tied`` tells whether the line before and the chunk's first line follow each other elsewhere too.
+    Lines that occur once are left out first, as no repeated chunk holds them.
+    ``tied`` tells whether the line before and the chunk's first line follow
+    each other elsewhere too.
     """
-    repeated = lambda c, n: lines.groupBy(c).agg(F.count("*").alias(n)).where(F.col(n) > 1)
+    often = lambda rows, c, n: rows.groupBy(c).agg(F.count("*").alias(n)).where(F.col(n) > 1)
     along = Window.partitionBy("doc").orderBy("i")
-    tied = lines.join(repeated("link", "n_link"), "link", "left").join(repeated("h", "n_line"), "h", "left").fillna(1, ["n_link", "n_line"])
-    before = F.lag("n_link", 1, 1).over(along)
-    beside = F.greatest(F.lag("n_line", 1, 1).over(along), "n_line")
+    shared = lines.join(often(lines, "h", "n_line"), "h").distinct()  # rows of a document that is stored twice count once
+    follows = F.lag("i").over(along) == F.col("i") - 1
+    linked = shared.withColumns(
+        {
+            "link": F.when(follows, F.xxhash64(F.lag("h").over(along), "h")).otherwise(F.xxhash64("doc", "i")),
+            "n_line": F.greatest(F.lag("n_line").over(along), "n_line"),
+        }
+    )
+    tied = linked.join(often(linked, "link", "n_link"), "link", "left")
     return (
-        tied.withColumn("start", F.when((before == 1) | (before < beside), F.col("i")))
-        .withColumns({"start": F.max("start").over(along), "before": before})
+        tied.withColumn("start", F.when(F.coalesce(F.col("n_link") < F.col("n_line"), F.lit(True)), F.col("i")))
+        .withColumn("start", F.max("start").over(along))
         .groupBy("doc", "id", "start")
         .agg(
             F.count("*").cast("int").alias("lines"),
             F.sum("words").alias("words"),
-            F.bool_or((F.col("i") == F.col("start")) & (F.col("before") > 1)).alias("tied"),
+            F.bool_or((F.col("i") == F.col("start")) & F.col("n_link").isNotNull()).alias("tied"),
             F.bit_xor(F.xxhash64("h", F.col("i") - F.col("start"))).alias("hash"),
         )
     )
