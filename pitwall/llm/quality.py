@@ -24,6 +24,8 @@ PLAIN_WORD = r"(?<![^\x20\x09-\x0D])\p{L}\p{Ll}*+[.,;:?]?(?![^\x20\x09-\x0D])"
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 KEEP_PROBABILITY = 0.5
+MADE_UP_VOTES = 0.1
+"""Votes of each kind that every estimate starts from, so that no probability is 0 or 1."""
 TOLERANCE = 1e-3
 """Fitting ends when no estimated probability moves by more than this."""
 
@@ -122,22 +124,21 @@ def fit_votes(votes: DataFrame, rules: list[str]) -> Column:
     whatever the size of the corpus, and the rounds of the fit run on these
     counts.  Starting from the belief that one bad vote makes a document bad,
     each round scores the patterns and estimates anew how often each rule
-    votes each way on good and on bad documents.  Every estimate counts one
-    made-up vote of each kind, so no probability is 0 or 1, also for an empty
-    table.
+    votes each way on good and on bad documents.  An empty table gives even
+    odds.
     """
     patterns = [(row[:-1], row[-1]) for row in votes.groupBy(*rules).count().collect()]
     good = [0.05 if min(pattern) < 0 else 0.95 for pattern, _ in patterns]
     before = None
     while True:
-        totals = [1 + sum(n * g for (_, n), g in zip(patterns, good)), 1 + sum(n * (1 - g) for (_, n), g in zip(patterns, good))]
+        totals = [MADE_UP_VOTES + sum(n * x for (_, n), x in zip(patterns, of)) for of in (good, [1 - g for g in good])]
         weights, now = [], [totals[0] / sum(totals)]
         for k in range(len(rules)):
             weights.append({})
             for vote in (-1, 0, 1):
                 cast = [(n, g) for (pattern, n), g in zip(patterns, good) if pattern[k] == vote]
-                on_good = (1 + sum(n * g for n, g in cast)) / (totals[0] + 2)
-                on_bad = (1 + sum(n * (1 - g) for n, g in cast)) / (totals[1] + 2)
+                on_good = (MADE_UP_VOTES + sum(n * g for n, g in cast)) / (totals[0] + 2 * MADE_UP_VOTES)
+                on_bad = (MADE_UP_VOTES + sum(n * (1 - g) for n, g in cast)) / (totals[1] + 2 * MADE_UP_VOTES)
                 weights[k][vote] = math.log(on_good / on_bad)
                 now += [on_good, on_bad]
         prior = math.log(totals[0] / totals[1])
