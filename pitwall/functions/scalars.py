@@ -97,8 +97,7 @@ def parse_millis(text) -> Column:
     """
     raw = F.trim(as_column(text).cast("string"))
     numeric = raw.rlike(_NUMBER_PATTERN)
-    exact = F.when(numeric, raw.try_cast("decimal(38,6)"))
-    return F.round(exact, 0).try_cast("long")
+    return F.when(numeric, raw.try_cast("decimal(38,0)")).try_cast("long")
 
 
 def parse_double(text) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructField, StructType
 
 from pitwall.plans import inputs
 from pitwall.plans.store import save
-from pitwall.schemas import LAP_RECORD_FIELDS, LAPS, WEATHER_RECORD_FIELDS
+from pitwall.schemas import CAR_DATA, LAP_RECORD_FIELDS, LAPS, WEATHER_RECORD_FIELDS
 from pitwall.session import dataset_store
 from pitwall.sources import feeds, snapshots, store, tables
 
@@ -112,7 +112,7 @@ UPSERT_COLUMNS = [
 def session_reload_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the lap records landed from the feed into the stored lap table by lap key.
 
-    The stored table starts as the repeat-free laps; the batch then replaces
+    The stored table starts as the laps with one row per lap key; the batch then replaces
     the rows of its lap keys with the newest fetch, only the batch's sessions
     are rewritten, and merging the same batch again changes nothing.
     """
@@ -120,7 +120,7 @@ def session_reload_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     schema = StructType(sorted(schema.fields, key=lambda f: UPSERT_COLUMNS.index(f.name)))
     path = dataset_store(spark, data_dir, "session_reload_upsert", "laps")
     stored = inputs.clean_laps(spark, data_dir).select(*UPSERT_COLUMNS)
-    store.write_sessions(stored, path)
+    store.write_sessions(store.one_row_per_lap(stored), path)
     pages = tables.feed_pages(spark, data_dir)
     batch = feeds.lap_records(pages, carry=("SessionKey", "fetched_at", "page_id"))
     return store.upsert_sessions(spark, path, batch, schema)
@@ -177,18 +177,35 @@ def load_lap_snapshot(spark: SparkSession, path: str) -> DataFrame:
     return snapshots.read_snapshot(spark, path, SNAPSHOT_LAP_SCHEMA)
 
 
-DEFAULT_SCAN = {"year": 2023, "event": None, "session": "Q"}
-SCAN_COLUMNS = ["SessionKey", "CarNumber", "SessionTime", "Throttle", "Brake", "RPM", "nGear"]
+SESSION_PARTITION = ("Year", "Event", "Session")
 
 
-def session_scan(spark: SparkSession, data_dir: str, *, year=2023, event=None, session="Q") -> DataFrame:
-    """One session's car samples by year, event and session (``None`` = any), compared exactly.
+def session_scan(
+    spark: SparkSession, data_dir: str, *, year: int | None = None, event: str | None = None, session: str | None = None
+) -> DataFrame:
+    """All car samples of one session, read from a store partitioned by year, event and session.
 
-    The session test is a filter on the stored table, so Spark prunes
-    partitions of a session-partitioned store and pushes the test into
-    Parquet row-group statistics otherwise.
+    Values compare exactly.  Where some are not given, the session read is the
+    one with the latest year, then the first event and session by name, among
+    those that have the given values.  A session that is not there gives no
+    rows.  The store is landed anew from ``car_data`` first; only the chosen
+    session's partition is read.
     """
-    return store.scan_session(spark, tables.table_path(data_dir, "car_data"), year, event, session).select(*SCAN_COLUMNS)
-
-
-SESSION_SCAN_SQL = "SELECT " + ", ".join(SCAN_COLUMNS) + " FROM car_data WHERE Year = 2023 AND Session = 'Q'"
+    samples = tables.car_data(spark, data_dir).select(*CAR_DATA.fieldNames())
+    path = dataset_store(spark, data_dir, "session_scan", "car_data")
+    store.write_sessions(samples, path, SESSION_PARTITION)
+    wanted = samples
+    for name, value in zip(SESSION_PARTITION, (year, event, session)):
+        if value is not None:
+            wanted = wanted.where(F.col(name) == F.lit(value))
+    first = wanted.agg(F.min(F.struct((-F.col("Year")).alias("age"), "Event", "Session")).alias("s")).first()["s"]
+    chosen = (-first["age"], first["Event"], first["Session"]) if first else (year, event, session)
+    spark.catalog.refreshByPath(path)
+    found = store.scan_session(spark, path, *chosen, schema=CAR_DATA).select(*CAR_DATA.fieldNames())
+    return found if first else found.limit(0)
+
+
+SESSION_SCAN_SQL = "SELECT " + ", ".join(CAR_DATA.fieldNames()) + """ FROM car_data WHERE (Year, Event, Session) = (
+  SELECT (Year, Event, Session) FROM car_data ORDER BY Year DESC, Event, Session LIMIT 1)
+"""
+"""All samples of the latest year's first session."""

@@ -11,9 +11,6 @@ from pitwall.plans import inputs
 from pitwall.plans.store import save
 from pitwall.sources import tables
 
-LAP_ROW = list(alignment.LAP_COLUMNS)
-"""Columns that identify one repeat-free lap row inside lap telemetry."""
-
 DRS_OPEN = 10
 """A DRS reading at or above this means the flap is open."""
 
@@ -59,12 +56,18 @@ FROM t GROUP BY SessionKey, DriverNumber, LapNumber, Sector
 def brake_zone_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Braking applications per lap and sector, as runs of consecutive braking samples.
 
-    Samples are ordered within their lap row by session time (ties: larger
+    Each distinct lap row counts its own zones, told apart by a hash of all
+    its columns.  Samples are ordered within it by session time (ties: larger
     brake first); a zone starts at a braking sample whose predecessor in the
     lap is absent, released (0) or unknown.
     """
-    rows = _sector_rows(spark, data_dir)
-    in_lap = Window.partitionBy(*LAP_ROW).orderBy(F.asc("SessionTime"), F.desc_nulls_last("Brake"))
+    laps = inputs.clean_laps(spark, data_dir)
+    laps = laps.withColumn("_lap_row", F.xxhash64(*[F.coalesce(F.col(c).cast("string"), F.lit("\0")) for c in laps.columns]))
+    matched = alignment.lap_telemetry(
+        laps, inputs.braked_samples(spark, data_dir), lap_columns=(*alignment.LAP_COLUMNS, "_lap_row"), sample_columns=("Brake",)
+    )
+    rows = alignment.label_sectors(matched)
+    in_lap = Window.partitionBy("SessionKey", "_lap_row").orderBy(F.asc("SessionTime"), F.desc_nulls_last("Brake"))
     braking = F.col("Brake") == F.lit(100.0)
     prev_braking = F.coalesce(F.lag("Brake").over(in_lap) == F.lit(100.0), F.lit(False))
     marked = rows.select(

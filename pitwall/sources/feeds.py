@@ -32,9 +32,16 @@ WEATHER_RECORDS_AS_TEXT = _text_schema(WEATHER_RECORD_FIELDS)
 
 
 def page_problem(body="body") -> Column:
-    """Why a page cannot be used (null if it can): not a JSON array, or an element that is not an object."""
-    elements = F.from_json(F.col(body) if isinstance(body, str) else body, "array<string>")
-    all_objects = F.forall(elements, lambda e: e.isNotNull() & F.ltrim(e).startswith("{"))
+    """Why a page cannot be used (null if it can): not a JSON array, or an element that is not an object.
+
+    The body is parsed as the only element of an array around it, so that text
+    after the page's own array makes it unusable.
+    """
+    text = F.col(body) if isinstance(body, str) else body
+    parts = lambda variant: F.try_variant_get(variant, "$", "array<variant>")
+    around = parts(F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))))
+    elements = F.when((F.size(around) == 1) & F.schema_of_variant(F.get(around, F.lit(0))).startswith("ARRAY"), parts(F.get(around, F.lit(0))))
+    all_objects = F.forall(elements, lambda e: F.coalesce(F.schema_of_variant(e).startswith("OBJECT"), F.lit(False)))
     return F.when(elements.isNull(), F.lit(NOT_ARRAY)).when(~all_objects, F.lit(NOT_OBJECTS))
 
 

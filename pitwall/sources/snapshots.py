@@ -79,6 +79,8 @@ def write_snapshot(df: DataFrame, path: str, session_column: str = "SessionKey")
         .option("header", True)
         .option("nullValue", NULL_TEXT)
         .option("emptyValue", "")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("timestampFormat", TIMESTAMP_FORMAT)
         .option("timeZone", "UTC")
         .partitionBy(SNAPSHOT_PARTITION)
@@ -93,15 +95,17 @@ def read_snapshot_text(spark: SparkSession, path: str) -> DataFrame:
         .option("inferSchema", False)
         .option("enforceSchema", False)
         .option("nullValue", NULL_TEXT)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("mode", "PERMISSIVE")
         .csv(path)
     )
 
 
 def _from_text(raw: Column, dtype) -> Column:
-    blank = (F.trim(raw) == F.lit("")) | (raw == F.lit(NULL_TEXT))
     if dtype.simpleString() == "string":
-        return F.when(~blank, raw)
+        return F.when((raw != "") & (raw != NULL_TEXT), raw)
+    blank = (F.trim(raw) == F.lit("")) | (raw == F.lit(NULL_TEXT))
     text = F.when(~blank, F.trim(raw))
     if isinstance(dtype, (LongType, IntegerType, ShortType)):
         return parse_millis(text).try_cast(dtype.simpleString())

@@ -16,18 +16,23 @@ from pitwall.schemas import LAP_KEY
 
 
 def write_sessions(df: DataFrame, path: str, partition_by=("SessionKey",)) -> None:
-    """Write ``df`` under ``path``, replacing only the session partitions it contains."""
+    """Write ``df`` under ``path``, replacing only the partitions it contains.
+
+    Rows are brought together by partition first, so that each gets a few
+    files and not one from every task; large partitions are split again.
+    """
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", *[F.col(c) for c in partition_by])
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .parquet(path)
     )
 
 
-def scan_session(spark: SparkSession, path: str, year=None, event=None, session=None) -> DataFrame:
+def scan_session(spark: SparkSession, path: str, year=None, event=None, session=None, schema=None) -> DataFrame:
     """Rows of one session (by ``Year``, ``Event``, ``Session``; ``None`` means any), compared exactly."""
-    df = spark.read.parquet(path)
+    df = (spark.read.schema(schema) if schema else spark.read).parquet(path)
     for name, value in (("Year", year), ("Event", event), ("Session", session)):
         if value is not None:
             df = df.where(F.col(name) == F.lit(value))
@@ -38,6 +43,18 @@ def _key_present():
     return F.col("SessionKey").isNotNull() & F.col("DriverNumber").isNotNull() & F.col("LapNumber").isNotNull()
 
 
+def one_row_per_lap(rows: DataFrame) -> DataFrame:
+    """For each lap key the row with the largest ``Time``; rows with a null key part stay, without repeats."""
+    rest = [c for c in rows.columns if c not in LAP_KEY and c != "Time"]
+    kept = (
+        rows.where(_key_present())
+        .groupBy(*LAP_KEY)
+        .agg(F.max(F.struct("Time", *rest)).alias("w"))
+        .select(*LAP_KEY, "w.*")
+    )
+    return kept.select(*rows.columns).unionByName(rows.where(~_key_present()).distinct())
+
+
 def merge_laps(stored: DataFrame, batch: DataFrame, columns) -> DataFrame:
     """Merge a batch of lap records into stored laps by lap key (session, driver, lap).
 

@@ -11,9 +11,6 @@ from pyspark.sql.types import StructType
 from pitwall.session import checkpoint_dir, dataset_store
 from pitwall.sources.store import write_sessions
 
-DEDUP_DELAY = "2 hours"
-"""How far behind the newest arrival a sample may arrive and still be compared for exact repeats."""
-
 
 def job_dirs(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]:
     """(output folder, checkpoint folder) of streaming job ``name`` over ``data_dir``."""

@@ -10,7 +10,8 @@ from pitwall.plans import inputs
 from pitwall.plans import telemetry as telemetry_plans
 from pitwall.schemas import CAR_DATA
 from pitwall.sources import tables
-from pitwall.streaming.common import DEDUP_DELAY, job_dirs, replace_rows, run_until_caught_up
+from pitwall.sources.store import write_sessions
+from pitwall.streaming.common import job_dirs, read_table_or_none, replace_rows, run_until_caught_up
 
 LAP_TELEMETRY_COLUMNS = [
     "SessionKey", "DriverNumber", "LapNumber", "SessionTime", "Throttle", "Brake", "RPM", "nGear",
@@ -25,63 +26,78 @@ def read_stream(spark: SparkSession, data_dir: str, name: str, schema, files_per
     return reader.parquet(tables.stream_path(data_dir, name))
 
 
-def sample_stream(
-    spark: SparkSession, data_dir: str, dedup_delay: str = DEDUP_DELAY, files_per_batch: int | None = None
-) -> DataFrame:
-    """Car samples read as a stream, exact repeats dropped.
+def land_samples(spark: SparkSession, data_dir: str, job: str, use, files_per_batch: int | None = None) -> None:
+    """Store each streamed car sample once and call ``use(store, batch_id)`` after every micro-batch.
 
-    Repeats are compared on every column while their arrival time
-    (``ReceivedAt``) is within ``dedup_delay`` of the newest arrival, which
-    bounds the state kept for the comparison.
+    Samples are compared on every column with those stored already for their
+    sessions, so no sample is too late to count and no streaming state is
+    kept.  A micro-batch writes partitions of its own, which a restart writes
+    again: stopping at any point loses and repeats nothing.
     """
-    stream = read_stream(spark, data_dir, "car_data", CAR_DATA, files_per_batch)
-    return stream.withWatermark("ReceivedAt", dedup_delay).dropDuplicates()
+    table, checkpoint = job_dirs(spark, data_dir, job)
+    path = f"{table}_samples"
+    names = CAR_DATA.fieldNames()
+
+    def land(batch: DataFrame, batch_id: int) -> None:
+        samples = batch.distinct().withColumn("sample", F.struct(F.xxhash64(*names), F.xxhash64(F.lit(1), *names)))
+        schema = samples.withColumn("batch", F.lit(batch_id).cast("long")).schema
+        stored = read_table_or_none(batch.sparkSession, path, schema)
+        if stored is not None:
+            sessions = batch.select("SessionKey").distinct()
+            seen = stored.where(F.col("batch") != batch_id).join(sessions, "SessionKey", "left_semi").select("SessionKey", "sample")
+            samples = samples.join(seen, ["SessionKey", "sample"], "left_anti")
+        write_sessions(samples.withColumn("batch", F.lit(batch_id).cast("long")), path, ("SessionKey", "batch"))
+        stored = read_table_or_none(batch.sparkSession, path, schema)
+        if stored is not None:
+            use(stored, batch_id)
 
+    stream = read_stream(spark, data_dir, "car_data", CAR_DATA, files_per_batch)
+    run_until_caught_up(stream.writeStream.foreachBatch(land), checkpoint)
 
-def streaming_lap_telemetry(
-    spark: SparkSession, data_dir: str, *, dedup_delay: str = DEDUP_DELAY, files_per_batch: int | None = None
-) -> DataFrame:
-    """Match streamed car samples to laps (a static table) and append matched rows to a table.
 
-    The file sink and the checkpointed source offsets make the output exactly
-    once: a restart resumes after the last committed micro-batch.
-    """
-    table, checkpoint = job_dirs(spark, data_dir, "streaming_lap_telemetry")
+def streaming_lap_telemetry(spark: SparkSession, data_dir: str, *, files_per_batch: int | None = None) -> DataFrame:
+    """Match streamed car samples to laps (a static table) and add the matched rows to a table, each once."""
+    table, _ = job_dirs(spark, data_dir, "streaming_lap_telemetry")
     laps = inputs.clean_laps(spark, data_dir)
-    samples = alignment.scale_brake(sample_stream(spark, data_dir, dedup_delay, files_per_batch))
-    matched = alignment.lap_telemetry(laps, samples).select(*LAP_TELEMETRY_COLUMNS)
-    writer = matched.writeStream.format("parquet").option("path", table).outputMode("append")
-    run_until_caught_up(writer, checkpoint)
-    return spark.read.schema(matched.schema).parquet(table)
+    match = lambda samples: alignment.lap_telemetry(laps, alignment.scale_brake(samples)).select(*LAP_TELEMETRY_COLUMNS)
+
+    def add(stored: DataFrame, batch_id: int) -> None:
+        new = match(stored.where(F.col("batch") == batch_id))
+        write_sessions(new.withColumn("batch", F.lit(batch_id).cast("long")), table, ("SessionKey", "batch"))
+
+    land_samples(spark, data_dir, "streaming_lap_telemetry", add, files_per_batch)
+    return _result(spark, table, match(tables.car_data(spark, data_dir)).schema)
+
+
+def _result(spark: SparkSession, table: str, schema) -> DataFrame:
+    stored = read_table_or_none(spark, table, schema)
+    return spark.createDataFrame([], schema) if stored is None else stored.select(*schema.fieldNames())
 
 
-SECTOR_GROUP_KEYS = ["SessionKey", *metrics.SECTOR_GROUP]
 STREAMED_SECTOR_COLUMNS = [
     "SessionKey", "DriverNumber", "LapNumber", "Sector", "SectorMeanThrottle", "SectorMeanBrake",
     "SectorMeanT2B", "SectorPropLift", "SectorMeanRPM", "SectorWeight", "PosPush",
 ]
 
 
-def streaming_sector_summary(
-    spark: SparkSession, data_dir: str, *, dedup_delay: str = DEDUP_DELAY, files_per_batch: int | None = None
-) -> DataFrame:
-    """Keep the sector summary current as samples stream in; changed groups replace their stored rows.
+def streaming_sector_summary(spark: SparkSession, data_dir: str, *, files_per_batch: int | None = None) -> DataFrame:
+    """Keep the sector summary current as samples stream in.
 
-    The aggregation keeps running sums per sector group in the state store
-    and emits the groups a micro-batch changed (update mode); each emitted
-    group replaces its row in the stored, session-partitioned summary.
+    After every micro-batch the sessions that it brought samples for are
+    summarised anew from their stored samples.
     """
-    table, checkpoint = job_dirs(spark, data_dir, "streaming_sector_summary")
+    table, _ = job_dirs(spark, data_dir, "streaming_sector_summary")
     laps = inputs.clean_laps(spark, data_dir)
-    samples = alignment.scale_brake(sample_stream(spark, data_dir, dedup_delay, files_per_batch))
-    summary = metrics.sector_summary(alignment.label_sectors(alignment.lap_telemetry(laps, samples)))
+    summarise = lambda samples: metrics.sector_summary(
+        alignment.label_sectors(alignment.lap_telemetry(laps, alignment.scale_brake(samples)))
+    )
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        replace_rows(batch.sparkSession, table, batch, SECTOR_GROUP_KEYS)
+    def renew(stored: DataFrame, batch_id: int) -> None:
+        sessions = stored.where(F.col("batch") == batch_id).select("SessionKey").distinct()
+        write_sessions(summarise(stored.join(sessions, "SessionKey", "left_semi")), table)
 
-    writer = summary.writeStream.outputMode("update").foreachBatch(merge)
-    run_until_caught_up(writer, checkpoint)
-    return spark.read.schema(summary.schema).parquet(table).select(*STREAMED_SECTOR_COLUMNS)
+    land_samples(spark, data_dir, "streaming_sector_summary", renew, files_per_batch)
+    return _result(spark, table, summarise(tables.car_data(spark, data_dir)).schema).select(*STREAMED_SECTOR_COLUMNS)
 
 
 WINDOW = "1 minute"

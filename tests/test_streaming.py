@@ -134,3 +134,34 @@ def test_latest_weather_ignores_an_older_reading_arriving_late(spark):
         .coalesce(1).write.mode("append").parquet(folder)
     latest = {r.SessionKey: (r.Time, r.AirTemp) for r in streaming_weather.streaming_latest_weather(spark, out).collect()}
     assert latest == {1: (200, 21.0), 2: (300, 26.0), 3: (10, 18.0)}
+
+
+def test_no_session_is_too_late_for_the_stream(spark, sf_mid):
+    """Made-up second session, decades older and last to arrive, with samples repeated across files."""
+    import pyarrow as pa
+    import pyarrow.compute as pc
+
+    out = tempfile.mkdtemp(prefix="pitwall-old-session-")
+
+    def older(table):
+        table = table.set_column(table.column_names.index("SessionKey"), "SessionKey", pc.add(table["SessionKey"], 1000))
+        if "ReceivedAt" in table.column_names:
+            early = pc.subtract(table["ReceivedAt"], pa.scalar(40 * 365 * 86_400_000_000, pa.duration("us")))
+            table = table.set_column(table.column_names.index("ReceivedAt"), "ReceivedAt", early.cast(table["ReceivedAt"].type))
+        return table
+
+    laps = pq.read_table(os.path.join(sf_mid, "laps.parquet"))
+    pq.write_table(pa.concat_tables([laps, older(laps)]), os.path.join(out, "laps.parquet"))
+    samples = pq.read_table(os.path.join(sf_mid, "car_data.parquet"))
+    half = samples.num_rows // 2
+    folder = os.path.join(out, "car_data.parquet")
+    os.makedirs(folder)
+    parts = [samples.slice(0, half), samples.slice(half - 500), older(samples.slice(0, half)), older(samples.slice(half - 500))]
+    for i, part in enumerate(parts):
+        path = os.path.join(folder, f"part-{i}.parquet")
+        pq.write_table(part, path)
+        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
+    streamed = streaming_telemetry.streaming_lap_telemetry(spark, out, files_per_batch=1)
+    assert_same_rows(_rows(streamed), _rows(telemetry.lap_telemetry(spark, out).select(*streamed.columns)))
+    streamed = streaming_telemetry.streaming_sector_summary(spark, out, files_per_batch=1)
+    assert_same_rows(_rows(streamed), _rows(telemetry.sector_summary(spark, out).select(*streamed.columns)))
