@@ -11,7 +11,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import os
-from heapq import heappop, heappush
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -29,7 +29,7 @@ SPLIT_PATTERN = (
 )
 """Contractions, then words, numbers and other signs with at most one space before, then white space."""
 
-CACHED_PIECES = 400_000
+CACHED_PIECES = 1_000_000
 """Pieces a worker's cache holds before it starts anew."""
 CACHED_LENGTH = 64
 """Longest piece (characters) that a cache holds."""
@@ -44,7 +44,7 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 
 class RankQueue:
-    """Positions waiting under integer ranks; gives the lowest rank first, then the lowest position.
+    """Buckets of positions under integer ranks; gives the bucket of the lowest rank first.
 
     Three bitmap levels of 64 bits each cover up to ``64 ** 3`` ranks.  Level
     0 marks the ranks that have a bucket, each level above the non-zero words
@@ -57,31 +57,26 @@ class RankQueue:
         self.middle = [0] * ((ranks >> 12) + 1)
         self.top = 0
 
-    def push(self, rank: int, position: int) -> None:
-        bucket = self.buckets.get(rank)
-        if bucket is not None:
-            heappush(bucket, position)
-            return
-        self.buckets[rank] = [position]
+    def open(self, rank: int, positions: list[int]) -> None:
+        """Add a bucket for a rank that has none."""
+        self.buckets[rank] = positions
         self.low[rank >> 6] |= 1 << (rank & 63)
         self.middle[rank >> 12] |= 1 << (rank >> 6 & 63)
         self.top |= 1 << (rank >> 12)
 
-    def pop(self) -> tuple[int, int]:
-        """Remove and return the first ``(rank, position)``; the queue must not be empty."""
+    def take(self) -> tuple[int, list[int]]:
+        """Remove and return the lowest rank and its positions in order; the queue must not be empty."""
         a = (self.top & -self.top).bit_length() - 1
         b = a << 6 | (self.middle[a] & -self.middle[a]).bit_length() - 1
         rank = b << 6 | (self.low[b] & -self.low[b]).bit_length() - 1
-        bucket = self.buckets[rank]
-        position = heappop(bucket)
-        if not bucket:
-            del self.buckets[rank]
-            self.low[b] &= self.low[b] - 1
-            if not self.low[b]:
-                self.middle[a] &= self.middle[a] - 1
-                if not self.middle[a]:
-                    self.top &= self.top - 1
-        return rank, position
+        self.low[b] &= self.low[b] - 1
+        if not self.low[b]:
+            self.middle[a] &= self.middle[a] - 1
+            if not self.middle[a]:
+                self.top &= self.top - 1
+        positions = self.buckets.pop(rank)
+        positions.sort()
+        return rank, positions
 
 
 class ByteBpe:
@@ -94,52 +89,80 @@ class ByteBpe:
         self.split = regex.compile(SPLIT_PATTERN).findall
         self.cache: dict[str, bytes] = {}
 
-    def merge(self, piece: bytes) -> list[int]:
-        """Token ids of one piece."""
-        rank_of, queue, size = self.ranks.get, self.queue, len(piece)
-        whole = rank_of(piece)
-        if whole is not None:
-            return [whole]
+    def merge(self, pieces: list[bytes]) -> list[list[int]]:
+        """Token ids of each piece.
+
+        All pieces are merged together in one linked list of tokens, known by
+        the position of their first byte; no merge crosses the start of a
+        piece.  Entries of the queue whose pair has changed since are skipped.
+        """
+        data, rank_of, queue = b"".join(pieces), self.ranks.get, self.queue
+        size, buckets = len(data), queue.buckets
+        ends = list(accumulate(map(len, pieces)))
+        starts = bytearray(size + 1)
+        for end in ends:
+            starts[end] = 1
         after = list(range(1, size + 1))
         before = list(range(-1, size))
-        waiting = [rank_of(piece[i : i + 2]) for i in range(size - 1)] + [None]
+        waiting = [None if starts[i] else rank_of(data[i - 1 : i + 1]) for i in range(1, size + 1)]
+        first: dict[int, list[int]] = {}
         for i, rank in enumerate(waiting):
             if rank is not None:
-                queue.push(rank, i)
+                first.setdefault(rank, []).append(i)
+        for rank, positions in first.items():
+            queue.open(rank, positions)
         while queue.top:
-            rank, i = queue.pop()
-            if waiting[i] != rank:
-                continue
-            second = after[i]
-            end = after[i] = after[second]
-            waiting[second] = waiting[i] = None
-            if end < size:
-                before[end] = i
-                rank = waiting[i] = rank_of(piece[i : after[end]])
-                if rank is not None:
-                    queue.push(rank, i)
-            left = before[i]
-            if left >= 0:
-                rank = waiting[left] = rank_of(piece[left:end])
-                if rank is not None:
-                    queue.push(rank, left)
-        ids, i = [], 0
-        while i < size:
-            ids.append(self.ranks[piece[i : after[i]]])
-            i = after[i]
-        return ids
+            rank, positions = queue.take()
+            for n, i in enumerate(positions, 1):
+                if waiting[i] != rank:
+                    continue
+                second = after[i]
+                end = after[i] = after[second]
+                waiting[second] = waiting[i] = None
+                lowest = rank
+                if not starts[end]:
+                    before[end] = i
+                    new = waiting[i] = rank_of(data[i : after[end]])
+                    if new is not None:
+                        lowest = min(lowest, new)
+                        buckets[new].append(i) if new in buckets else queue.open(new, [i])
+                if i and not starts[i]:
+                    left = before[i]
+                    new = waiting[left] = rank_of(data[left:end])
+                    if new is not None:
+                        lowest = min(lowest, new)
+                        buckets[new].append(left) if new in buckets else queue.open(new, [left])
+                if lowest < rank and n < len(positions):  # the new pair comes before the rest of this bucket
+                    queue.open(rank, positions[n:])
+                    break
+        merged, i = [], 0
+        for end in ends:
+            ids = []
+            while i < end:
+                ids.append(self.ranks[data[i : after[i]]])
+                i = after[i]
+            merged.append(ids)
+        return merged
 
     def encode(self, text: str) -> np.ndarray:
+        """Token ids of a text."""
         pieces = self.split(text)
         cache = self.cache
+        unknown = []
         for piece in set(pieces).difference(cache):
-            cache[piece] = np.array(self.merge(piece.encode("utf-8", "replace")), np.int32).tobytes()
-        ids = np.frombuffer(b"".join([cache[piece] for piece in pieces]), np.int32)
+            whole = self.ranks.get(data := piece.encode("utf-8", "replace"))
+            if whole is None:
+                unknown.append((piece, data))
+            else:
+                cache[piece] = whole.to_bytes(4, "little")
+        for (piece, _), ids in zip(unknown, self.merge([data for _, data in unknown])):
+            cache[piece] = np.array(ids, "<i4").tobytes()
+        ids = np.frombuffer(b"".join([cache[piece] for piece in pieces]), "<i4")
+        for piece, _ in unknown:
+            if len(piece) > CACHED_LENGTH:
+                del cache[piece]
         if len(cache) > CACHED_PIECES:
             cache.clear()
-        else:
-            for piece in {p for p in pieces if len(p) > CACHED_LENGTH}:
-                del cache[piece]
         return ids
 
     def decode(self, ids) -> bytes:
