@@ -16,6 +16,7 @@ from itertools import accumulate
 import numpy as np
 import pandas as pd
 import regex
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -169,40 +170,40 @@ class ByteBpe:
         return b"".join([self.tokens[i] for i in np.asarray(ids).tolist()])
 
 
-def _codec(spark: SparkSession, ranks_path: str):
-    """Function that gives a task its worker's codec for the ranks in a file, which the Spark driver reads."""
-    ranks = read_ranks(ranks_path)
-    key = hashlib.sha256(repr(sorted(ranks.items())).encode()).hexdigest()
-    shared = spark.sparkContext.broadcast(ranks)
+def _worker_codec(key: str, ranks) -> ByteBpe:
+    """This Python worker's codec, kept with its cache from task to task."""
+    if key not in _CODECS:
+        _CODECS.clear()
+        _CODECS[key] = ByteBpe(ranks.value)
+    return _CODECS[key]
 
-    def codec() -> ByteBpe:
-        if key not in _CODECS:
-            _CODECS.clear()
-            _CODECS[key] = ByteBpe(shared.value)
-        return _CODECS[key]
 
-    return codec
+def _shared_ranks(ranks_path: str) -> tuple[str, Broadcast]:
+    """Name and broadcast of the ranks in a file, which the Spark driver reads."""
+    ranks = read_ranks(ranks_path)
+    return hashlib.sha256(repr(sorted(ranks.items())).encode()).hexdigest(), SparkSession.active().sparkContext.broadcast(ranks)
 
 
 def encode_column(text: Column, ranks_path: str) -> Column:
     """Column of token ids (array of int) of a text column; null texts have no tokens."""
-    codec = _codec(SparkSession.active(), ranks_path)
+    shared = _shared_ranks(ranks_path)
 
     @F.pandas_udf("array<int>")
     def encode(texts: pd.Series) -> pd.Series:
-        run = codec().encode
+        run = _worker_codec(*shared).encode
         return pd.Series([run(t or "") for t in texts], dtype=object)
 
-    return encode(text)
+    # Spark would otherwise encode again for every use of the column.
+    return encode.asNondeterministic()(text)
 
 
 def decode_column(ids: Column, ranks_path: str) -> Column:
     """Column of the bytes that token ids stand for."""
-    codec = _codec(SparkSession.active(), ranks_path)
+    shared = _shared_ranks(ranks_path)
 
     @F.pandas_udf("binary")
     def decode(lists: pd.Series) -> pd.Series:
-        run = codec().decode
+        run = _worker_codec(*shared).decode
         return pd.Series([run(x) for x in lists], dtype=object)
 
     return decode(ids)

@@ -26,8 +26,8 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 FREQUENT_WORDS = 20_000
 WORD_BYTES = 64
 """Longest word (UTF-8 bytes) that the table of frequent words or a cache holds."""
-CACHED_WORDS = 400_000
-"""Words a worker's cache holds before it starts anew."""
+CACHED_WORDS = 1_000_000
+"""Words a worker's table holds before it starts anew from the frequent ones."""
 
 CONTEXT_WINDOW = 2048
 
@@ -40,28 +40,37 @@ def _lengths(tokenizer: Tokenizer, words: list[bytes]) -> dict[bytes, int]:
 
 
 class TokenCounter:
-    """Counts tokens with a fixed table of word lengths and a bounded cache for all other words."""
+    """Counts tokens with a table of word lengths: the frequent words, and others as they turn up, up to a bound."""
 
     def __init__(self, definition: str, frequent: dict[bytes, int]):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.frequent = frequent
-        self.cache: dict[bytes, int] = {}
+        self.known = dict(frequent)
 
     def count(self, text: str | None) -> int:
         words = (text or "").encode("utf-8", "replace").split()
-        missing = set(words).difference(self.frequent).difference(self.cache)
-        once = {}
+        known = self.known
+        missing = list(set(words).difference(known))
         if missing:
-            found = _lengths(self.tokenizer, list(missing))
-            once = {w: n for w, n in found.items() if len(w) > WORD_BYTES}
-            if len(self.cache) + len(found) > CACHED_WORDS:
-                known = self.cache
-                self.cache = {w: known[w] for w in set(words).intersection(known)}
-            self.cache.update(found if not once else {w: n for w, n in found.items() if w not in once})
-        frequent, cache = self.frequent.get, self.cache.get
-        return sum(n if (n := frequent(w)) is not None else n if (n := cache(w)) is not None else once[w] for w in words)
+            known.update(_lengths(self.tokenizer, missing))
+        total = sum(map(known.__getitem__, words))
+        for word in missing:
+            if len(word) > WORD_BYTES:
+                del known[word]
+        if len(known) > CACHED_WORDS:
+            self.known = dict(self.frequent)
+        return total
+
+
+def _worker_counter(key: str, shared) -> TokenCounter:
+    """This Python worker's counter, kept with its cache from task to task."""
+    if key not in _COUNTERS:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # each core runs a task of its own
+        _COUNTERS.clear()
+        _COUNTERS[key] = TokenCounter(*shared.value)
+    return _COUNTERS[key]
 
 
 def frequent_words(docs: DataFrame, text_column: str = "text", words: int = FREQUENT_WORDS) -> list[str]:
@@ -88,10 +97,7 @@ def token_count(text: Column, docs: DataFrame, tokenizer_path: str, text_column:
 
     @F.pandas_udf("long")
     def counts(texts: pd.Series) -> pd.Series:
-        if key not in _COUNTERS:
-            _COUNTERS.clear()
-            _COUNTERS[key] = TokenCounter(*shared.value)
-        return texts.map(_COUNTERS[key].count).astype("int64")
+        return texts.map(_worker_counter(key, shared).count).astype("int64")
 
     return counts(text)
 
