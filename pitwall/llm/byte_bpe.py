@@ -11,7 +11,6 @@ from __future__ import annotations
 import base64
 import hashlib
 import os
-from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -35,6 +34,9 @@ CACHED_PIECES = 1_000_000
 CACHED_LENGTH = 64
 """Longest piece (characters) that a cache holds."""
 
+CHARACTERS_AT_ONCE = 1_000_000
+"""Texts are encoded together up to about this length, so that their new pieces share one queue."""
+
 _CODECS: dict[str, "ByteBpe"] = {}
 
 
@@ -87,11 +89,13 @@ class ByteBpe:
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.queue = RankQueue(max(ranks.values()) + 1)
+        self.octet_ranks = np.array([ranks[bytes([x])] for x in range(256)])
+        self.pair_ranks = np.array([[ranks.get(bytes([x, y]), -1) for y in range(256)] for x in range(256)])
         self.split = regex.compile(SPLIT_PATTERN).findall
         self.cache: dict[str, bytes] = {}
 
-    def merge(self, pieces: list[bytes]) -> list[list[int]]:
-        """Token ids of each piece.
+    def merge(self, pieces: list[bytes]) -> list[np.ndarray]:
+        """Token ids of each piece; there must be one at least, and none may be empty.
 
         All pieces are merged together in one linked list of tokens, known by
         the position of their first byte; no merge crosses the start of a
@@ -99,19 +103,21 @@ class ByteBpe:
         """
         data, rank_of, queue = b"".join(pieces), self.ranks.get, self.queue
         size, buckets = len(data), queue.buckets
-        ends = list(accumulate(map(len, pieces)))
+        ends = np.cumsum([len(piece) for piece in pieces])
         starts = bytearray(size + 1)
-        for end in ends:
+        for end in ends.tolist():
             starts[end] = 1
+        octets = np.frombuffer(data, np.uint8)
+        pairs = self.pair_ranks[octets, np.append(octets[1:], 0)]
+        pairs[ends - 1] = -1
+        order = np.argsort(pairs, kind="stable")
+        ranks, firsts = np.unique(pairs[order], return_index=True)
+        for rank, positions in zip(ranks.tolist(), np.split(order, firsts[1:])):
+            if rank >= 0:
+                queue.open(rank, positions.tolist())
+        waiting, tokens = pairs.tolist(), self.octet_ranks[octets].tolist()
         after = list(range(1, size + 1))
         before = list(range(-1, size))
-        waiting = [None if starts[i] else rank_of(data[i - 1 : i + 1]) for i in range(1, size + 1)]
-        first: dict[int, list[int]] = {}
-        for i, rank in enumerate(waiting):
-            if rank is not None:
-                first.setdefault(rank, []).append(i)
-        for rank, positions in first.items():
-            queue.open(rank, positions)
         while queue.top:
             rank, positions = queue.take()
             for n, i in enumerate(positions, 1):
@@ -119,52 +125,62 @@ class ByteBpe:
                     continue
                 second = after[i]
                 end = after[i] = after[second]
-                waiting[second] = waiting[i] = None
+                tokens[i], tokens[second] = rank, -1
+                waiting[second] = waiting[i] = -1
                 lowest = rank
                 if not starts[end]:
                     before[end] = i
-                    new = waiting[i] = rank_of(data[i : after[end]])
+                    new = rank_of(data[i : after[end]])
                     if new is not None:
+                        waiting[i] = new
                         lowest = min(lowest, new)
                         buckets[new].append(i) if new in buckets else queue.open(new, [i])
                 if i and not starts[i]:
                     left = before[i]
-                    new = waiting[left] = rank_of(data[left:end])
+                    waiting[left] = -1
+                    new = rank_of(data[left:end])
                     if new is not None:
+                        waiting[left] = new
                         lowest = min(lowest, new)
                         buckets[new].append(left) if new in buckets else queue.open(new, [left])
                 if lowest < rank and n < len(positions):  # the new pair comes before the rest of this bucket
                     queue.open(rank, positions[n:])
                     break
-        merged, i = [], 0
-        for end in ends:
-            ids = []
-            while i < end:
-                ids.append(self.ranks[data[i : after[i]]])
-                i = after[i]
-            merged.append(ids)
-        return merged
-
-    def encode(self, text: str) -> np.ndarray:
-        """Token ids of a text."""
-        pieces = self.split(text)
+        ids = np.array(tokens, "<i4")
+        stay = ids >= 0
+        return np.split(ids[stay], np.cumsum(stay)[ends[:-1] - 1])
+
+    def _encode_together(self, texts: list[str]) -> list[np.ndarray]:
+        cut = [self.split(text) for text in texts]
         cache = self.cache
         unknown = []
-        for piece in set(pieces).difference(cache):
+        for piece in set().union(*cut).difference(cache):
             whole = self.ranks.get(data := piece.encode("utf-8", "replace"))
             if whole is None:
                 unknown.append((piece, data))
             else:
                 cache[piece] = whole.to_bytes(4, "little")
-        for (piece, _), ids in zip(unknown, self.merge([data for _, data in unknown])):
-            cache[piece] = np.array(ids, "<i4").tobytes()
-        ids = np.frombuffer(b"".join([cache[piece] for piece in pieces]), "<i4")
+        if unknown:
+            for (piece, _), ids in zip(unknown, self.merge([data for _, data in unknown])):
+                cache[piece] = ids.tobytes()
+        encoded = [np.frombuffer(b"".join([cache[piece] for piece in pieces]), "<i4") for pieces in cut]
         for piece, _ in unknown:
             if len(piece) > CACHED_LENGTH:
                 del cache[piece]
         if len(cache) > CACHED_PIECES:
             cache.clear()
-        return ids
+        return encoded
+
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """Token ids of each text."""
+        encoded, waiting, size = [], [], 0
+        for text in texts:
+            waiting.append(text)
+            size += len(text)
+            if size > CHARACTERS_AT_ONCE:
+                encoded += self._encode_together(waiting)
+                waiting, size = [], 0
+        return encoded + self._encode_together(waiting)
 
     def decode(self, ids) -> bytes:
         return b"".join([self.tokens[i] for i in np.asarray(ids).tolist()])
@@ -190,8 +206,8 @@ def encode_column(text: Column, ranks_path: str) -> Column:
 
     @F.pandas_udf("array<int>")
     def encode(texts: pd.Series) -> pd.Series:
-        run = _worker_codec(*shared).encode
-        return pd.Series([run(t or "") for t in texts], dtype=object)
+        encoded = _worker_codec(*shared).encode([t or "" for t in texts])
+        return pd.Series(encoded, dtype=object, index=texts.index)
 
     # Spark would otherwise encode again for every use of the column.
     return encode.asNondeterministic()(text)

@@ -37,7 +37,7 @@ def test_encoding_matches_library_and_decodes(folder):
     codec, pick = byte_bpe.ByteBpe(ranks), random.Random(5)
     made = ["".join(pick.choice("abthe éß1 \n") for _ in range(500)) for _ in range(50)]
     for text in [t for t in TEXTS if t] + made:
-        ids = codec.encode(text)
+        (ids,) = codec.encode([text])
         assert ids.tolist() == library.encode_ordinary(text)
         assert codec.decode(ids) == text.encode()
 
