@@ -25,8 +25,8 @@ MIN_WORDS = 50
 def _lines(docs: DataFrame, seed: int) -> DataFrame:
     """One row per document and line: position ``i``, hash ``h`` and number of ``words``."""
     line = lambda x: F.struct(F.xxhash64(x, F.lit(seed)).alias("h"), F.regexp_count(x, F.lit(WORD_PATTERN)).alias("words"))
-    hashed = docs.select("doc", "id", F.transform(F.split("text", "\n"), line).alias("lines"))
-    return hashed.select("doc", "id", F.posexplode("lines").alias("i", "line")).select("doc", "id", "i", "line.*")
+    hashed = docs.select("doc", F.transform(F.split("text", "\n"), line).alias("lines"))
+    return hashed.select("doc", F.posexplode("lines").alias("i", "line")).select("doc", "i", "line.*")
 
 
 def _chunks(lines: DataFrame) -> DataFrame:
@@ -50,7 +50,7 @@ def _chunks(lines: DataFrame) -> DataFrame:
     return (
         tied.withColumn("start", F.when(F.coalesce(F.col("n_link") < F.col("n_line"), F.lit(True)), F.col("i")))
         .withColumn("start", F.max("start").over(along))
-        .groupBy("doc", "id", "start")
+        .groupBy("doc", "start")
         .agg(
             F.count("*").cast("int").alias("lines"),
             F.sum("words").alias("words"),
@@ -65,7 +65,7 @@ def _repeats(chunks: DataFrame, min_words: int) -> DataFrame:
 
     A run holds repeated chunks that follow each other elsewhere too.
     """
-    place = F.struct(F.col("id").isNull(), "id", "doc", "start")
+    place = F.struct(F.col("doc.id").isNull(), "doc", "start")
     shared = chunks.groupBy("hash", "lines").agg(F.count("*").alias("copies"), F.min(place).alias("kept")).where("copies > 1")
     along = Window.partitionBy("doc").orderBy("start")
     run = Window.partitionBy("doc", "run")
@@ -95,8 +95,8 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: s
     """
     name = free_name(docs, "repeats")
     key = free_name(docs, "doc")
-    doc = F.struct(F.xxhash64(id_column, text_column), F.xxhash64(F.lit(1), text_column, id_column))
-    keyed = docs.select(doc.alias("doc"), F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+    doc = F.struct(F.col(id_column).alias("id"), F.xxhash64(text_column).alias("text"))
+    keyed = docs.select(doc.alias("doc"), F.col(text_column).alias("text"))
     for seed in count():
         repeats = _repeats(_chunks(_lines(keyed, seed)), min_words).withColumnsRenamed({"doc": key, "repeats": name})
         marked = stored(docs.withColumn(key, doc).join(repeats, key, "left").drop(key))
