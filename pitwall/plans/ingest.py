@@ -30,22 +30,23 @@ def weather_feed_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     return save(feeds.weather_records(pages), spark, data_dir, "weather_feed_landing")
 
 
-def land_pages(pages: DataFrame, root: str) -> None:
-    """Write typed laps, weather and quarantined pages under ``root``, replacing only the sessions present.
+def land_pages(pages: DataFrame, root: str, every_session: bool = False) -> None:
+    """Write typed laps, weather and quarantined pages under ``root``, partitioned by session.
 
-    Every output is partitioned by session and written with dynamic
-    partition overwrite, so a re-run or a restart after a failed run leaves
-    exactly one copy of each session.
+    Only the sessions that land rows are replaced, so a re-run or a restart
+    after a failed run leaves exactly one copy of each.  If ``pages`` holds
+    ``every_session``, the tables are replaced, so that a session that lands
+    nothing now keeps no rows from earlier runs.
     """
-    store.write_sessions(feeds.lap_records(pages), f"{root}/laps")
-    store.write_sessions(feeds.weather_records(pages), f"{root}/weather")
-    store.write_sessions(feeds.quarantined_pages(pages), f"{root}/quarantine")
+    store.write_sessions(feeds.lap_records(pages), f"{root}/laps", whole_table=every_session)
+    store.write_sessions(feeds.weather_records(pages), f"{root}/weather", whole_table=every_session)
+    store.write_sessions(feeds.quarantined_pages(pages), f"{root}/quarantine", whole_table=every_session)
 
 
 def session_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land every session's lap and weather pages; return pages read, quarantined and records landed per feed."""
     pages = tables.feed_pages(spark, data_dir)
-    land_pages(pages, dataset_store(spark, data_dir, "session_feed_ingest"))
+    land_pages(pages, dataset_store(spark, data_dir, "session_feed_ingest"), every_session=True)
     return feeds.page_counts(pages)
 
 

@@ -57,10 +57,10 @@ def stint_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number every driver's stints and stint laps in every session, and store the table.
 
     The stored table keeps all lap columns, partitioned by session; a re-run
-    replaces the sessions it covers.
+    replaces it, so it holds just the sessions that ``laps`` holds.
     """
     numbered = inputs.stint_laps(spark, data_dir)
-    stored = save(numbered, spark, data_dir, "stint_table", partition_by=("SessionKey",), replace_partitions=True)
+    stored = save(numbered, spark, data_dir, "stint_table", partition_by=("SessionKey",))
     return stored.select(*STINT_COLUMNS)
 
 

@@ -98,11 +98,12 @@ def driver_sector_lap_summary(
     """Dashboard job: the sector and lap summary of a driver selection, stored and returned.
 
     ``drivers`` holds driver numbers as ints or numeric strings; ``None``
-    selects everyone and an empty list nobody.  Each lap's values depend only
+    selects everyone and an empty list nobody.  Every selection is stored in
+    a folder of its own.  Each lap's values depend only
     on that lap, so a selection never changes a selected driver's rows.
     """
     summary = selected_lap_summary(spark, data_dir, drivers)
-    return save(summary, spark, data_dir, "driver_sector_lap_summary")
+    return save(summary, spark, data_dir, f"driver_sector_lap_summary/{selection.selection_label(drivers)}")
 
 
 def driver_sector_analysis(
@@ -122,7 +123,7 @@ def driver_sector_analysis(
     chosen_laps = selection.select_drivers(laps, drivers)
     chosen_samples = selection.select_drivers(samples, drivers, "CarNumber")
     summary = sector_summary_of(chosen_laps, chosen_samples)
-    return save(summary, spark, data_dir, "driver_sector_analysis")
+    return save(summary, spark, data_dir, f"driver_sector_analysis/{selection.selection_label(drivers)}")
 
 
 LAP_TELEMETRY_SQL = """

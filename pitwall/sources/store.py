@@ -1,9 +1,9 @@
 """The session-partitioned store: partitioned writes, session scans and lap upserts.
 
-Tables are Parquet datasets partitioned by session.  A job replaces only the
-sessions it writes (dynamic partition overwrite), so re-running it, or
-restarting it after a failure, leaves the same table, and other sessions are
-never touched.  Readers select sessions by partition columns, which Spark
+Tables are Parquet datasets partitioned by session.  A job that brings some
+sessions replaces only those (dynamic partition overwrite), so re-running it,
+or restarting it after a failure, leaves the same table, and other sessions
+are never touched.  A job that covers all sessions replaces the whole table.  Readers select sessions by partition columns, which Spark
 turns into partition pruning.
 """
 
@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from pitwall.schemas import LAP_KEY
 
 
-def write_sessions(df: DataFrame, path: str, partition_by=("SessionKey",)) -> None:
-    """Write ``df`` under ``path``, replacing only the partitions it contains.
+def write_sessions(df: DataFrame, path: str, partition_by=("SessionKey",), whole_table: bool = False) -> None:
+    """Write ``df`` under ``path``, replacing only the partitions it contains, or with ``whole_table`` all of them.
 
     Rows are brought together by partition first, so that each gets a few
     files and not one from every task; large partitions are split again.
@@ -24,7 +24,7 @@ def write_sessions(df: DataFrame, path: str, partition_by=("SessionKey",)) -> No
     (
         df.hint("rebalance", *[F.col(c) for c in partition_by])
         .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        .option("partitionOverwriteMode", "static" if whole_table else "dynamic")
         .partitionBy(*partition_by)
         .parquet(path)
     )
