@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pitwall.llm.support import stored
 from pitwall.session import checkpoint_dir
 
 START, END, NEWLINE = "<|im_start|>", "<|im_end|>", "<|lf|>"
@@ -71,7 +72,7 @@ def best_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
     """
     checkpoint_dir(messages.sparkSession)
     node = lambda name: F.struct("tree", F.col(name).cast("string").alias("id"))
-    messages = (
+    messages = stored(  # the joins below then read ids and scores only, not the texts
         messages.select(
             node("message").alias("node"),
             F.struct("role", "text", F.when(F.col("parent").isNotNull(), node("parent")).alias("up"), F.coalesce(F.col("score").cast("double"), F.lit(0.0)).alias("score"), "message").alias("m"),
