@@ -4,8 +4,9 @@ Lines are hashed, and a rolling hash over two neighbouring line hashes shows
 where a stretch of shared lines begins and ends: a chunk boundary lies between
 two lines that follow each other nowhere else, or less often than one of them
 occurs.  Boundaries depend on content only, so a passage is cut alike
-wherever it stands in a text.  Chunks that occur again in the corpus are
-removed from all but their first document, after their bytes were compared.
+wherever it stands in a text.  Passages of enough words, made of neighbouring chunks,
+that occur again in the corpus are removed from all but their first place,
+after their bytes were compared.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pitwall.llm.support import WORD_PATTERN, free_name, stored
 from pitwall.sources.tables import read_table
 
 MIN_WORDS = 50
-"""Fewest words of a run of repeated lines for its removal; shorter ones (headings, greetings) stay."""
+"""Fewest words of a repeated passage for its removal; shorter ones (headings, greetings) stay."""
 
 
 def _lines(docs: DataFrame, seed: int) -> DataFrame:
@@ -60,24 +61,83 @@ def _chunks(lines: DataFrame) -> DataFrame:
     )
 
 
-def _repeats(chunks: DataFrame, min_words: int) -> DataFrame:
-    """Per document, its repeated chunks in runs of at least ``min_words`` words; ``first`` marks the copies that stay.
+def _passages(chunks: DataFrame, min_words: int) -> DataFrame:
+    """Chunks in runs of at least ``min_words`` words, each with the shortest passages of that size from and up to it.
 
-    A run holds repeated chunks that follow each other elsewhere too.
+    A run holds chunks that follow each other elsewhere too.  A passage spans
+    the lines from ``low`` to before ``high``; equal ``keys`` mean equal
+    passages.  Chunks without words neither open nor end one.  Chunks without
+    a passage of their own get keys that no other has.
     """
-    place = F.struct(F.col("doc.id").isNull(), "doc", "start")
-    shared = chunks.groupBy("hash", "lines").agg(F.count("*").alias("copies"), F.min(place).alias("kept")).where("copies > 1")
     along = Window.partitionBy("doc").orderBy("start")
     run = Window.partitionBy("doc", "run")
-    found = chunks.join(shared, ["hash", "lines"]).withColumn("first", place == F.col("kept"))
     opens = ~F.col("tied") | (F.col("start") != F.lag(F.col("start") + F.col("lines"), 1, -1).over(along))
-    return (
-        found.withColumn("opens", opens.cast("int"))
+    runs = (
+        chunks.withColumn("opens", opens.cast("int"))
         .withColumn("run", F.sum("opens").over(along))
         .withColumn("run_words", F.sum("words").over(run))
         .where(F.col("run_words") >= min_words)
+        .withColumn("upto", F.sum("words").over(run.orderBy("start")))
+        .withColumn("before", F.col("upto") - F.col("words"))
+    )
+    part = F.when(F.col("words") > 0, F.struct("hash", "start", (F.col("start") + F.col("lines")).alias("end")))
+    ahead = F.collect_list(part).over(run.orderBy("before").rangeBetween(0, min_words - 1))
+    behind = F.collect_list(part).over(run.orderBy("upto").rangeBetween(1 - min_words, 0))
+
+    def passage(parts):
+        low = F.get(parts, 0)["start"]
+        content = F.transform(parts, lambda x: F.struct(x["hash"], x["start"] - low))
+        keys = F.struct(F.xxhash64(content).alias("a"), F.xxhash64(F.lit(1), content).alias("b"))
+        return F.struct(low.alias("low"), F.element_at(parts, -1)["end"].alias("high"), keys.alias("keys"))
+
+    worded = F.col("words") > 0
+    unlike = F.struct(F.xxhash64("doc", "start").alias("a"), F.xxhash64("start", "doc").alias("b"))
+    alone = F.struct(F.col("start").alias("low"), (F.col("start") + F.col("lines")).alias("high"), unlike.alias("keys"))
+    found = F.array_compact(
+        F.array(
+            F.when(worded & (F.col("run_words") - F.col("before") >= min_words), passage(F.col("ahead"))),
+            F.when(worded & (F.col("upto") >= min_words), passage(F.col("behind"))),
+        )
+    )
+    return (
+        runs.withColumn("ahead", ahead)
+        .withColumn("behind", behind)
+        .withColumn("found", F.array_distinct(found))
+        .withColumn("passage", F.explode(F.when(F.size("found") > 0, F.col("found")).otherwise(F.array(alone))))
+        .select("doc", "run", "start", "lines", "words", "hash", "passage.*")
+    )
+
+
+def _repeats(chunks: DataFrame, min_words: int) -> DataFrame:
+    """Per document, its chunks in repeated passages of at least ``min_words`` words; ``first`` marks those that stay.
+
+    A chunk goes only as part of such a passage that stands earlier too, so a
+    short line stays wherever the passage around it does.  Lines without
+    words go with the lines around them.
+    """
+    passages = _passages(chunks, min_words)
+    place = F.struct(F.col("doc.id").isNull().alias("last"), "doc", "low")
+    places = passages.groupBy("keys").agg(F.min(place).alias("kept"), F.max(place).alias("latest"))
+    apart = lambda other: (other["doc"] != F.col("kept.doc")) | (other["low"] - F.col("kept.low") >= F.col("high") - F.col("low"))
+    found = passages.join(places, "keys").withColumns({"again": apart(F.col("latest")), "later": apart(place)})
+    run = Window.partitionBy("doc", "run")
+    down, up = run.orderBy("start"), run.orderBy(F.desc("start"))
+
+    def inside(flag):
+        reached = F.max(F.when(F.col(flag), F.col("high"))).over(down) > F.col("start")
+        return F.coalesce(reached, F.lit(False)) | F.coalesce(F.min(F.when(F.col(flag), F.col("low"))).over(up) <= F.col("start"), F.lit(False))
+
+    def around(flag):
+        above, below = F.last(flag, True).over(down), F.last(flag, True).over(up)
+        return F.coalesce(above, below) & F.coalesce(below, above)
+
+    worded = lambda flag: F.when(F.col("words") > 0, inside(flag))
+    return (
+        found.withColumns({"in_again": worded("again"), "in_later": worded("later")})
+        .withColumns({"again": around("in_again"), "first": ~around("in_later")})
+        .where("again")
         .groupBy("doc")
-        .agg(F.sort_array(F.collect_list(F.struct("start", "lines", "hash", "first"))).alias("repeats"))
+        .agg(F.sort_array(F.collect_set(F.struct("start", "lines", "hash", "first"))).alias("repeats"))
     )
 
 
@@ -86,7 +146,7 @@ def _piece(lines, start, length):
 
 
 def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", min_words: int = MIN_WORDS):
-    """Documents with their repeated chunks, and the name of the added column.
+    """Documents with the chunks of their repeated passages, and the name of the added column.
 
     The column holds an array of ``start`` (line), ``lines``, ``hash`` and
     ``first`` (whether this copy stays), null without such chunks.  Chunks
@@ -131,7 +191,9 @@ def drop_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_colu
     """Remove repeated passages from the texts; all rows and columns stay.
 
     A passage stays in the document with the lowest id (null ids last) and,
-    there, at its first place.  Rows equal in id and text are treated alike.
+    there, at its first place, with the short lines in it, wherever else those
+    stand.  Lines go only with a passage of ``min_words`` words or more that
+    stands at an earlier place, too.  Rows equal in id and text are treated alike.
     Texts without repeated passages, null and empty ones included, do not
     change; a text of nothing but repeated passages becomes empty.
     """

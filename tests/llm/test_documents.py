@@ -53,6 +53,14 @@ def test_repeated_passages_leave_all_but_the_first(spark):
     assert rows.count((1, words("c", 9))) == 2
 
 
+def test_the_copy_that_stays_keeps_its_short_lines(spark):
+    one = [words("p", 40), "Contents", "", words("q", 40)]
+    two = [words("r", 60), "", "Contents", words("s", 60)]
+    texts = ["\n".join(x) for x in (["Contents", "", words("a", 9)], [words("b", 9), *one], [*one, words("c", 9)], two, [words("d", 9), *two])]
+    result = line_dedup.drop_repeated_passages(frame(spark, texts))
+    assert {r.doc_id: r.text for r in result.collect()} == {**dict(enumerate(texts)), 2: words("c", 9), 4: words("d", 9)}
+
+
 def test_benchmark_items_are_found_wherever_they_stand(spark):
     items = [(1, words("a", 12)), (2, words("b", 40)), (3, words("c", 100)), (4, "too few words"), (5, None)]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
