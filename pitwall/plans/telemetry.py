@@ -84,7 +84,7 @@ def lap_summary(spark: SparkSession, data_dir: str, *, bin_ms: int = alignment.D
 
 
 def selected_lap_summary(
-    spark: SparkSession, data_dir: str, drivers=selection.DEFAULT_DRIVERS
+    spark: SparkSession, data_dir: str, drivers=None
 ) -> DataFrame:
     """Lap summary of a driver selection (lazy; the selection reaches both scans)."""
     laps = selection.select_drivers(inputs.clean_laps(spark, data_dir), drivers)
@@ -93,7 +93,7 @@ def selected_lap_summary(
 
 
 def driver_sector_lap_summary(
-    spark: SparkSession, data_dir: str, *, drivers=selection.DEFAULT_DRIVERS
+    spark: SparkSession, data_dir: str, *, drivers=None
 ) -> DataFrame:
     """Dashboard job: the sector and lap summary of a driver selection, stored and returned.
 
@@ -107,7 +107,7 @@ def driver_sector_lap_summary(
 
 
 def driver_sector_analysis(
-    spark: SparkSession, data_dir: str, *, drivers=selection.DEFAULT_DRIVERS
+    spark: SparkSession, data_dir: str, *, drivers=None
 ) -> DataFrame:
     """Script job from raw laps and samples to the sector summary of a driver selection.
 
@@ -198,17 +198,11 @@ LAP_SUMMARY_SQL = (
 )
 """Sector rows with the eight sample-weighted lap means."""
 
-DEFAULT_DRIVERS_SQL = "(27, 10, 44, 4)"
+DRIVER_SECTOR_LAP_SUMMARY_SQL = LAP_SUMMARY_SQL
+"""The stored lap summary without a driver selection."""
 
-DRIVER_SECTOR_LAP_SUMMARY_SQL = (
-    f"SELECT * FROM ({LAP_SUMMARY_SQL}) ls WHERE DriverNumber IN {DEFAULT_DRIVERS_SQL}"
-)
-"""The lap summary of the default driver selection."""
-
-DRIVER_SECTOR_ANALYSIS_SQL = (
-    f"SELECT * FROM ({SECTOR_SUMMARY_SQL}) ss WHERE DriverNumber IN {DEFAULT_DRIVERS_SQL}"
-)
-"""The sector summary of the default driver selection."""
+DRIVER_SECTOR_ANALYSIS_SQL = SECTOR_SUMMARY_SQL
+"""The stored sector summary without a driver selection."""
 
 
 STINT_TELEMETRY_COLUMNS = (
