@@ -18,8 +18,15 @@ from pitwall.llm.support import WORD_PATTERN, free_name, let, stored
 from pitwall.sources.tables import read_table
 
 SYMBOLS = r"[#*$%&|<>]"
-PLAIN_WORD = r"(?<![^\x20\x09-\x0D])\p{L}\p{Ll}*+[.,;:?]?(?![^\x20\x09-\x0D])"
-"""A word as prose has it: letters, small after the first, and at most one mark at its end."""
+PLAIN_WORD = (
+    r"(?<![^\x20\x09-\x0D])\p{L}[\p{Ll}\p{Lo}\p{Lm}\p{M}\x{200C}\x{200D}]*+"
+    r"[.,;:?\x{060C}\x{061B}\x{061F}\x{06D4}\x{0964}\x{0965}\x{1362}-\x{1365}]?(?![^\x20\x09-\x0D])"
+)
+"""A word as prose has it: letters, none of them capital after the first, and at most one mark at its end.
+
+Letters of scripts without case, combining marks and the joiners inside
+Persian or Indic words count, as do Arabic, Indic and Ethiopic commas and stops.
+"""
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50

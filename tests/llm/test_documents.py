@@ -26,6 +26,21 @@ def test_quality_measures_and_verdicts(spark):
     assert quality.judge_quality(frame(spark, texts).limit(0)).count() == 0
 
 
+def test_quality_keeps_prose_in_scripts_without_case(spark):
+    # Everyday sentences made up for the test; every document holds the words of one in random order.
+    sentences = [
+        "ذهب الأطفال إلى السوق في الصباح، واشتروا خبزا وحليبا وفاكهة طازجة؟",
+        "הילדים הלכו אל השוק בבוקר וקנו לחם, חלב ופירות טריים.",
+        "बच्चे सुबह बाज़ार गए और उन्होंने रोटी, दूध तथा ताज़े फल ख़रीदे।",
+        "아이들은 아침에 시장에 가서 빵과 우유, 그리고 신선한 과일을 샀다.",
+        "بچه\u200cها صبح به بازار می\u200cروند و نان، شیر و میوه می\u200cخرند.",
+    ]
+    pick = random.Random(2)
+    texts = [" ".join(pick.choices(s.split(), k=80)) for s in sentences for _ in range(4)]
+    got = quality.judge_quality(frame(spark, texts)).collect()
+    assert all(r.n_plain_words == r.n_words == 80 and r.kept for r in got)
+
+
 def test_quality_keeps_columns_with_taken_names(spark):
     docs = frame(spark, ["plain words here " * 2, None]).selectExpr("*", "1 AS kept", "2 AS n_words", "3 AS measures")
     assert quality.drop_low_quality(docs).columns == docs.columns
