@@ -41,3 +41,27 @@ def stored(df: DataFrame) -> DataFrame:
     path = f"{checkpoint_dir(spark).rstrip('/')}/tables/{uuid.uuid4().hex}"
     df.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+LARGE_GROUPS = 1000
+"""A group is large with more than one part in this many of all rows, so there are never more large groups than this."""
+
+
+def attach_groups(rows: DataFrame, groups: DataFrame, key: str, size: str, spread_by: str) -> DataFrame:
+    """Add the columns of ``groups`` (one row per ``key``, with the number of ``rows`` it has in ``size``) to ``rows``.
+
+    Large groups reach the rows by broadcast, all others by a shuffle on the
+    key.  Rows of large groups take part in that shuffle too, but dealt by
+    ``spread_by``, so no task gets a large group whole.  Rows without a group
+    get nulls.  The added columns must have names that ``rows`` does not use.
+    """
+    total = groups.agg(F.sum(size)).first()[0] or 0
+    added = [c for c in groups.columns if c != key]
+    large, other, part = (free_name(rows, name) for name in ("large", "other", "part"))
+    values = F.struct(*added)
+    broadcast = F.broadcast(groups.where(F.col(size) * LARGE_GROUPS > total).select(key, values.alias(large)))
+    shuffled = groups.select(key, values.alias(other), F.lit(0).alias(part))
+    dealt = F.when(F.col(large).isNull(), 0).otherwise(F.pmod(F.xxhash64(spread_by), F.lit(1_000_003)).cast("int") + 1)
+    found = rows.join(broadcast, key, "left").withColumn(part, dealt).join(shuffled, [key, part], "left")
+    value = F.coalesce(large, other)
+    return found.select(*rows.columns, *[value[c].alias(c) for c in added])
