@@ -19,6 +19,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitwall.llm.support import free_name
 from pitwall.sources.tables import read_table
 
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -29,14 +30,19 @@ SPLIT_PATTERN = (
 )
 """Contractions, then words, numbers and other signs with at most one space before, then white space."""
 
-CACHED_PIECES = 1_000_000
-"""Pieces a worker's cache holds before it starts anew."""
+CACHE_BYTES = 64 * 2**20
+"""About how much memory a worker's cache of encoded pieces takes before it starts anew."""
+_ENTRY_BYTES = 180
+"""Memory of a cached piece besides its characters and ids."""
 CACHED_LENGTH = 64
 """Longest piece (characters) that a cache holds."""
 
-CHARACTERS_AT_ONCE = 1_000_000
+CHARACTERS_AT_ONCE = 500_000
 """Texts are encoded together up to about this length, so that their new pieces share one queue."""
 
+TEXTS_AT_ONCE = 500
+"""Texts whose ids are held together while they are digested."""
+
 _CODECS: dict[str, "ByteBpe"] = {}
 
 
@@ -87,12 +93,16 @@ class ByteBpe:
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
-        self.tokens = {rank: token for token, rank in ranks.items()}
+        self.tokens = [b""] * (max(ranks.values()) + 1)
+        for token, rank in ranks.items():
+            self.tokens[rank] = token
+        self.numerals = [str(rank) for rank in range(len(self.tokens))]
         self.queue = RankQueue(max(ranks.values()) + 1)
         self.octet_ranks = np.array([ranks[bytes([x])] for x in range(256)])
         self.pair_ranks = np.array([[ranks.get(bytes([x, y]), -1) for y in range(256)] for x in range(256)])
         self.split = regex.compile(SPLIT_PATTERN).findall
         self.cache: dict[str, bytes] = {}
+        self.cache_bytes = 0
 
     def merge(self, pieces: list[bytes]) -> list[np.ndarray]:
         """Token ids of each piece; there must be one at least, and none may be empty.
@@ -152,7 +162,7 @@ class ByteBpe:
 
     def _encode_together(self, texts: list[str]) -> list[np.ndarray]:
         cut = [self.split(text) for text in texts]
-        cache = self.cache
+        cache, known = self.cache, len(self.cache)
         unknown = []
         for piece in set().union(*cut).difference(cache):
             whole = self.ranks.get(data := piece.encode("utf-8", "replace"))
@@ -167,8 +177,10 @@ class ByteBpe:
         for piece, _ in unknown:
             if len(piece) > CACHED_LENGTH:
                 del cache[piece]
-        if len(cache) > CACHED_PIECES:
+        self.cache_bytes += (len(cache) - known) * _ENTRY_BYTES
+        if self.cache_bytes > CACHE_BYTES:
             cache.clear()
+            self.cache_bytes = 0
         return encoded
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
@@ -183,7 +195,14 @@ class ByteBpe:
         return encoded + self._encode_together(waiting)
 
     def decode(self, ids) -> bytes:
-        return b"".join([self.tokens[i] for i in np.asarray(ids).tolist()])
+        return b"".join(map(self.tokens.__getitem__, np.asarray(ids).tolist()))
+
+    def round_trip(self, texts: list[str]):
+        """Yield for each text its number of tokens and the SHA-256 digests of its ids and of the bytes decoded from them."""
+        for start in range(0, len(texts), TEXTS_AT_ONCE):
+            for ids in self.encode(texts[start : start + TEXTS_AT_ONCE]):
+                listed = ",".join(map(self.numerals.__getitem__, ids.tolist()))
+                yield len(ids), hashlib.sha256(listed.encode()).hexdigest(), hashlib.sha256(self.decode(ids)).hexdigest()
 
 
 def _worker_codec(key: str, ranks) -> ByteBpe:
@@ -231,14 +250,20 @@ def encode_documents(docs: DataFrame, ranks_path: str, id_column: str = "doc_id"
 
 
 def round_trip(docs: DataFrame, ranks_path: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Encode every text, decode the ids again, and return digests of both: ids joined by commas, and bytes."""
-    encoded = encode_documents(docs, ranks_path, id_column, text_column)
-    return encoded.withColumn("decoded", decode_column(F.col("token_ids"), ranks_path)).select(
-        F.col(id_column),
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+    """Encode every text, decode the ids again, and return digests of both: ids joined by commas, and bytes.
+
+    One row per input row.  All steps share one pass over the texts, so token
+    ids never leave the Python worker.  A null text counts as empty.
+    """
+    shared = _shared_ranks(ranks_path)
+
+    @F.pandas_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
+    def digests(texts: pd.Series) -> pd.DataFrame:
+        rows = _worker_codec(*shared).round_trip([t or "" for t in texts])
+        return pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
+
+    found = free_name(docs, "digests")
+    return docs.select(F.col(id_column), digests.asNondeterministic()(F.col(text_column)).alias(found)).select(id_column, f"{found}.*")
 
 
 def document_token_ids(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pitwall.llm.support import stored
+from pitwall.llm.support import stored, text_blocks
 from pitwall.sources.tables import read_table
 
 MIN_COUNT = 10
@@ -36,27 +36,25 @@ _BREAKS = bytes.maketrans(b".,;:!?\n\x0b\x0c\r", GAP * 10)
 BITMAP_BITS = 2**27
 """Size of the bitmap of frequent groups (16 MB)."""
 
-RANK_PARTS = 256
+RANK_PARTS = 64
 
 
-def text_words(text: str) -> list[bytes]:
-    """The words of a text in order, A-Z in lower case, with :data:`GAP` after every piece."""
-    marked = text.encode("utf-8", "replace").lower().translate(_BREAKS).replace(GAP, b" " + GAP + b" ")
-    return marked.split() + [GAP]
+def spaced_words(text: str) -> bytes:
+    """The words of a text by position, A-Z in lower case, separated by spaces and tabs, with :data:`GAP` after every piece."""
+    return text.encode("utf-8", "replace").lower().translate(_BREAKS).replace(GAP, b" " + GAP + b" ") + b" " + GAP
 
 
 def word_occurrences(docs: DataFrame, text_column: str, lang_column: str) -> DataFrame:
-    """Per document its ``lang`` (null: ``und``) and its ``words`` by position, stored."""
-    schema = pa.schema([("lang", pa.string()), ("words", pa.list_(pa.binary()))])
+    """Per document its ``lang`` (null: ``und``) and its ``words`` in the form of :func:`spaced_words`, stored."""
+    schema = pa.schema([("lang", pa.string()), ("words", pa.binary())])
 
     def split(batches):
         for batch in batches:
             langs, texts = batch.columns
-            words = pa.array([text_words(text) for text in texts.to_pylist()], schema.field("words").type)
-            yield pa.record_batch([langs, words], schema=schema)
+            yield pa.record_batch([langs, pa.array(map(spaced_words, texts.to_pylist()), pa.binary())], schema=schema)
 
     texts = docs.select(F.coalesce(F.col(lang_column), F.lit("und")).alias("lang"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
-    return stored(texts.mapInArrow(split, "lang string, words array<binary>"))
+    return stored(texts.mapInArrow(split, "lang string, words binary"))
 
 
 def frequent_bitmap(counts: DataFrame) -> np.ndarray:
@@ -72,8 +70,9 @@ def frequent_bitmap(counts: DataFrame) -> np.ndarray:
 class Occurrences:
     """Phrases of one length at the positions of some documents: ``group`` holds each position's phrase number or -1."""
 
-    def __init__(self, words: pa.Array):
-        coded = words.dictionary_encode()
+    def __init__(self, texts: list[bytes]):
+        """Start with single words, from documents in the form of :func:`spaced_words`."""
+        coded = pa.array(b" ".join(texts).split(), pa.binary()).dictionary_encode()
         self.phrases = self.last = coded.dictionary
         gap = pc.index(coded.dictionary, pa.scalar(GAP, pa.binary())).as_py()
         group = coded.indices.to_numpy().astype(np.int64)
@@ -112,14 +111,15 @@ def phrase_counts(words: DataFrame, bitmaps: list) -> DataFrame:
     def count(batches):
         for batch in batches:
             for lang in pc.unique(batch["lang"]):
-                rows = batch.filter(pc.equal(batch["lang"], lang))
-                found = Occurrences(rows["words"].flatten())
-                for bitmap in bitmaps:
-                    found.keep_frequent(bitmap.value)
-                    found.extend()
-                n = found.counts()
-                seen = pa.array(np.flatnonzero(n))
-                yield pa.record_batch([pa.repeat(lang, len(seen)), found.phrases.take(seen), pa.array(n).take(seen)], schema=schema)
+                texts = batch["words"].filter(pc.equal(batch["lang"], lang)).to_pylist()
+                for block in text_blocks(texts):
+                    found = Occurrences(block)
+                    for bitmap in bitmaps:
+                        found.keep_frequent(bitmap.value)
+                        found.extend()
+                    n = found.counts()
+                    seen = pa.array(np.flatnonzero(n))
+                    yield pa.record_batch([pa.repeat(lang, len(seen)), found.phrases.take(seen), pa.array(n).take(seen)], schema=schema)
 
     return words.mapInArrow(count, "lang string, phrase binary, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
 

@@ -17,13 +17,15 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitwall.llm.support import attach_groups, stored
+from pitwall.llm.support import attach_groups, stored, text_blocks
 
-WORD = r"[A-Za-zÀ-ÿ]+"
-UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+_LETTERS = bytes(range(ord("A"), ord("Z") + 1)) + bytes(range(ord("a"), ord("z") + 1)) + bytes(range(0xC0, 0x100))
+_LOWERED = bytes(x if x in _LETTERS else ord(" ") for x in range(256)).lower()
+"""Latin-1 letters with A-Z in lower case, and a space for all else."""
 
 MIN_LETTERS = 5
 MIN_COUNT = 3
@@ -35,6 +37,11 @@ INDEXED_WORDS = 100_000
 SEARCHED_AT_ONCE = 20_000
 
 
+def letter_runs(text: str) -> list[bytes]:
+    """The words of a text in UTF-8: maximal runs of letters up to U+00FF, A-Z in lower case."""
+    return text.encode("latin-1", "replace").translate(_LOWERED).decode("latin-1").encode().split()
+
+
 class WordIndex:
     """Index of some words for some queries (distinct strings without NUL, at least one word, none empty)."""
 
@@ -48,9 +55,9 @@ class WordIndex:
         ends = ends[: self.words]
         text = codes[: ends[-1] + 1]
         order = self._sorted_suffixes(text, ends)
-        before = text[order - 1]
+        self.letter = text[order - 1]
         self.size = len(text)
-        self.before = np.sort(before * self.size + np.arange(self.size))
+        self.before = np.sort(self.letter * self.size + np.arange(self.size))
         self.word = np.searchsorted(ends, order)
 
     @staticmethod
@@ -75,6 +82,24 @@ class WordIndex:
         first = letter * self.size
         return np.searchsorted(self.before, first + low), np.searchsorted(self.before, first + high)
 
+    def _letters_before(self, low, high):
+        """Yield numbers of ranges and letters that stand before a suffix in them, every such pair once.
+
+        Short ranges are read suffix by suffix; for long ones every letter is
+        tried, so that the work does not grow with their length.
+        """
+        sizes = high - low
+        short = np.flatnonzero(sizes < self.letters)
+        sizes = sizes[short]
+        rows = np.arange(sizes.sum()) + np.repeat(low[short] - np.cumsum(sizes) + sizes, sizes)
+        pairs = np.unique(np.repeat(short, sizes) * self.letters + self.letter[rows])
+        at, letter = np.divmod(pairs, self.letters)
+        yield at[letter > 0], letter[letter > 0]
+        long = np.flatnonzero(high - low >= self.letters)
+        for letter in range(1, self.letters):
+            first, last = self._extend(letter, low[long], high[long])
+            yield long[last > first], letter
+
     def near(self, queries: np.ndarray, exact: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Pairs (query, word), by number, that are one letter apart and agree in the query's last ``exact`` letters.
 
@@ -102,12 +127,11 @@ class WordIndex:
             drop = free & more
             change(q[drop], left[drop] - 1, low[drop], high[drop])
             q, left, low, high, letter = (x[free] for x in (q, left, low, high, letter))
-            for other in range(1, self.letters):
-                a, b = self._extend(other, low, high)
-                some = b > a
-                change(q[some], left[some], a[some], b[some])
-                some &= (left > 0) & (letter != other)
-                change(q[some], left[some] - 1, a[some], b[some])
+            for at, other in self._letters_before(low, high):
+                a, b = self._extend(other, low[at], high[at])
+                change(q[at], left[at], a, b)
+                other_letter = (left[at] > 0) & (letter[at] != other)
+                change(q[at][other_letter], left[at][other_letter] - 1, a[other_letter], b[other_letter])
             q, left, low, high, changed = map(np.concatenate, zip(*steps))
             alive = high > low
             q, left, low, high, changed = (x[alive] for x in (q, left, low, high, changed))
@@ -117,9 +141,15 @@ class WordIndex:
 
 def word_counts(docs: DataFrame, text_column: str = "text", min_letters: int = MIN_LETTERS, min_count: int = MIN_COUNT) -> DataFrame:
     """Every ``word`` of enough letters with its occurrences ``n``, if these are enough; A-Z count as lower case."""
-    words = F.regexp_extract_all(F.translate(F.col(text_column), UPPER, LOWER), F.lit(WORD), F.lit(0))
-    counts = docs.select(F.explode(words).alias("word")).where(F.length("word") >= min_letters).groupBy("word").agg(F.count("*").alias("n"))
-    return counts.where(F.col("n") >= min_count)
+
+    def count(batches):
+        for batch in batches:
+            for block in text_blocks(batch[0].drop_null().to_pylist()):
+                words = pa.array(letter_runs(" ".join(block)), pa.binary()).value_counts()
+                yield pa.record_batch([words.field("values").cast(pa.string()), words.field("counts")], ["word", "n"])
+
+    counts = docs.select(text_column).mapInArrow(count, "word string, n long").where(F.length("word") >= min_letters)
+    return counts.groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
 
 
 def _search_places(words: DataFrame, min_letters: int) -> DataFrame:

@@ -22,6 +22,22 @@ def let(value: Column, body) -> Column:
     return F.transform(F.array(value), body).getItem(0)
 
 
+BLOCK_CHARACTERS = 8_000_000
+
+
+def text_blocks(texts: list, size: int = BLOCK_CHARACTERS):
+    """Cut a list of texts into lists of about ``size`` characters, at least one text each, to bound a task's memory."""
+    block, characters = [], 0
+    for text in texts:
+        block.append(text)
+        characters += len(text)
+        if characters >= size:
+            yield block
+            block, characters = [], 0
+    if block:
+        yield block
+
+
 def free_name(df: DataFrame, base: str) -> str:
     """A column name starting with ``base`` that ``df`` does not use (names compare without case)."""
     taken = {c.lower() for c in df.columns}
@@ -60,7 +76,8 @@ def attach_groups(rows: DataFrame, groups: DataFrame, key: str, size: str, sprea
     large, other, part = (free_name(rows, name) for name in ("large", "other", "part"))
     values = F.struct(*added)
     broadcast = F.broadcast(groups.where(F.col(size) * LARGE_GROUPS > total).select(key, values.alias(large)))
-    shuffled = groups.select(key, values.alias(other), F.lit(0).alias(part))
+    zero = (F.col(size) < 0).cast("int")  # a literal would drop out of the join's keys
+    shuffled = groups.select(key, values.alias(other), zero.alias(part))
     dealt = F.when(F.col(large).isNull(), 0).otherwise(F.pmod(F.xxhash64(spread_by), F.lit(1_000_003)).cast("int") + 1)
     found = rows.join(broadcast, key, "left").withColumn(part, dealt).join(shuffled, [key, part], "left")
     value = F.coalesce(large, other)
