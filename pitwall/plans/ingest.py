@@ -8,7 +8,7 @@ from pyspark.sql.types import StructField, StructType
 
 from pitwall.plans import inputs
 from pitwall.plans.store import save
-from pitwall.schemas import CAR_DATA, LAP_RECORD_FIELDS, LAPS, WEATHER_RECORD_FIELDS
+from pitwall.schemas import CAR_DATA, LAP_KEY, LAP_RECORD_FIELDS, LAPS, WEATHER_RECORD_FIELDS
 from pitwall.session import dataset_store
 from pitwall.sources import feeds, snapshots, store, tables
 
@@ -210,3 +210,55 @@ SESSION_SCAN_SQL = "SELECT " + ", ".join(CAR_DATA.fieldNames()) + """ FROM car_d
   SELECT (Year, Event, Session) FROM car_data ORDER BY Year DESC, Event, Session LIMIT 1)
 """
 """All samples of the latest year's first session."""
+
+
+def lap_feed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Laps that the store and the lap feed don't agree on, with the columns that differ.
+
+    Both sides are stacked and compared in two aggregations, first by whole
+    row, which tells the sides each row is on, then by lap.  Only sessions with
+    a lap page in the feed are compared.
+    """
+    pages = tables.feed_pages(spark, data_dir).where(F.col("feed") == F.lit(feeds.LAP_FEED))
+    columns = LANDED_LAP_COLUMNS
+    fetched = pages.select("SessionKey").distinct()
+    stored = tables.laps(spark, data_dir).join(fetched, "SessionKey", "left_semi").select(*columns, F.lit(False).alias("in_feed"))
+    both = stored.unionByName(feeds.lap_records(pages).select(*columns, F.lit(True).alias("in_feed")))
+    rows = both.groupBy(*columns).agg(F.bool_or("in_feed").alias("in_feed"), F.bool_or(~F.col("in_feed")).alias("in_store"))
+    rest = sorted(c for c in columns if c not in LAP_KEY)
+    values = lambda side: F.collect_set(F.when(F.col(side), F.struct(*rest)))
+    compared = rows.groupBy(*LAP_KEY).agg(
+        F.bool_or("in_feed").alias("feed"),
+        F.bool_or("in_store").alias("store"),
+        F.bool_or(F.col("in_feed") != F.col("in_store")).alias("unequal"),
+        values("in_feed").alias("feed_rows"),
+        values("in_store").alias("store_rows"),
+    )
+    column = lambda side, name: F.array_distinct(F.transform(side, lambda row: row[name]))
+    unlike = lambda name: (F.size(F.array_except(column("feed_rows", name), column("store_rows", name))) > 0) | (
+        F.size(F.array_except(column("store_rows", name), column("feed_rows", name))) > 0
+    )
+    status = F.when(~F.col("store"), "missing_in_store").when(~F.col("feed"), "missing_in_feed").otherwise("differs")
+    names = F.array_compact(F.array(*[F.when(unlike(name), name) for name in rest]))
+    return compared.where("unequal").select(*LAP_KEY, status.alias("status"), F.when(F.col("feed") & F.col("store"), names).alias("differing_columns"))
+
+
+_RECONCILED = sorted(c for c in LANDED_LAP_COLUMNS if c not in LAP_KEY)
+
+LAP_FEED_RECONCILIATION_SQL = f"""
+WITH f AS (SELECT DISTINCT * FROM ({LAP_FEED_LANDING_SQL})),
+s AS (SELECT DISTINCT {", ".join(LANDED_LAP_COLUMNS)} FROM laps WHERE SessionKey IN (SELECT SessionKey FROM feed_pages WHERE feed = 'laps')),
+d AS (
+  SELECT DISTINCT SessionKey, DriverNumber, LapNumber
+  FROM ((SELECT * FROM f EXCEPT SELECT * FROM s) UNION ALL (SELECT * FROM s EXCEPT SELECT * FROM f))),
+a AS (
+  SELECT SessionKey, DriverNumber, LapNumber, bool_or(feed) AS feed, bool_or(NOT feed) AS store,
+         {", ".join(f"list_sort(list(DISTINCT coalesce(CAST({c} AS VARCHAR), chr(0))) FILTER (feed)) IS DISTINCT FROM list_sort(list(DISTINCT coalesce(CAST({c} AS VARCHAR), chr(0))) FILTER (NOT feed)) AS {c}" for c in _RECONCILED)}
+  FROM (SELECT *, true AS feed FROM f UNION ALL SELECT *, false FROM s) GROUP BY ALL)
+SELECT a.SessionKey, a.DriverNumber, a.LapNumber,
+       CASE WHEN NOT store THEN 'missing_in_store' WHEN NOT feed THEN 'missing_in_feed' ELSE 'differs' END AS status,
+       CASE WHEN feed AND store THEN list_filter([{", ".join(f"CASE WHEN a.{c} THEN '{c}' END" for c in _RECONCILED)}], lambda x: x IS NOT NULL) END AS differing_columns
+FROM a JOIN d ON a.SessionKey IS NOT DISTINCT FROM d.SessionKey AND a.DriverNumber IS NOT DISTINCT FROM d.DriverNumber
+ AND a.LapNumber IS NOT DISTINCT FROM d.LapNumber
+"""
+"""Lap keys whose rows differ between the feed and the stored laps, by set difference."""

@@ -13,7 +13,9 @@ import pandas as pd
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("laps", "car_data", "weather", "feed_pages", "session_list", "timezones", "race_calendar")
+TABLES = (
+    "laps", "car_data", "weather", "feed_pages", "session_list", "timezones", "race_calendar", "weekend_laps", "telemetry_packets",
+)
 
 
 def data_root() -> str:
