@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pitwall.operators.corners import STEPS, corner_speeds, find_corners, speed_steps
 from pitwall.operators.dedup import distinct_rows
 from pitwall.operators.distance import BOUNDS, LAP, distance_curves, speed_samples, times_at_shares
 from pitwall.plans.laps import valid_lap
-from pitwall.session import dataset_store
+from pitwall.session import checkpoint_dir, dataset_store
 from pitwall.sources import packets as packet_source
 from pitwall.sources import store, tables
 
@@ -47,20 +48,23 @@ TELEMETRY_PACKET_INGEST_SQL = f"WITH {PACKET_SAMPLES_CTE} SELECT * FROM samples"
 """Distinct timed samples of the latest usable version of every packet."""
 
 
+TRACK = ("Year", "Event")
+
+
 def _weekend_curves(spark: SparkSession, data_dir: str, laps: DataFrame) -> DataFrame:
     packets = tables.read_table(spark, data_dir, "telemetry_packets")
-    return distance_curves(laps, speed_samples(packet_source.packet_samples(packets)), ("LapTime",))
+    return distance_curves(laps, speed_samples(packet_source.packet_samples(packets)), ("LapTime", *TRACK))
 
 
 def _valid_weekend_laps(spark: SparkSession, data_dir: str) -> DataFrame:
     laps = tables.read_table(spark, data_dir, "weekend_laps").where(valid_lap())
-    return distinct_rows(laps.select(*LAP, "LapTime", *BOUNDS))
+    return distinct_rows(laps.select(*LAP, "LapTime", *BOUNDS, *TRACK))
 
 
 def _fastest_laps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each driver's fastest valid lap of every session (ties: smaller lap number)."""
     laps = _valid_weekend_laps(spark, data_dir)
-    fastest = F.min(F.struct("LapTime", "LapNumber", *BOUNDS)).alias("lap")
+    fastest = F.min(F.struct("LapTime", "LapNumber", *BOUNDS, *TRACK)).alias("lap")
     return laps.groupBy("SessionKey", "DriverNumber").agg(fastest).select("SessionKey", "DriverNumber", "lap.*")
 
 
@@ -153,3 +157,24 @@ best AS (SELECT SessionKey, DriverNumber, CAST(part AS INTEGER) AS part, min(ms)
 SELECT *, best_ms - min(best_ms) OVER (PARTITION BY SessionKey, part) AS gap_ms FROM best
 """
 """Best time of each driver through each 25th of the lap distance, over laps with complete telemetry."""
+
+
+def corner_speed_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every driver's speeds into, in and out of each corner on their fastest lap, against the session's best.
+
+    The corners of a weekend's track are found once, as dips of the mean speed
+    over all its sessions' fastest laps by share of lap distance, so a corner has
+    the same number for every driver and session.  ``lap_share`` tells where
+    it lies; ``slower_kmh`` is how much slower the driver's slowest point is
+    than that of the session's fastest driver in this corner.
+    """
+    checkpoint_dir(spark)
+    curves = _weekend_curves(spark, data_dir, _fastest_laps(spark, data_dir))
+    steps = speed_steps(curves, (*TRACK, *LAP)).checkpoint()
+    profile = steps.groupBy(*TRACK, "step").agg(F.avg("speed").alias("speed"))
+    speeds = corner_speeds(steps, find_corners(profile, TRACK), TRACK, LAP)
+    fastest = F.max("min_speed").over(Window.partitionBy("SessionKey", "corner"))
+    return speeds.select(
+        *LAP, "corner", ((F.col("apex") + 0.5) / STEPS).alias("lap_share"), "entry_speed", "min_speed", "exit_speed",
+        (fastest - F.col("min_speed")).alias("slower_kmh"),
+    )

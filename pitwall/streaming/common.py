@@ -1,4 +1,4 @@
-"""Shared pieces of the streaming jobs: folders, running to completion, keyed in-place replacement."""
+"""Shared pieces of the streaming jobs: folders, running to completion, landing rows once, keeping the newest version of rows."""
 
 from __future__ import annotations
 
@@ -6,10 +6,11 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from pitwall.session import checkpoint_dir, dataset_store
 from pitwall.sources.store import write_sessions
+from pitwall.sources.tables import stream_path
 
 
 def job_dirs(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]:
@@ -32,24 +33,65 @@ def read_table_or_none(spark: SparkSession, path: str, schema: StructType) -> Da
         return None
 
 
-def replace_rows(spark: SparkSession, path: str, updates: DataFrame, keys: list[str]) -> None:
-    """Replace, in the session-partitioned table at ``path``, the rows whose ``keys`` match ``updates``.
+def read_stream(spark: SparkSession, data_dir: str, name: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
+    """Table ``name`` of ``data_dir`` read as a file stream (optionally a few files per micro-batch)."""
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", int(files_per_batch))
+    return reader.parquet(stream_path(data_dir, name))
 
-    Keys compare null-safely.  Only sessions present in ``updates`` are
-    rewritten; their merged rows are checkpointed first, so the table is never
-    read and overwritten by the same plan.  Replaying the same updates gives
-    the same table.
+
+def _with_batch(schema: StructType) -> StructType:
+    return StructType([*schema.fields, StructField("batch", LongType())])
+
+
+def land_rows(spark: SparkSession, data_dir: str, job: str, name: str, schema: StructType, use, files_per_batch: int | None = None) -> None:
+    """Store each streamed row of table ``name`` once and call ``use(store, batch_id)`` after every micro-batch.
+
+    Rows are compared on every column with those stored already for their
+    sessions, so no row is too late to count and no streaming state is kept.
+    A micro-batch writes partitions of its own, which a restart writes again:
+    stopping at any point loses and repeats nothing.
+    """
+    table, checkpoint = job_dirs(spark, data_dir, job)
+    path = f"{table}_rows"
+    names = schema.fieldNames()
+
+    def land(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.distinct().withColumn("row", F.struct(F.xxhash64(*names), F.xxhash64(F.lit(1), *names)))
+        landed = _with_batch(rows.schema)
+        stored = read_table_or_none(batch.sparkSession, path, landed)
+        if stored is not None:
+            sessions = batch.select("SessionKey").distinct()
+            seen = stored.where(F.col("batch") != batch_id).join(sessions, "SessionKey", "left_semi").select("SessionKey", "row")
+            rows = rows.join(seen, ["SessionKey", "row"], "left_anti")
+        write_sessions(rows.withColumn("batch", F.lit(batch_id).cast("long")), path, ("SessionKey", "batch"))
+        stored = read_table_or_none(batch.sparkSession, path, landed)
+        if stored is not None:
+            use(stored, batch_id)
+
+    run_until_caught_up(read_stream(spark, data_dir, name, schema, files_per_batch).writeStream.foreachBatch(land), checkpoint)
+
+
+def add_updates(path: str, updates: DataFrame, batch_id: int) -> None:
+    """Store a micro-batch's updated rows in partitions of its own, next to the versions they replace.
+
+    Nothing stored earlier is touched, so a stop at any point loses no row, and
+    the restarted micro-batch writes the same partitions again.
     """
-    stored = read_table_or_none(spark, path, updates.schema)
+    write_sessions(updates.withColumn("batch", F.lit(batch_id).cast("long")), path, ("SessionKey", "batch"))
+
+
+def stored_updates(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:
+    """All versions that :func:`add_updates` stored, with their ``batch``, or None if there are none yet."""
+    return read_table_or_none(spark, path, _with_batch(schema))
+
+
+def latest_rows(spark: SparkSession, path: str, schema: StructType, keys: list[str]) -> DataFrame:
+    """The newest version of every row that :func:`add_updates` stored, by ``keys``."""
+    stored = stored_updates(spark, path, schema)
     if stored is None:
-        write_sessions(updates, path)
-    else:
-        touched = stored.join(updates.select("SessionKey").distinct(), "SessionKey", "left_semi")
-        u = updates.select(*[F.col(c).alias(f"_u_{c}") for c in keys])
-        cond = None
-        for k in keys:
-            term = touched[k].eqNullSafe(u[f"_u_{k}"])
-            cond = term if cond is None else cond & term
-        kept = touched.join(u, cond, "left_anti")
-        merged = kept.unionByName(updates).checkpoint(eager=True)
-        write_sessions(merged, path)
+        return spark.createDataFrame([], schema)
+    rest = [c for c in schema.fieldNames() if c not in keys]
+    newest = stored.groupBy(*keys).agg(F.max_by(F.struct(*rest), "batch").alias("newest"))
+    return newest.select(*keys, "newest.*").select(*schema.fieldNames())

@@ -11,50 +11,13 @@ from pitwall.plans import telemetry as telemetry_plans
 from pitwall.schemas import CAR_DATA
 from pitwall.sources import tables
 from pitwall.sources.store import write_sessions
-from pitwall.streaming.common import job_dirs, read_table_or_none, replace_rows, run_until_caught_up
+from pitwall.streaming.common import add_updates, job_dirs, land_rows, latest_rows, read_stream, read_table_or_none, run_until_caught_up
 
 LAP_TELEMETRY_COLUMNS = [
     "SessionKey", "DriverNumber", "LapNumber", "SessionTime", "Throttle", "Brake", "RPM", "nGear",
 ]
 
 
-def read_stream(spark: SparkSession, data_dir: str, name: str, schema, files_per_batch: int | None = None) -> DataFrame:
-    """Table ``name`` of ``data_dir`` read as a file stream (optionally a few files per micro-batch)."""
-    reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", int(files_per_batch))
-    return reader.parquet(tables.stream_path(data_dir, name))
-
-
-def land_samples(spark: SparkSession, data_dir: str, job: str, use, files_per_batch: int | None = None) -> None:
-    """Store each streamed car sample once and call ``use(store, batch_id)`` after every micro-batch.
-
-    Samples are compared on every column with those stored already for their
-    sessions, so no sample is too late to count and no streaming state is
-    kept.  A micro-batch writes partitions of its own, which a restart writes
-    again: stopping at any point loses and repeats nothing.
-    """
-    table, checkpoint = job_dirs(spark, data_dir, job)
-    path = f"{table}_samples"
-    names = CAR_DATA.fieldNames()
-
-    def land(batch: DataFrame, batch_id: int) -> None:
-        samples = batch.distinct().withColumn("sample", F.struct(F.xxhash64(*names), F.xxhash64(F.lit(1), *names)))
-        schema = samples.withColumn("batch", F.lit(batch_id).cast("long")).schema
-        stored = read_table_or_none(batch.sparkSession, path, schema)
-        if stored is not None:
-            sessions = batch.select("SessionKey").distinct()
-            seen = stored.where(F.col("batch") != batch_id).join(sessions, "SessionKey", "left_semi").select("SessionKey", "sample")
-            samples = samples.join(seen, ["SessionKey", "sample"], "left_anti")
-        write_sessions(samples.withColumn("batch", F.lit(batch_id).cast("long")), path, ("SessionKey", "batch"))
-        stored = read_table_or_none(batch.sparkSession, path, schema)
-        if stored is not None:
-            use(stored, batch_id)
-
-    stream = read_stream(spark, data_dir, "car_data", CAR_DATA, files_per_batch)
-    run_until_caught_up(stream.writeStream.foreachBatch(land), checkpoint)
-
-
 def streaming_lap_telemetry(spark: SparkSession, data_dir: str, *, files_per_batch: int | None = None) -> DataFrame:
     """Match streamed car samples to laps (a static table) and add the matched rows to a table, each once."""
     table, _ = job_dirs(spark, data_dir, "streaming_lap_telemetry")
@@ -65,7 +28,7 @@ def streaming_lap_telemetry(spark: SparkSession, data_dir: str, *, files_per_bat
         new = match(stored.where(F.col("batch") == batch_id))
         write_sessions(new.withColumn("batch", F.lit(batch_id).cast("long")), table, ("SessionKey", "batch"))
 
-    land_samples(spark, data_dir, "streaming_lap_telemetry", add, files_per_batch)
+    land_rows(spark, data_dir, "streaming_lap_telemetry", "car_data", CAR_DATA, add, files_per_batch)
     return _result(spark, table, match(tables.car_data(spark, data_dir)).schema)
 
 
@@ -96,7 +59,7 @@ def streaming_sector_summary(spark: SparkSession, data_dir: str, *, files_per_ba
         sessions = stored.where(F.col("batch") == batch_id).select("SessionKey").distinct()
         write_sessions(summarise(stored.join(sessions, "SessionKey", "left_semi")), table)
 
-    land_samples(spark, data_dir, "streaming_sector_summary", renew, files_per_batch)
+    land_rows(spark, data_dir, "streaming_sector_summary", "car_data", CAR_DATA, renew, files_per_batch)
     return _result(spark, table, summarise(tables.car_data(spark, data_dir)).schema).select(*STREAMED_SECTOR_COLUMNS)
 
 
@@ -112,7 +75,7 @@ def streaming_sample_windows(
 
     The event-time watermark (``late_limit`` behind the newest sample time)
     bounds both the repeat check and the open windows; samples older than it
-    are dropped.  Each micro-batch's changed windows replace their stored rows.
+    are dropped.  Each micro-batch's changed windows stand in for their older versions.
     """
     table, checkpoint = job_dirs(spark, data_dir, "streaming_sample_windows")
     stream = read_stream(spark, data_dir, "car_data", CAR_DATA, files_per_batch)
@@ -127,11 +90,11 @@ def streaming_sample_windows(
     )
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        replace_rows(batch.sparkSession, table, batch, WINDOW_KEYS)
+        add_updates(table, batch, batch_id)
 
     writer = windows.writeStream.outputMode("update").foreachBatch(merge)
     run_until_caught_up(writer, checkpoint)
-    return spark.read.schema(windows.schema).parquet(table).select(*windows.columns)
+    return latest_rows(spark, table, windows.schema, WINDOW_KEYS)
 
 
 STREAMING_SAMPLE_WINDOWS_SQL = """

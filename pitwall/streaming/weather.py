@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pitwall.schemas import WEATHER
 from pitwall.sources import tables
-from pitwall.streaming.common import job_dirs, replace_rows, run_until_caught_up
+from pitwall.streaming.common import add_updates, job_dirs, latest_rows, run_until_caught_up
 
 LATEST_COLUMNS = ["Time", "AirTemp", "TrackTemp", "Humidity", "Rainfall", "WindSpeed"]
 
@@ -28,11 +28,11 @@ def streaming_latest_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        replace_rows(batch.sparkSession, table, batch, ["SessionKey"])
+        add_updates(table, batch, batch_id)
 
     writer = latest.writeStream.outputMode("update").foreachBatch(merge)
     run_until_caught_up(writer, checkpoint)
-    return spark.read.schema(latest.schema).parquet(table).select(*latest.columns)
+    return latest_rows(spark, table, latest.schema, ["SessionKey"])
 
 
 STREAMING_LATEST_WEATHER_SQL = """

@@ -7,10 +7,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from pitwall.plans import ingest, telemetry
+from pitwall.streaming import common
 from pitwall.streaming import feeds as streaming_feeds
 from pitwall.streaming import telemetry as streaming_telemetry
+from pitwall.streaming import timing as streaming_timing
 from pitwall.streaming import weather as streaming_weather
-from tests.conftest import assert_matches_sql, assert_same_rows
+from tests.conftest import assert_matches_sql, assert_same_rows, oracle_frame
 
 TABLES = ("laps", "car_data", "weather", "feed_pages", "session_list", "timezones", "race_calendar")
 
@@ -165,3 +167,24 @@ def test_no_session_is_too_late_for_the_stream(spark, sf_mid):
     assert_same_rows(_rows(streamed), _rows(telemetry.lap_telemetry(spark, out).select(*streamed.columns)))
     streamed = streaming_telemetry.streaming_sector_summary(spark, out, files_per_batch=1)
     assert_same_rows(_rows(streamed), _rows(telemetry.sector_summary(spark, out).select(*streamed.columns)))
+
+
+def test_timing_screen_in_batches_of_any_order(spark, sf_mid, sf_odd, tmp_path):
+    for n, source in enumerate((sf_mid, sf_odd)):
+        out = tmp_path / str(n)
+        laps = pq.read_table(os.path.join(source, "weekend_laps.parquet"))
+        (out / "weekend_laps.parquet").mkdir(parents=True)
+        for i, start in enumerate((300, 0, 150)):
+            pq.write_table(laps.slice(start, 170 if i else laps.num_rows), out / "weekend_laps.parquet" / f"part-{i}.parquet")
+        screens = streaming_timing.streaming_timing_screen(spark, str(out), files_per_batch=1)
+        assert_same_rows(screens.toPandas(), oracle_frame(source, streaming_timing.STREAMING_TIMING_SCREEN_SQL))
+
+
+def test_stop_between_updates_loses_no_row(spark, tmp_path):
+    path = str(tmp_path / "rows")
+    rows = lambda *r: spark.createDataFrame(r, "SessionKey long, value int")
+    common.add_updates(path, rows((1, 10), (2, 20), (None, 5)), 0)
+    common.add_updates(path, rows((1, 11)), 1)
+    common.add_updates(path, rows((1, 11)), 1)  # the batch is run again after a stop
+    latest = common.latest_rows(spark, path, rows((1, 1)).schema, ["SessionKey"])
+    assert sorted((tuple(r) for r in latest.collect()), key=repr) == [(1, 11), (2, 20), (None, 5)]
