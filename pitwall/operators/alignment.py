@@ -20,6 +20,14 @@ from pitwall.schemas import SESSION_KEYS
 DEFAULT_BIN_MS = 60_000
 """Width of the time bins used as an extra join key (one minute of session clock)."""
 
+LAST_BIN = 1440
+"""All times from this bin on (a day of session clock) share one bin, as do all before 0.
+
+So a corrupt lap end, however late, spreads its lap over no more bins than this.
+"""
+
+TIME_BIN = "_bin"
+
 LAP_COLUMNS = (
     "DriverNumber",
     "LapNumber",
@@ -44,17 +52,29 @@ def scale_brake(samples: DataFrame) -> DataFrame:
     return samples.withColumn("Brake", flag_to_percent("Brake"))
 
 
+def time_bin(time, bin_ms: int = DEFAULT_BIN_MS):
+    """The time bin of a session time."""
+    return F.least(F.greatest(F.floor(time / F.lit(bin_ms)), F.lit(0)), F.lit(LAST_BIN))
+
+
+def place_samples(samples: DataFrame) -> DataFrame:
+    """Samples dealt to partitions by session, car and time bin, which they keep as a column.
+
+    Whatever compares whole rows or matches laps afterwards finds them
+    together, so the samples are shuffled this once.
+    """
+    binned = samples.withColumn(TIME_BIN, time_bin(F.col("SessionTime")))
+    return binned.repartition("SessionKey", "CarNumber", TIME_BIN)
+
+
 def lap_bins(laps: DataFrame, bin_ms: int = DEFAULT_BIN_MS) -> DataFrame:
-    """Laps with a ``_bin`` column, one row per time bin the lap's span touches.
+    """Laps with their :data:`TIME_BIN`, one row per time bin the lap's span touches.
 
     Laps with a null bound or an empty span cover no sample and are dropped.
     """
     start, end = F.col("LapStartTime"), F.col("Sector3SessionTime")
-    first = F.floor(start / F.lit(bin_ms))
-    last = F.floor((end - F.lit(1)) / F.lit(bin_ms))
-    return laps.where(start.isNotNull() & end.isNotNull() & (end > start)).withColumn(
-        "_bin", F.explode(F.sequence(first, last))
-    )
+    bins = F.sequence(time_bin(start, bin_ms), time_bin(end - F.lit(1), bin_ms))
+    return laps.where(start.isNotNull() & end.isNotNull() & (end > start)).withColumn(TIME_BIN, F.explode(bins))
 
 
 def lap_telemetry(
@@ -76,6 +96,8 @@ def lap_telemetry(
     """
     keys = list(session_keys)
     lap_side = lap_bins(laps.select(*keys, *lap_columns), bin_ms)
+    placed = TIME_BIN in samples.columns and bin_ms == DEFAULT_BIN_MS
+    bin_of = F.col(TIME_BIN) if placed else time_bin(F.col("SessionTime"), bin_ms)
     sample_side = (
         samples.where(F.col("SessionTime").isNotNull())
         .select(
@@ -83,10 +105,10 @@ def lap_telemetry(
             F.col("CarNumber").alias("DriverNumber"),
             "SessionTime",
             *sample_columns,
+            bin_of.alias(TIME_BIN),
         )
-        .withColumn("_bin", F.floor(F.col("SessionTime") / F.lit(bin_ms)))
     )
-    joined = lap_side.join(sample_side, [*keys, "DriverNumber", "_bin"], "inner").where(
+    joined = lap_side.join(sample_side, [*keys, "DriverNumber", TIME_BIN], "inner").where(
         (F.col("SessionTime") >= F.col("LapStartTime"))
         & (F.col("SessionTime") < F.col("Sector3SessionTime"))
     )

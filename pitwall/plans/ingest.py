@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
@@ -9,7 +10,7 @@ from pyspark.sql.types import StructField, StructType
 from pitwall.plans import inputs
 from pitwall.plans.store import save
 from pitwall.schemas import CAR_DATA, LAP_KEY, LAP_RECORD_FIELDS, LAPS, WEATHER_RECORD_FIELDS
-from pitwall.session import dataset_store
+from pitwall.session import checkpoint_dir, dataset_store
 from pitwall.sources import feeds, snapshots, store, tables
 
 LANDED_LAP_COLUMNS = ["SessionKey", *[name for name, _ in LAP_RECORD_FIELDS]]
@@ -30,24 +31,28 @@ def weather_feed_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     return save(feeds.weather_records(pages), spark, data_dir, "weather_feed_landing")
 
 
-def land_pages(pages: DataFrame, root: str, every_session: bool = False) -> None:
-    """Write typed laps, weather and quarantined pages under ``root``, partitioned by session.
+def land_pages(pages: DataFrame, root: str, every_session: bool = False) -> DataFrame:
+    """Write typed laps, weather and quarantined pages under ``root``, partitioned by session; return the pages' marks.
 
     Only the sessions that land rows are replaced, so a re-run or a restart
     after a failed run leaves exactly one copy of each.  If ``pages`` holds
     ``every_session``, the tables are replaced, so that a session that lands
     nothing now keeps no rows from earlier runs.
     """
-    store.write_sessions(feeds.lap_records(pages), f"{root}/laps", whole_table=every_session)
-    store.write_sessions(feeds.weather_records(pages), f"{root}/weather", whole_table=every_session)
-    store.write_sessions(feeds.quarantined_pages(pages), f"{root}/quarantine", whole_table=every_session)
+    checkpoint_dir(pages.sparkSession)
+    marks = feeds.page_marks(pages).checkpoint()
+    counted = feeds.counted_pages(pages, marks)
+    for feed, name, fields in ((feeds.LAP_FEED, "laps", LAP_RECORD_FIELDS), (feeds.WEATHER_FEED, "weather", WEATHER_RECORD_FIELDS)):
+        records = feeds.explode_records(counted.where(F.col("feed") == F.lit(feed)), fields)
+        store.write_sessions(records, f"{root}/{name}", whole_table=every_session)
+    store.write_sessions(feeds.quarantined_pages(marks), f"{root}/quarantine", whole_table=every_session)
+    return marks
 
 
 def session_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land every session's lap and weather pages; return pages read, quarantined and records landed per feed."""
     pages = tables.feed_pages(spark, data_dir)
-    land_pages(pages, dataset_store(spark, data_dir, "session_feed_ingest"), every_session=True)
-    return feeds.page_counts(pages)
+    return feeds.page_counts(land_pages(pages, dataset_store(spark, data_dir, "session_feed_ingest"), every_session=True))
 
 
 _USABLE_SQL = """CASE WHEN json_valid(body) AND json_type(body) = 'ARRAY'
@@ -181,6 +186,25 @@ def load_lap_snapshot(spark: SparkSession, path: str) -> DataFrame:
 SESSION_PARTITION = ("Year", "Event", "Session")
 
 
+def landed_samples(spark: SparkSession, data_dir: str) -> str:
+    """Path of the car samples partitioned by year, event and session, landed first if that wasn't done yet.
+
+    The path tells the input's files apart by name, time and number of rows, so
+    changed samples are landed anew, and a landing counts only once it is complete.
+    """
+    samples = tables.car_data(spark, data_dir)
+    file = F.struct("_metadata.file_path", "_metadata.file_modification_time")
+    version = samples.agg(F.hex(F.xxhash64(F.count("*"), F.sort_array(F.collect_set(file)))).alias("v")).first()["v"]
+    root = dataset_store(spark, data_dir, "session_scan", version)
+    landed = spark.range(1)
+    try:
+        spark.read.schema(landed.schema).parquet(f"{root}/landed")
+    except AnalysisException:
+        store.write_sessions(samples.select(*CAR_DATA.fieldNames()), f"{root}/car_data", SESSION_PARTITION, whole_table=True)
+        landed.write.mode("overwrite").parquet(f"{root}/landed")
+    return f"{root}/car_data"
+
+
 def session_scan(
     spark: SparkSession, data_dir: str, *, year: int | None = None, event: str | None = None, session: str | None = None
 ) -> DataFrame:
@@ -189,19 +213,13 @@ def session_scan(
     Values compare exactly.  Where some are not given, the session read is the
     one with the latest year, then the first event and session by name, among
     those that have the given values.  A session that is not there gives no
-    rows.  The store is landed anew from ``car_data`` first; only the chosen
-    session's partition is read.
+    rows.  The store is landed once for all scans; the choice reads its
+    partition columns and the scan the chosen partition only.
     """
-    samples = tables.car_data(spark, data_dir).select(*CAR_DATA.fieldNames())
-    path = dataset_store(spark, data_dir, "session_scan", "car_data")
-    store.write_sessions(samples, path, SESSION_PARTITION)
-    wanted = samples
-    for name, value in zip(SESSION_PARTITION, (year, event, session)):
-        if value is not None:
-            wanted = wanted.where(F.col(name) == F.lit(value))
+    path = landed_samples(spark, data_dir)
+    wanted = store.scan_session(spark, path, year, event, session, schema=CAR_DATA)
     first = wanted.agg(F.min(F.struct((-F.col("Year")).alias("age"), "Event", "Session")).alias("s")).first()["s"]
     chosen = (-first["age"], first["Event"], first["Session"]) if first else (year, event, session)
-    spark.catalog.refreshByPath(path)
     found = store.scan_session(spark, path, *chosen, schema=CAR_DATA).select(*CAR_DATA.fieldNames())
     return found if first else found.limit(0)
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pitwall.operators.alignment import scale_brake
+from pitwall.operators.alignment import place_samples, scale_brake
 from pitwall.operators.dedup import distinct_rows
 from pitwall.operators.stints import number_stints
 from pitwall.sources import tables
@@ -21,8 +21,8 @@ def clean_samples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def braked_samples(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Repeat-free car samples with ``Brake`` on the 0/100 scale."""
-    return scale_brake(clean_samples(spark, data_dir))
+    """Repeat-free car samples with ``Brake`` on the 0/100 scale, placed for matching them to laps."""
+    return scale_brake(distinct_rows(place_samples(tables.car_data(spark, data_dir))))
 
 
 def clean_weather(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -121,12 +121,8 @@ def telemetry_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("LapStartTime").isNotNull() & F.col("Sector3SessionTime").isNotNull()
     )
     spans = laps.select(*SPAN).distinct()
-    times = (
-        tables.car_data(spark, data_dir)
-        .select("SessionKey", "CarNumber", "SessionTime")
-        .where(F.col("SessionTime").isNotNull())
-        .distinct()
-    )
+    samples = tables.car_data(spark, data_dir).select("SessionKey", "CarNumber", "SessionTime")
+    times = alignment.place_samples(samples.where(F.col("SessionTime").isNotNull())).distinct()
     hits = alignment.lap_telemetry(spans, times, lap_columns=SPAN[1:], sample_columns=())
     in_span = Window.partitionBy(*SPAN).orderBy("SessionTime")
     gaps = hits.select(
@@ -185,21 +181,20 @@ def samples_outside_laps(spark: SparkSession, data_dir: str) -> DataFrame:
     plus the lap span, then counted together with all samples in one
     aggregation; null keys group together.
     """
-    samples = inputs.clean_samples(spark, data_dir).select("SessionKey", "CarNumber", "SessionTime")
+    samples = inputs.braked_samples(spark, data_dir).select("SessionKey", "CarNumber", "SessionTime", alignment.TIME_BIN)
     spans = inputs.clean_laps(spark, data_dir).select(*SPAN)
     lap_side = alignment.lap_bins(spans).select(
-        F.col("SessionKey").alias("_k"), F.col("DriverNumber").alias("_c"), "_bin",
+        F.col("SessionKey").alias("_k"), F.col("DriverNumber").alias("_c"), alignment.TIME_BIN,
         F.col("LapStartTime").alias("_start"), F.col("Sector3SessionTime").alias("_end"),
     )
-    binned = samples.withColumn("_bin", F.floor(F.col("SessionTime") / F.lit(alignment.DEFAULT_BIN_MS)))
     cond = (
-        (binned["SessionKey"] == lap_side["_k"])
-        & (binned["CarNumber"] == lap_side["_c"])
-        & (binned["_bin"] == lap_side["_bin"])
-        & (binned["SessionTime"] >= lap_side["_start"])
-        & (binned["SessionTime"] < lap_side["_end"])
+        (samples["SessionKey"] == lap_side["_k"])
+        & (samples["CarNumber"] == lap_side["_c"])
+        & (samples[alignment.TIME_BIN] == lap_side[alignment.TIME_BIN])
+        & (samples["SessionTime"] >= lap_side["_start"])
+        & (samples["SessionTime"] < lap_side["_end"])
     )
-    outside = binned.join(lap_side, cond, "left_anti").select(
+    outside = samples.join(lap_side, cond, "left_anti").select(
         "SessionKey", "CarNumber", "SessionTime", F.lit(True).alias("_out")
     )
     everything = samples.select("SessionKey", "CarNumber", "SessionTime", F.lit(False).alias("_out"))

@@ -105,27 +105,35 @@ def weather_records(pages: DataFrame, carry=("SessionKey",)) -> DataFrame:
     return explode_records(chosen, WEATHER_RECORD_FIELDS, carry)
 
 
-def page_counts(pages: DataFrame) -> DataFrame:
-    """Per (session, feed): pages read, pages quarantined, and records in the pages that count."""
-    marked = mark_pages(pages)
-    read = marked.groupBy("SessionKey", "feed").agg(
+def page_marks(pages: DataFrame) -> DataFrame:
+    """Every page without its body: what makes it unusable (``problem``), its ``records``, and whether it is ``counted``.
+
+    The page counted is the usable one fetched last of its session, feed and
+    page number (ties: larger page id).  Bodies are checked in this one pass;
+    all further choices work on the marks.
+    """
+    marked = mark_pages(pages).select("page_id", "SessionKey", "feed", "page_no", "fetched_at", "problem", "usable", record_count().alias("records"))
+    fetches = Window.partitionBy("SessionKey", "feed", "page_no", "usable").orderBy(F.desc("fetched_at"), F.desc("page_id"))
+    return marked.withColumn("counted", F.col("usable") & (F.row_number().over(fetches) == 1))
+
+
+def counted_pages(pages: DataFrame, marks: DataFrame) -> DataFrame:
+    """The pages that their :func:`page_marks` count; only the few others' ids are joined to the bodies."""
+    return pages.join(marks.where(~F.col("counted")).select("page_id"), "page_id", "left_anti")
+
+
+def page_counts(marks: DataFrame) -> DataFrame:
+    """Per (session, feed): pages read, pages quarantined, and records in the pages that count, from :func:`page_marks`."""
+    return marks.groupBy("SessionKey", "feed").agg(
         F.count(F.lit(1)).alias("pages_read"),
         F.count(F.when(~F.col("usable"), F.lit(1))).alias("pages_quarantined"),
-    )
-    landed = (
-        latest_usable(marked)
-        .groupBy("SessionKey", "feed")
-        .agg(F.sum(record_count()).alias("records_landed"))
-    )
-    return read.join(landed, ["SessionKey", "feed"], "left").select(
-        "SessionKey", "feed", "pages_read", "pages_quarantined",
-        F.coalesce(F.col("records_landed"), F.lit(0)).cast("long").alias("records_landed"),
+        F.coalesce(F.sum(F.when(F.col("counted"), F.col("records"))), F.lit(0)).cast("long").alias("records_landed"),
     )
 
 
 def quarantined_pages(pages: DataFrame) -> DataFrame:
     """Unusable pages with their id, session, feed, page number, fetch time and reason."""
-    marked = mark_pages(pages)
+    marked = pages if "usable" in pages.columns else mark_pages(pages)
     return marked.where(~F.col("usable")).select(
         "page_id", "SessionKey", "feed", "page_no", "fetched_at", F.col("problem").alias("reason")
     )

@@ -71,8 +71,12 @@ def as_snapshot_text(df: DataFrame) -> DataFrame:
 
 
 def write_snapshot(df: DataFrame, path: str, session_column: str = "SessionKey") -> None:
-    """Write ``df`` as headed CSV under ``path``, one folder per session, replacing those sessions' old files."""
-    text = as_snapshot_text(df).withColumn(SNAPSHOT_PARTITION, F.col(session_column))
+    """Write ``df`` as headed CSV under ``path``, one folder per session, replacing those sessions' old files.
+
+    Rows are brought together by session first, so that each session gets a
+    few files and not one from every task; large sessions are split again.
+    """
+    text = as_snapshot_text(df.hint("rebalance", F.col(session_column))).withColumn(SNAPSHOT_PARTITION, F.col(session_column))
     (
         text.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

@@ -35,4 +35,4 @@ def streaming_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     run_until_caught_up(stream.writeStream.foreachBatch(land), checkpoint)
     stored = stored_updates(spark, path, FEED_PAGES)
     pages = spark.createDataFrame([], FEED_PAGES) if stored is None else stored
-    return feeds.page_counts(pages.dropDuplicates(["page_id"]))
+    return feeds.page_counts(feeds.page_marks(pages.dropDuplicates(["page_id"])))

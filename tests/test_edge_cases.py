@@ -186,9 +186,9 @@ def test_interval_join_matches_brute_force_over_many_bins(spark):
     laps = []
     for i in range(120):
         start = rnd.choice([None] + list(range(0, 300)))
-        end = None if rnd.random() < 0.05 else (start or 0) + rnd.choice([0, 1, 5, 20, 60])
+        end = None if rnd.random() < 0.05 else (start or 0) + rnd.choice([0, 1, 5, 20, 60, 1_700_000_000_000])
         laps.append((rnd.choice([1, 2]), rnd.choice([4, 7]), i, start, end))
-    samples = [(rnd.choice([1, 2]), rnd.choice([4, 7, 9]), rnd.choice([None] + list(range(-3, 380))), float(j))
+    samples = [(rnd.choice([1, 2]), rnd.choice([4, 7, 9]), rnd.choice([None, 10**6, 10**12] + list(range(-3, 380))), float(j))
                for j in range(600)]
     lap_df = spark.createDataFrame(
         laps, "SessionKey long, DriverNumber int, LapNumber int, LapStartTime long, Sector3SessionTime long"

@@ -63,7 +63,7 @@ def test_refetch_replaces_page(spark):
     pages = pages.withColumn("fetched_at", F.to_timestamp("fetched_at"))
     times = sorted(r["Time"] for r in feeds.weather_records(pages).collect())
     assert times == [3, 4]
-    counts = feeds.page_counts(pages).collect()[0]
+    counts = feeds.page_counts(feeds.page_marks(pages)).collect()[0]
     assert (counts["pages_read"], counts["pages_quarantined"], counts["records_landed"]) == (4, 1, 2)
 
 
