@@ -32,7 +32,7 @@ BLOCK_CAPTURES = 1_000
 DIRECTORY_BLOCKS = 50_000
 """Most blocks an index may have; larger collections get longer blocks."""
 KEY_LENGTH = 500
-"""Characters of a URL that take part in its key; the record's id tells longer ones apart."""
+"""Characters of a URL that take part in its sort key; a hash of the whole URL stands beside it in the index."""
 ARCHIVE_BYTES = 1_000_000_000
 
 _HTTP = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
@@ -97,13 +97,15 @@ def _write(folder: str, captured: str, block_captures: int):
                 lines.clear()
 
         for frame in frames:
-            for page, key, url, html, refers_to, refers_key in frame.itertuples(index=False, name=None):
+            for page, key, url, url_hash, html, refers_to, refers_key in frame.itertuples(index=False, name=None):
                 if archive is None:
                     name = uuid.uuid4().hex
                     archive = files.open_output_stream(f"{root}/{name}.warc.gz", compression=None)
                     index = files.open_output_stream(f"{root}/{name}.cdx.gz", compression=None)
-                record = gzip.compress(warc_record(page, url, html.encode("utf-8", "replace"), captured, refers_to), 6, mtime=0)
-                lines.append([key, page, archive.tell(), len(record), refers_to, refers_key])
+                payload = html.encode("utf-8", "replace")
+                record = gzip.compress(warc_record(page, url, payload, captured, refers_to), 6, mtime=0)
+                digest = hashlib.sha256(payload).hexdigest()
+                lines.append([key, page, url_hash, digest, archive.tell(), len(record), refers_to, refers_key])
                 archive.write(record)
                 if len(lines) >= block_captures:
                     close_block()
@@ -126,9 +128,10 @@ def write_archives(pages: DataFrame, folder: str, id_column: str = "page_id", ur
 
     Of pages with equal payloads of at least 100 bytes the one with the
     lowest id is a response, and the others are revisits of it; shorter
-    payloads are always responses.  Null texts and ids count as empty.  Rows
-    that repeat id and URL must be equal.  A task that is run again writes new
-    files; only those of its finished run are in the directory.
+    payloads are always responses.  Null texts and ids count as empty.  Every
+    row has a record of its own, also where ids, URLs or whole rows repeat.  A
+    task that is run again writes new files; only those of its finished run
+    are in the directory.
     """
     date = (captured or datetime.now(timezone.utc)).strftime("%Y-%m-%dT%H:%M:%SZ")
     html = F.coalesce(F.col(html_column), F.lit(""))
@@ -141,7 +144,7 @@ def write_archives(pages: DataFrame, folder: str, id_column: str = "page_id", ur
     text = lambda c: F.coalesce(F.col(c).cast("string"), F.lit(""))
     blocks = max(BLOCK_CAPTURES, -(-pages.count() // DIRECTORY_BLOCKS))
     ordered = joined.select(
-        text("id").alias("page"), "key", "url", "html",
+        text("id").alias("page"), "key", "url", F.xxhash64("url").alias("url_hash"), "html",
         F.when(F.col("first").isNotNull() & other, text("first.id")).alias("refers_to"), F.when(F.col("first").isNotNull() & other, F.col("first.key")).alias("refers_key"),
     ).repartitionByRange("key", "page").sortWithinPartitions("key", "page")
     return stored(ordered.mapInPandas(_write(folder, date, blocks), "key string, page string, file string, offset long, length long"))
@@ -165,38 +168,54 @@ class CaptureIndex:
         _, _, name, offset, length = self.directory[place]
         return [json.loads(line) for line in self._bytes(f"{name}.cdx.gz", offset, length).split(b"\n")]
 
-    def find(self, key: str, page: str) -> tuple[str, list]:
-        """Archive name and index line of a capture."""
+    def find(self, key: str, page: str):
+        """Yield archive name and index line of every capture under a key and page id, in order."""
         place = bisect_left(self.firsts, (key, page))
-        if place == len(self.firsts) or self.firsts[place] != (key, page):
-            place -= 1
-        lines = self.block(place)
-        line = bisect_left(lines, [key, page], key=lambda x: x[:2])
-        if line == len(lines) or lines[line][:2] != [key, page]:
+        lines = self.block(place - 1) if place else []
+        for line in lines[bisect_left(lines, [key, page], key=lambda x: x[:2]) :]:
+            if line[:2] != [key, page]:
+                break
+            yield self.directory[place - 1][2], line
+        while place < len(self.firsts) and self.firsts[place] == (key, page):
+            for line in self.block(place):
+                if line[:2] != [key, page]:
+                    return
+                yield self.directory[place][2], line
+            place += 1
+
+    def _payload(self, key: str, page: str, digest: str) -> bytes:
+        """Payload with this digest of a page that revisits refer to."""
+        name, line = next((name, line) for name, line in self.find(key, page) if line[3] == digest and line[6] is None)
+        return self._record(name, line)[1]
+
+    def _record(self, name: str, line: list) -> tuple[dict[str, str], bytes]:
+        return parse_record(self._bytes(f"{name}.warc.gz", line[4], line[5]))
+
+    def read(self, key: str, page: str, url_hash: int):
+        """Yield record type, full payload, and the id of the page that a revisit refers to, for every capture."""
+        found = False
+        for name, line in self.find(key, page):
+            if line[2] == url_hash:
+                found = True
+                fields, payload = self._record(name, line)
+                if fields["WARC-Type"] == "revisit":
+                    payload = self.payload(line[7], line[6], line[3])
+                yield fields["WARC-Type"], payload, line[6]
+        if not found:
             raise KeyError((key, page))
-        return self.directory[place][2], lines[line]
-
-    def _payload(self, key: str, page: str) -> bytes:
-        return self.read(key, page)[1]
-
-    def read(self, key: str, page: str) -> tuple[str, bytes, str | None]:
-        """Record type, full payload, and the id of the page that a revisit refers to."""
-        name, (_, _, offset, length, refers_to, refers_key) = self.find(key, page)
-        fields, payload = parse_record(self._bytes(f"{name}.warc.gz", offset, length))
-        if fields["WARC-Type"] == "revisit":
-            return "revisit", self.payload(refers_key, refers_to), refers_to
-        return "response", payload, None
 
 
 def read_captures(wanted: DataFrame, folder: str, directory: DataFrame, id_column: str = "page_id", url_column: str = "url") -> DataFrame:
-    """Read the records of the ``wanted`` pages back through the capture index.
+    """Read the records of the ``wanted`` pages, by id and URL, back through the capture index.
 
     Returns the id column, ``record_type``, ``refers_to`` and the full
-    ``payload``, also for revisits.  A page that was never written is an
+    ``payload``, also for revisits: one row for every record of these pages,
+    however often ``wanted`` names them.  A page that was never written is an
     error.  The directory, at most 50,000 short rows and one more for every
     writing task, is sent to the tasks.
     """
-    shared = wanted.sparkSession.sparkContext.broadcast([tuple(row) for row in directory.collect()])
+    blocks = [tuple(row) for row in directory.collect()]
+    shared = wanted.sparkSession.sparkContext.broadcast(blocks)
     kind = wanted.schema[id_column].dataType.simpleString()
 
     def read(frames):
@@ -204,10 +223,14 @@ def read_captures(wanted: DataFrame, folder: str, directory: DataFrame, id_colum
         for frame in frames:
             for start in range(0, len(frame), 256):
                 part = frame.iloc[start : start + 256]
-                yield pd.DataFrame([(page, *index.read(key, page)) for key, page in part.itertuples(index=False, name=None)], columns=["page", "record_type", "payload", "refers_to"])
-
-    asked = wanted.select(url_key(F.col(url_column)).alias("key"), F.coalesce(F.col(id_column).cast("string"), F.lit("")).alias("page"))
-    found = asked.repartitionByRange("key", "page").sortWithinPartitions("key", "page").mapInPandas(read, "page string, record_type string, payload binary, refers_to string")
+                captures = [(page, *record) for key, page, url_hash in part.itertuples(index=False, name=None) for record in index.read(key, page, url_hash)]
+                yield pd.DataFrame(captures, columns=["page", "record_type", "payload", "refers_to"])
+
+    asked = wanted.select(
+        url_key(F.col(url_column)).alias("key"), F.coalesce(F.col(id_column).cast("string"), F.lit("")).alias("page"), F.xxhash64(url_column).alias("url_hash")
+    ).distinct()
+    # One task for each index block: the rows asked for are small, but not what they bring back.
+    found = asked.repartitionByRange(max(1, len(blocks)), "key", "page").sortWithinPartitions("key", "page").mapInPandas(read, "page string, record_type string, payload binary, refers_to string")
     back = lambda c: F.nullif(F.col(c), F.lit("")).cast(kind)
     return found.select(back("page").alias(id_column), "record_type", back("refers_to").alias("refers_to"), "payload")
 

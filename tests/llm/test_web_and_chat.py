@@ -2,6 +2,8 @@
 
 import hashlib
 
+import pytest
+
 from pitwall.llm import chat_format, url_filter, web_archive
 
 
@@ -34,6 +36,18 @@ def test_archives_read_back(spark, tmp_path):
     assert got == {i: ("revisit" if i == 3 else "response", 1 if i == 3 else None, (html or "").encode()) for i, _, html in rows}
 
 
+@pytest.mark.parametrize("block_captures", [2, 1000])
+def test_every_row_has_its_own_record(spark, tmp_path, monkeypatch, block_captures):
+    monkeypatch.setattr(web_archive, "BLOCK_CAPTURES", block_captures)
+    url, long = "http://a.org/" + "x" * 600, "y" * 200
+    rows = [(1, url + "1", long), (1, url + "2", "two"), (1, url + "2", "three"), (1, url + "2", "three"), (2, url, long), (2, url, long + "z"), (3, url, long + "z"), (None, None, long)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    directory = web_archive.write_archives(pages, str(tmp_path))
+    got = [(r.page_id, r.payload.decode()) for r in web_archive.read_captures(pages, str(tmp_path), directory).collect()]
+    assert sorted(got, key=repr) == sorted(((i, html) for i, _, html in rows), key=repr)
+    assert web_archive.read_captures(pages.limit(0), str(tmp_path), web_archive.write_archives(pages.limit(0), str(tmp_path))).count() == 0
+
+
 def test_best_branch_of_a_reply_tree(spark):
     # Made-up chat turns, some with control strings.
     rows = [
