@@ -28,6 +28,11 @@ Letters of scripts without case, combining marks and the joiners inside
 Persian or Indic words count, as do Arabic, Indic and Ethiopic commas and stops.
 """
 
+_SPACELESS = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}\x{30FC}&&[\p{L}]]"
+SPACELESS_WORD = rf"((?:{_SPACELESS}\p{{M}}*){{2}})"
+SPACELESS_MARKS = r"[\x{3001}\x{3002}\x{FF01}\x{FF0C}\x{FF1A}\x{FF1B}\x{FF1F}\x{300C}-\x{300F}\x{104A}\x{104B}\x{17D4}]"
+"""Two letters of a script that is written without spaces, about as long as a word, and such scripts' marks."""
+
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 KEEP_PROBABILITY = 0.5
@@ -160,11 +165,16 @@ def fit_votes(votes: DataFrame, rules: list[str]) -> Column:
     return 1 / (1 + F.exp(-total))
 
 
-def judge_quality(docs: DataFrame, text_column: str = "text", carry: list[str] | None = None) -> DataFrame:
+def with_word_spaces(text) -> Column:
+    """``text`` with spaces where scripts without them have words, roughly; other scripts do not change."""
+    return F.regexp_replace(F.regexp_replace(text, SPACELESS_MARKS, " "), SPACELESS_WORD, "$1 ")
+
+
+def judge_quality(docs: DataFrame, text_column: str = "text", carry: list[str] | None = None, min_words: int = MIN_WORDS) -> DataFrame:
     """Measure and judge every document.
 
     Returns the ``carry`` columns (default: all), then the measures of
-    :data:`MEASURES`, ``base_failed`` (fewer than 50 words, or more than half
+    :data:`MEASURES`, ``base_failed`` (fewer than ``min_words`` words, or more than half
     of them in repeated three-word windows), ``quality`` (probability of a
     good document) and ``kept``: not ``base_failed`` and ``quality`` at least
     one half.  The vote model is fitted on all documents that pass the base
@@ -181,16 +191,22 @@ def judge_quality(docs: DataFrame, text_column: str = "text", carry: list[str] |
     votes = quality_votes(measure)
     voted = stored(measured.withColumns({free_name(measured, f"vote_{r}"): v.cast("int") for r, v in votes.items()}))
     rules = voted.columns[len(measured.columns) :]
-    failed = (measure("n_words") < MIN_WORDS) | (100 * measure("n_repeat_words") > MAX_REPEAT_PERCENT * measure("n_words"))
+    failed = (measure("n_words") < min_words) | (100 * measure("n_repeat_words") > MAX_REPEAT_PERCENT * measure("n_words"))
     good = fit_votes(voted.where(~failed), rules)
     return voted.select(
         *measured.columns, failed.alias(name["base_failed"]), good.alias(name["quality"]), (~failed & (good >= KEEP_PROBABILITY)).alias(name["kept"]), *rules
     )
 
 
-def drop_low_quality(docs: DataFrame, text_column: str = "text") -> DataFrame:
-    """Documents that :func:`judge_quality` keeps, with their columns unchanged."""
-    judged = judge_quality(docs, text_column)
+def drop_low_quality(docs: DataFrame, text_column: str = "text", min_words: int = 1) -> DataFrame:
+    """Documents that :func:`judge_quality` keeps, with their columns unchanged.
+
+    Short documents are judged like all others and only those without words
+    go for their length.  Text in scripts that are written without spaces is
+    measured as if it had some.
+    """
+    spaced = free_name(docs, "spaced")
+    judged = judge_quality(docs.withColumn(spaced, with_word_spaces(F.col(text_column))), spaced, docs.columns, min_words)
     return judged.where(judged[judged.columns[len(docs.columns) + len(MEASURES) + 2]]).select(*docs.columns)
 
 

@@ -41,6 +41,20 @@ def test_quality_keeps_prose_in_scripts_without_case(spark):
     assert all(r.n_plain_words == r.n_words == 80 and r.kept for r in got)
 
 
+def test_short_documents_and_scripts_without_spaces_stay(spark):
+    # Everyday sentences made up for the test, joined in random order.
+    sentences = [
+        "孩子们早上去了市场。", "他们买了面包、牛奶和新鲜水果。", "天气很好，路上有很多人。", "下午大家一起回家吃饭。",
+        "子どもたちは朝、市場へ行きました。", "パンと牛乳と果物を買いました。", "天気がよくて人が多かったです。", "午後はみんなで家に帰りました。",
+        "เด็กๆไปตลาดในตอนเช้า ", "พวกเขาซื้อขนมปังนมและผลไม้สด ", "อากาศดีและมีคนมากมายบนถนน ", "ตอนบ่ายทุกคนกลับบ้านไปกินข้าว ",
+    ]
+    pick = random.Random(3)
+    good = ["".join(pick.sample(sentences[k : k + 4], 4)) for k in (0, 4, 8) for _ in range(5)] + ["They went to the market.", "Good morning, all."] * 5
+    junk = ["### $$$ %%% &&& ||| ***", "BUY!! NOW!! CHEAP!! BUY!!", "", None] * 2
+    kept = {r.doc_id for r in quality.drop_low_quality(frame(spark, good + junk)).collect()}
+    assert kept == set(range(len(good)))
+
+
 def test_quality_keeps_columns_with_taken_names(spark):
     docs = frame(spark, ["plain words here " * 2, None]).selectExpr("*", "1 AS kept", "2 AS n_words", "3 AS measures")
     assert quality.drop_low_quality(docs).columns == docs.columns
