@@ -19,7 +19,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.llm.support import free_name
+from pitwall.llm.support import free_name, text_blocks
 from pitwall.sources.tables import read_table
 
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -30,18 +30,13 @@ SPLIT_PATTERN = (
 )
 """Contractions, then words, numbers and other signs with at most one space before, then white space."""
 
-CACHE_BYTES = 64 * 2**20
-"""About how much memory a worker's cache of encoded pieces takes before it starts anew."""
-_ENTRY_BYTES = 180
-"""Memory of a cached piece besides its characters and ids."""
-CACHED_LENGTH = 64
-"""Longest piece (characters) that a cache holds."""
+CACHE_BYTES = 100 * 2**20
+"""About how much memory the pieces that a worker knows may take before it starts anew."""
+_PIECE_BYTES = 200
+"""Memory of a known piece besides its characters and ids."""
 
 CHARACTERS_AT_ONCE = 500_000
-"""Texts are encoded together up to about this length, so that their new pieces share one queue."""
-
-TEXTS_AT_ONCE = 500
-"""Texts whose ids are held together while they are digested."""
+"""Texts are cut into pieces together up to about this length."""
 
 _CODECS: dict[str, "ByteBpe"] = {}
 
@@ -61,19 +56,31 @@ class RankQueue:
     """
 
     def __init__(self, ranks: int):
-        self.buckets: dict[int, list[int]] = {}
+        self.buckets: dict[int, list[np.ndarray]] = {}
         self.low = [0] * ((ranks >> 6) + 1)
         self.middle = [0] * ((ranks >> 12) + 1)
         self.top = 0
 
-    def open(self, rank: int, positions: list[int]) -> None:
-        """Add a bucket for a rank that has none."""
-        self.buckets[rank] = positions
+    def add(self, rank: int, positions: np.ndarray) -> None:
+        """Put positions into the bucket of a rank."""
+        if rank in self.buckets:
+            self.buckets[rank].append(positions)
+            return
+        self.buckets[rank] = [positions]
         self.low[rank >> 6] |= 1 << (rank & 63)
         self.middle[rank >> 12] |= 1 << (rank >> 6 & 63)
         self.top |= 1 << (rank >> 12)
 
-    def take(self) -> tuple[int, list[int]]:
+    def add_all(self, ranks: np.ndarray, positions: np.ndarray) -> None:
+        """Put every position into the bucket of its rank; ranks below 0 have none."""
+        order = np.argsort(ranks, kind="stable")
+        ranks, positions = ranks[order], positions[order]
+        cuts = np.flatnonzero(np.diff(ranks, prepend=-1)).tolist()
+        for start, end in zip(cuts, [*cuts[1:], len(ranks)]):
+            if (rank := int(ranks[start])) >= 0:
+                self.add(rank, positions[start:end])
+
+    def take(self) -> tuple[int, np.ndarray]:
         """Remove and return the lowest rank and its positions in order; the queue must not be empty."""
         a = (self.top & -self.top).bit_length() - 1
         b = a << 6 | (self.middle[a] & -self.middle[a]).bit_length() - 1
@@ -83,9 +90,8 @@ class RankQueue:
             self.middle[a] &= self.middle[a] - 1
             if not self.middle[a]:
                 self.top &= self.top - 1
-        positions = self.buckets.pop(rank)
-        positions.sort()
-        return rank, positions
+        added = self.buckets.pop(rank)
+        return rank, added[0] if len(added) == 1 else np.unique(np.concatenate(added))
 
 
 class ByteBpe:
@@ -97,112 +103,150 @@ class ByteBpe:
         for token, rank in ranks.items():
             self.tokens[rank] = token
         self.numerals = [str(rank) for rank in range(len(self.tokens))]
-        self.queue = RankQueue(max(ranks.values()) + 1)
+        self.longest = max(map(len, ranks))
         self.octet_ranks = np.array([ranks[bytes([x])] for x in range(256)])
-        self.pair_ranks = np.array([[ranks.get(bytes([x, y]), -1) for y in range(256)] for x in range(256)])
+        halves = [
+            (left << 32 | right, rank)
+            for token, rank in ranks.items()
+            for cut in range(1, len(token))
+            if (left := ranks.get(token[:cut])) is not None and (right := ranks.get(token[cut:])) is not None
+        ]
+        self.pairs, self.merged = np.array(sorted(halves)).T.copy()
+        self.turns_back = np.zeros(len(self.tokens), bool)
+        for part in (self.pairs >> 32, self.pairs & 2**32 - 1):
+            self.turns_back[part[self.merged < part]] = True
         self.split = regex.compile(SPLIT_PATTERN).findall
-        self.cache: dict[str, bytes] = {}
-        self.cache_bytes = 0
-
-    def merge(self, pieces: list[bytes]) -> list[np.ndarray]:
-        """Token ids of each piece; there must be one at least, and none may be empty.
+        self.forget()
+
+    def forget(self) -> None:
+        """Start with no known pieces."""
+        self.number: dict[str, int] = {}
+        self.ids, self.ends = np.empty(0, np.int32), np.zeros(1, np.int64)
+        self.known_bytes = 0
+
+    def _pair_ranks(self, left, right) -> np.ndarray:
+        """Ranks of the tokens that pairs of tokens merge to, -1 where there is none."""
+        pair = np.left_shift(left, 32, dtype=np.int64) | right
+        at = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
+        return np.where(self.pairs[at] == pair, self.merged[at], -1)
+
+    @staticmethod
+    def _every_other(positions: np.ndarray, after: np.ndarray) -> np.ndarray:
+        """The positions that merge from the left: where pairs overlap, every other one."""
+        apart = np.append(True, after[positions[:-1]] != positions[1:])
+        if apart.all():
+            return positions
+        number = np.arange(len(positions))
+        return positions[(number - np.maximum.accumulate(np.where(apart, number, 0))) % 2 == 0]
+
+    def _until_turn(self, rank: int, positions: np.ndarray, tokens, after, before, starts) -> np.ndarray:
+        """How many of the positions merge before a new pair comes that has a lower rank, as a mask.
+
+        Merging one by one from the left, each new token first meets the old
+        token on its right, and on its left a token that may be new.  After
+        the first such pair, the rest of its piece must wait.
+        """
+        end = after[after[positions]]
+        left = np.where(starts[positions], 0, tokens[before[positions]])
+        left[1:][end[:-1] == positions[1:]] = rank
+        right_rank = np.where(starts[end], -1, self._pair_ranks(np.full(len(end), rank), tokens[end]))
+        left_rank = np.where(starts[positions], -1, self._pair_ranks(left, np.full(len(left), rank)))
+        turns = ((right_rank >= 0) & (right_rank < rank)) | ((left_rank >= 0) & (left_rank < rank))
+        if not turns.any():
+            return np.ones(len(positions), bool)
+        piece = np.cumsum(starts)[positions]
+        before_this = np.cumsum(turns) - turns
+        first = np.searchsorted(piece, piece)
+        return before_this == before_this[first]
+
+    def merge(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids of all pieces, one after another, and where each piece ends in them; no piece may be empty.
 
         All pieces are merged together in one linked list of tokens, known by
         the position of their first byte; no merge crosses the start of a
-        piece.  Entries of the queue whose pair has changed since are skipped.
+        piece.  A whole bucket is merged at once.  Entries of the queue whose
+        pair has changed since are skipped.
         """
-        data, rank_of, queue = b"".join(pieces), self.ranks.get, self.queue
-        size, buckets = len(data), queue.buckets
+        octets = np.frombuffer(b"".join(pieces), np.uint8)
         ends = np.cumsum([len(piece) for piece in pieces])
-        starts = bytearray(size + 1)
-        for end in ends.tolist():
-            starts[end] = 1
-        octets = np.frombuffer(data, np.uint8)
-        pairs = self.pair_ranks[octets, np.append(octets[1:], 0)]
-        pairs[ends - 1] = -1
-        order = np.argsort(pairs, kind="stable")
-        ranks, firsts = np.unique(pairs[order], return_index=True)
-        for rank, positions in zip(ranks.tolist(), np.split(order, firsts[1:])):
-            if rank >= 0:
-                queue.open(rank, positions.tolist())
-        waiting, tokens = pairs.tolist(), self.octet_ranks[octets].tolist()
-        after = list(range(1, size + 1))
-        before = list(range(-1, size))
+        starts = np.zeros(len(octets) + 1, bool)
+        starts[0] = starts[ends] = True
+        tokens = np.append(self.octet_ranks[octets], 0)
+        after, before = np.arange(1, len(tokens) + 1), np.arange(-1, len(tokens) - 1)
+        waiting = np.where(starts[1:], -1, self._pair_ranks(tokens[:-1], tokens[1:]))
+        queue = RankQueue(len(self.tokens))
+        queue.add_all(waiting, np.arange(len(octets)))
         while queue.top:
             rank, positions = queue.take()
-            for n, i in enumerate(positions, 1):
-                if waiting[i] != rank:
-                    continue
-                second = after[i]
-                end = after[i] = after[second]
-                tokens[i], tokens[second] = rank, -1
-                waiting[second] = waiting[i] = -1
-                lowest = rank
-                if not starts[end]:
-                    before[end] = i
-                    new = rank_of(data[i : after[end]])
-                    if new is not None:
-                        waiting[i] = new
-                        lowest = min(lowest, new)
-                        buckets[new].append(i) if new in buckets else queue.open(new, [i])
-                if i and not starts[i]:
-                    left = before[i]
-                    waiting[left] = -1
-                    new = rank_of(data[left:end])
-                    if new is not None:
-                        waiting[left] = new
-                        lowest = min(lowest, new)
-                        buckets[new].append(left) if new in buckets else queue.open(new, [left])
-                if lowest < rank and n < len(positions):  # the new pair comes before the rest of this bucket
-                    queue.open(rank, positions[n:])
-                    break
-        ids = np.array(tokens, "<i4")
-        stay = ids >= 0
-        return np.split(ids[stay], np.cumsum(stay)[ends[:-1] - 1])
-
-    def _encode_together(self, texts: list[str]) -> list[np.ndarray]:
-        cut = [self.split(text) for text in texts]
-        cache, known = self.cache, len(self.cache)
-        unknown = []
-        for piece in set().union(*cut).difference(cache):
-            whole = self.ranks.get(data := piece.encode("utf-8", "replace"))
-            if whole is None:
-                unknown.append((piece, data))
-            else:
-                cache[piece] = whole.to_bytes(4, "little")
-        if unknown:
-            for (piece, _), ids in zip(unknown, self.merge([data for _, data in unknown])):
-                cache[piece] = ids.tobytes()
-        encoded = [np.frombuffer(b"".join([cache[piece] for piece in pieces]), "<i4") for pieces in cut]
-        for piece, _ in unknown:
-            if len(piece) > CACHED_LENGTH:
-                del cache[piece]
-        self.cache_bytes += (len(cache) - known) * _ENTRY_BYTES
-        if self.cache_bytes > CACHE_BYTES:
-            cache.clear()
-            self.cache_bytes = 0
-        return encoded
+            positions = positions[waiting[positions] == rank]
+            if len(positions) > 1:
+                merging = self._every_other(positions, after)
+                if self.turns_back[rank]:
+                    now = self._until_turn(rank, merging, tokens, after, before, starts)
+                    if not now.all():
+                        queue.add(rank, positions)
+                        merging = merging[now]
+                positions = merging
+            second = after[positions]
+            end = after[second]
+            after[positions], before[end] = end, positions
+            tokens[positions], tokens[second] = rank, -1
+            waiting[positions] = waiting[second] = -1
+            changed = np.concatenate([positions[~starts[end]], before[positions[~starts[positions]]]])
+            new = self._pair_ranks(tokens[changed], tokens[after[changed]])
+            waiting[changed] = new
+            queue.add_all(new, changed)
+        stay = tokens[:-1] >= 0
+        return tokens[:-1][stay].astype(np.int32), np.cumsum(stay)[ends - 1]
+
+    def _learn(self, pieces: list[str]) -> None:
+        """Encode pieces that are not known yet and append their ids to the known ones."""
+        data = [piece.encode("utf-8", "replace") for piece in pieces]
+        ids, ends = self.merge(data)
+        whole = np.array([self.ranks.get(piece, -1) for piece in data])
+        split = (whole >= 0) & (np.diff(ends, prepend=0) > 1)
+        if split.any():  # tokens that no merges lead to
+            sizes = np.diff(ends, prepend=0)
+            first = np.repeat(ends - sizes, sizes) == np.arange(len(ids))
+            ids = np.where(np.repeat(split, sizes), np.repeat(whole, sizes), ids)[first | ~np.repeat(split, sizes)].astype(np.int32)
+            ends = np.cumsum(np.where(split, 1, sizes))
+        self.known_bytes += len(pieces) * _PIECE_BYTES + sum(map(len, data)) + ids.nbytes
+        self.ends = np.append(self.ends, ends + len(self.ids))
+        self.ids = np.append(self.ids, ids)
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """Token ids of each text."""
-        encoded, waiting, size = [], [], 0
-        for text in texts:
-            waiting.append(text)
-            size += len(text)
-            if size > CHARACTERS_AT_ONCE:
-                encoded += self._encode_together(waiting)
-                waiting, size = [], 0
-        return encoded + self._encode_together(waiting)
+        """Token ids of each text.
+
+        Texts become lists of piece numbers first; the pieces new to this
+        worker are then merged all at once.
+        """
+        if self.known_bytes > CACHE_BYTES:
+            self.forget()
+        number, new, numbered = self.number, [], []
+        for block in text_blocks(texts, CHARACTERS_AT_ONCE):
+            cut = [self.split(text) for text in block]
+            unknown = set().union(*cut).difference(number)
+            number.update(zip(unknown, range(len(number), len(number) + len(unknown))))
+            new += unknown
+            numbered += [np.fromiter(map(number.__getitem__, pieces), np.int32, len(pieces)) for pieces in cut]
+        if new:
+            self._learn(new)
+        encoded = []
+        for pieces in numbered:
+            first = self.ends[pieces]
+            sizes = self.ends[pieces + 1] - first
+            upto = np.cumsum(sizes)
+            encoded.append(self.ids[np.repeat(first - upto + sizes, sizes) + np.arange(sizes.sum())])
+        return encoded
 
     def decode(self, ids) -> bytes:
         return b"".join(map(self.tokens.__getitem__, np.asarray(ids).tolist()))
 
     def round_trip(self, texts: list[str]):
         """Yield for each text its number of tokens and the SHA-256 digests of its ids and of the bytes decoded from them."""
-        for start in range(0, len(texts), TEXTS_AT_ONCE):
-            for ids in self.encode(texts[start : start + TEXTS_AT_ONCE]):
-                listed = ",".join(map(self.numerals.__getitem__, ids.tolist()))
-                yield len(ids), hashlib.sha256(listed.encode()).hexdigest(), hashlib.sha256(self.decode(ids)).hexdigest()
+        for ids in self.encode(texts):
+            listed = ",".join(map(self.numerals.__getitem__, ids.tolist()))
+            yield len(ids), hashlib.sha256(listed.encode()).hexdigest(), hashlib.sha256(self.decode(ids)).hexdigest()
 
 
 def _worker_codec(key: str, ranks) -> ByteBpe:
