@@ -32,8 +32,8 @@ MIN_COUNT = 3
 DOMINANCE = 2
 """A word is a variant of a near word that occurs at least this many times as often."""
 
-INDEXED_WORDS = 100_000
-"""About how many words one index holds."""
+INDEXED_WORDS = 25_000
+"""About how many words one index holds, few enough for a processor's cache."""
 SEARCHED_AT_ONCE = 20_000
 
 
@@ -57,7 +57,10 @@ class WordIndex:
         order = self._sorted_suffixes(text, ends)
         self.letter = text[order - 1]
         self.size = len(text)
-        self.before = np.sort(self.letter * self.size + np.arange(self.size))
+        rows = np.argsort(self.letter, kind="stable")
+        self.before = self.letter[rows] * self.size + rows
+        self.longer = np.empty(self.size, np.int64)
+        self.longer[rows] = np.arange(self.size)
         self.word = np.searchsorted(ends, order)
 
     @staticmethod
@@ -78,27 +81,44 @@ class WordIndex:
         return np.argsort(rank, kind="stable")
 
     def _extend(self, letter, low, high):
-        """Range of the suffixes that put ``letter`` before those from rank ``low`` to below ``high``."""
-        first = letter * self.size
-        return np.searchsorted(self.before, first + low), np.searchsorted(self.before, first + high)
+        """Range of the suffixes that put ``letter`` before those from rank ``low`` to below ``high``.
+
+        Where the range is a single suffix, its letter and the rank of the
+        longer suffix are known; other ranges need two searches.
+        """
+        one = high - low == 1
+        first = self.longer[low]
+        last = first + (self.letter[low] == letter)
+        many = np.flatnonzero(~one)
+        base = letter[many] * self.size
+        first[many] = np.searchsorted(self.before, base + low[many])
+        last[many] = np.searchsorted(self.before, base + high[many])
+        return first, last
 
     def _letters_before(self, low, high):
-        """Yield numbers of ranges and letters that stand before a suffix in them, every such pair once.
+        """Yield numbers of ranges, letters that stand before a suffix in them, and the longer suffixes' ranges.
 
-        Short ranges are read suffix by suffix; for long ones every letter is
-        tried, so that the work does not grow with their length.
+        Every such pair comes once.  Short ranges are read suffix by suffix;
+        for long ones every letter is tried, so that the work does not grow
+        with their length.
         """
         sizes = high - low
         short = np.flatnonzero(sizes < self.letters)
         sizes = sizes[short]
         rows = np.arange(sizes.sum()) + np.repeat(low[short] - np.cumsum(sizes) + sizes, sizes)
-        pairs = np.unique(np.repeat(short, sizes) * self.letters + self.letter[rows])
-        at, letter = np.divmod(pairs, self.letters)
-        yield at[letter > 0], letter[letter > 0]
+        pairs = np.repeat(short, sizes) * self.letters + self.letter[rows]
+        pairs, at, counts = np.unique(pairs, return_index=True, return_counts=True)
+        which, letter = np.divmod(pairs, self.letters)
+        inside = letter > 0
+        first = self.longer[rows[at[inside]]]
+        yield which[inside], letter[inside], first, first + counts[inside]
         long = np.flatnonzero(high - low >= self.letters)
+        ranges, same = np.unique(low[long] * (self.size + 1) + high[long], return_inverse=True)  # words that end alike share them
+        low, high = np.divmod(ranges, self.size + 1)
         for letter in range(1, self.letters):
-            first, last = self._extend(letter, low[long], high[long])
-            yield long[last > first], letter
+            first, last = self._extend(np.full(len(ranges), letter), low, high)
+            some = np.flatnonzero((last > first)[same])
+            yield long[some], letter, first[same[some]], last[same[some]]
 
     def near(self, queries: np.ndarray, exact: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Pairs (query, word), by number, that are one letter apart and agree in the query's last ``exact`` letters.
@@ -112,7 +132,7 @@ class WordIndex:
         found = []
         while len(q):
             whole = changed & (left == 0)
-            first, last = self._extend(0, low[whole], high[whole])
+            first, last = self._extend(np.zeros(whole.sum(), np.int64), low[whole], high[whole])
             hit = last > first
             found.append(q[whole][hit] * self.words + self.word[self.before[first[hit]]])
             q, left, low, high, changed = (x[~whole] for x in (q, left, low, high, changed))
@@ -127,8 +147,7 @@ class WordIndex:
             drop = free & more
             change(q[drop], left[drop] - 1, low[drop], high[drop])
             q, left, low, high, letter = (x[free] for x in (q, left, low, high, letter))
-            for at, other in self._letters_before(low, high):
-                a, b = self._extend(other, low[at], high[at])
+            for at, other, a, b in self._letters_before(low, high):
                 change(q[at], left[at], a, b)
                 other_letter = (left[at] > 0) & (letter[at] != other)
                 change(q[at][other_letter], left[at][other_letter] - 1, a[other_letter], b[other_letter])
@@ -153,7 +172,7 @@ def word_counts(docs: DataFrame, text_column: str = "text", min_letters: int = M
 
 
 def _search_places(words: DataFrame, min_letters: int) -> DataFrame:
-    """Rows ``text``, ``n``, ``exact``, ``indexed`` by ``place``: a task's words to index and to search for.
+    """Rows ``text``, ``n`` and ``exact`` by ``place``: a task's words to index (``indexed``) and to search for (``wanted``).
 
     ``text`` is a word or, if ``backwards``, its reverse.  Words are near by
     their last ``exact`` letters only if they agree in the last letters that
@@ -169,11 +188,15 @@ def _search_places(words: DataFrame, min_letters: int) -> DataFrame:
     sizes = rows.groupBy("group").agg(F.count("*").alias("size"))
     parts = F.ceil(F.col("size") / INDEXED_WORDS).cast("int")
     split = attach_groups(rows, sizes, "group", "size", "text").withColumn("parts", parts).withColumn("own", F.pmod(F.xxhash64("text"), "parts"))
-    pair = lambda index, query, indexed: F.struct(index.cast("long").alias("index_part"), query.cast("long").alias("query_part"), F.lit(indexed).alias("indexed"))
-    pairs = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda p: F.array(pair(F.col("own"), p, True), pair(p, F.col("own"), False)))
+    own = F.col("own").cast("long")
+    pair = lambda index, query, indexed, wanted: F.struct(
+        index.alias("index_part"), query.alias("query_part"), F.lit(indexed).alias("indexed"), F.lit(wanted).alias("wanted")
+    )
+    others = F.filter(F.sequence(F.lit(0).cast("long"), F.col("parts").cast("long") - 1), lambda p: p != own)
+    pairs = F.concat(F.array(F.array(pair(own, own, True, True))), F.transform(others, lambda p: F.array(pair(own, p, True, False), pair(p, own, False, True))))
     places = max(1, round(2 * words.count() / INDEXED_WORDS))
     return split.select("backwards", "text", "n", "exact", "ending", F.inline(F.flatten(pairs))).select(
-        "backwards", "text", "n", "exact", "indexed",
+        "backwards", "text", "n", "exact", "indexed", "wanted",
         F.pmod(F.xxhash64("ending", "index_part", "query_part"), F.lit(places)).alias("place"),
     )
 
@@ -182,7 +205,7 @@ def near_words(words: DataFrame, min_letters: int = MIN_LETTERS) -> DataFrame:
     """All pairs of ``words`` (distinct, with ``n``) one letter apart, in both orders: ``word``, ``near`` and its ``near_n``."""
 
     def search(frame: pd.DataFrame) -> pd.DataFrame:
-        indexed, wanted = frame[frame["indexed"]], frame[~frame["indexed"]]
+        indexed, wanted = frame[frame["indexed"]], frame[frame["wanted"]]
         found = [pd.DataFrame({"backwards": [], "word": [], "near": [], "near_n": []})]
         if len(indexed) and len(wanted):
             index = WordIndex(indexed["text"].tolist(), wanted["text"].tolist())
