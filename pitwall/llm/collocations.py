@@ -7,8 +7,9 @@ merge into occurrences of the next length; these are counted by group, and
 only occurrences of frequent groups are extended further.
 
 Tasks learn which groups are frequent from a bitmap of fixed size over the
-groups' hashes.  It lets every frequent group through and a few others, which
-the next count removes, so counts are exact however full the bitmap is.
+groups' hashes.  It lets every frequent group through and a few others.  Only
+what is left after the last length is counted by its text, so counts are exact
+however full the bitmaps are, and the many rare phrases travel as hashes.
 """
 
 from __future__ import annotations
@@ -38,6 +39,10 @@ BITMAP_BITS = 2**27
 
 RANK_PARTS = 64
 
+CHARACTERS_AT_ONCE = 4_000_000
+"""Texts whose phrases are counted together before the counts leave the task."""
+ROWS_AT_ONCE = 100_000
+
 
 def spaced_words(text: str) -> bytes:
     """The words of a text by position, A-Z in lower case, separated by spaces and tabs, with :data:`GAP` after every piece."""
@@ -58,8 +63,8 @@ def word_occurrences(docs: DataFrame, text_column: str, lang_column: str) -> Dat
 
 
 def frequent_bitmap(counts: DataFrame) -> np.ndarray:
-    """Bitmap over the hashes of the phrases in ``counts``; at most :data:`BITMAP_BITS` bits reach the Spark driver."""
-    bit = F.xxhash64("phrase").bitwiseAND(F.lit(BITMAP_BITS - 1))
+    """Bitmap over the ``code`` column of ``counts``; at most :data:`BITMAP_BITS` bits reach the Spark driver."""
+    bit = F.col("code").bitwiseAND(F.lit(BITMAP_BITS - 1))
     octets = counts.select(bit.alias("b")).groupBy(F.shiftright("b", 3).cast("int").alias("at"))
     table = octets.agg(F.expr("bit_or(shiftleft(1, cast(b & 7 as int)))").alias("bits")).toArrow()
     bitmap = np.zeros(BITMAP_BITS // 8, np.uint8)
@@ -68,60 +73,106 @@ def frequent_bitmap(counts: DataFrame) -> np.ndarray:
 
 
 class Occurrences:
-    """Phrases of one length at the positions of some documents: ``group`` holds each position's phrase number or -1."""
+    """Phrases of one length at the positions of some documents.
+
+    ``group`` holds each position's phrase number or -1.  A phrase is known by
+    its words' numbers, one row of ``words`` for each place in it, and by a
+    hash, its ``code``.
+    """
 
     def __init__(self, texts: list[bytes]):
         """Start with single words, from documents in the form of :func:`spaced_words`."""
         coded = pa.array(b" ".join(texts).split(), pa.binary()).dictionary_encode()
-        self.phrases = self.last = coded.dictionary
-        gap = pc.index(coded.dictionary, pa.scalar(GAP, pa.binary())).as_py()
-        group = coded.indices.to_numpy().astype(np.int64)
-        self.group = np.where(group == gap, -1, group)
+        self.vocabulary = coded.dictionary
+        digest = xxhash.xxh64_intdigest
+        self.code = np.fromiter((digest(word, 42) for word in self.vocabulary.to_pylist()), np.uint64, len(self.vocabulary))
+        self.last_code, self.words = self.code, [np.arange(len(self.vocabulary))]
+        self.group = coded.indices.to_numpy().astype(np.int64)
+        self.group[self.group == pc.index(self.vocabulary, pa.scalar(GAP, pa.binary())).as_py()] = -1
 
     def keep_frequent(self, bitmap: np.ndarray) -> None:
         """Drop the occurrences of phrases that the bitmap does not hold."""
-        digest, last = xxhash.xxh64_intdigest, len(bitmap) * 8 - 1
-        bit = np.fromiter((digest(phrase, 42) & last for phrase in self.phrases.to_pylist()), np.int64, len(self.phrases))
-        frequent = bitmap[bit >> 3] >> (bit & 7).astype(np.uint8) & 1 == 1
+        bit = self.code & np.uint64(len(bitmap) * 8 - 1)
+        frequent = bitmap[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1 == 1
         at = np.flatnonzero(self.group >= 0)
         self.group[at[~frequent[self.group[at]]]] = -1
 
     def extend(self) -> None:
         """Join phrases at adjacent positions, which overlap in all but their first and last words, to phrases one word longer."""
         first, second = self.group[:-1], self.group[1:]
-        both = (first >= 0) & (second >= 0)
-        pairs, number = np.unique(first[both] * len(self.phrases) + second[both], return_inverse=True)
-        a, b = np.divmod(pairs, max(1, len(self.phrases)))
-        self.last = self.last.take(pa.array(b))
-        self.phrases = pc.binary_join_element_wise(self.phrases.take(pa.array(a)), self.last, pa.scalar(b" ", pa.binary()))
+        both = np.flatnonzero((first >= 0) & (second >= 0))
+        size = max(1, len(self.code))
+        pairs, number = np.unique(first[both] * size + second[both], return_inverse=True)
+        a, b = np.divmod(pairs, size)
+        self.words = [place[a] for place in self.words] + [self.words[-1][b]]
+        self.last_code = self.last_code[b]
+        mixed = (self.code[a] ^ self.last_code >> np.uint64(29)) * np.uint64(0x9E3779B97F4A7C15) + self.last_code
+        self.code = mixed ^ mixed >> np.uint64(32)
         self.group = np.full(len(self.group), -1)
-        self.group[:-1][both] = number
+        self.group[both] = number
 
-    def counts(self) -> np.ndarray:
-        return np.bincount(self.group[self.group >= 0], minlength=len(self.phrases))
+    def counts(self) -> tuple[np.ndarray, np.ndarray]:
+        """Numbers of the phrases that occur, and how often they do."""
+        n = np.bincount(self.group[self.group >= 0], minlength=len(self.code))
+        seen = np.flatnonzero(n)
+        return seen, n[seen]
 
+    def texts(self, which: np.ndarray) -> pa.Array:
+        """The phrases with these numbers, words joined by spaces."""
+        words = [self.vocabulary.take(pa.array(place[which])) for place in self.words]
+        return pc.binary_join_element_wise(*words, pa.scalar(b" ", pa.binary()))
 
-def phrase_counts(words: DataFrame, bitmaps: list) -> DataFrame:
-    """Occurrences ``n`` of every ``phrase`` per ``lang``, phrases having one word more than there are ``bitmaps``.
 
-    The bitmaps (broadcast) tell the frequent phrases of each shorter length.
+def _count_occurrences(words: DataFrame, bitmaps: list, rows, schema: str) -> DataFrame:
+    """Run ``rows(lang, occurrences, length)`` for the phrases of every length in blocks of documents.
+
+    Lengths go up to one more than there are ``bitmaps`` (broadcast), which
+    tell the frequent phrases of each shorter length.
     """
-    schema = pa.schema([("lang", pa.string()), ("phrase", pa.binary()), ("n", pa.int64())])
 
     def count(batches):
         for batch in batches:
             for lang in pc.unique(batch["lang"]):
                 texts = batch["words"].filter(pc.equal(batch["lang"], lang)).to_pylist()
-                for block in text_blocks(texts):
+                for block in text_blocks(texts, CHARACTERS_AT_ONCE):
                     found = Occurrences(block)
-                    for bitmap in bitmaps:
-                        found.keep_frequent(bitmap.value)
-                        found.extend()
-                    n = found.counts()
-                    seen = pa.array(np.flatnonzero(n))
-                    yield pa.record_batch([pa.repeat(lang, len(seen)), found.phrases.take(seen), pa.array(n).take(seen)], schema=schema)
+                    for length, bitmap in enumerate([*bitmaps, None], 1):
+                        if bitmap is not None:
+                            found.keep_frequent(bitmap.value)
+                        yield from rows(lang, found, length)
+                        if bitmap is not None:
+                            found.extend()
+
+    return words.mapInArrow(count, schema)
+
+
+def phrase_counts(words: DataFrame, bitmaps: list, shortest: int) -> DataFrame:
+    """Occurrences ``n`` of every ``phrase`` per ``lang``, with its number of ``words``, from ``shortest`` words up."""
+
+    def rows(lang, found, length):
+        if length >= shortest:
+            seen, n = found.counts()
+            for start in range(0, len(seen), ROWS_AT_ONCE):
+                part = slice(start, start + ROWS_AT_ONCE)
+                size = len(seen[part])
+                columns = [pa.repeat(lang, size), found.texts(seen[part]), pa.repeat(pa.scalar(length, pa.int32()), size), pa.array(n[part])]
+                yield pa.record_batch(columns, ["lang", "phrase", "words", "n"])
+
+    counts = _count_occurrences(words, bitmaps, rows, "lang string, phrase binary, words int, n long")
+    return counts.groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n"))
+
+
+def code_counts(words: DataFrame, bitmaps: list) -> DataFrame:
+    """Occurrences ``n`` by the ``code`` of phrases with one word more than there are ``bitmaps``."""
+
+    def rows(lang, found, length):
+        if length > len(bitmaps):
+            seen, n = found.counts()
+            code = found.code[seen].view(np.int64)
+            for start in range(0, len(seen), ROWS_AT_ONCE):
+                yield pa.record_batch([pa.array(code[start : start + ROWS_AT_ONCE]), pa.array(n[start : start + ROWS_AT_ONCE])], ["code", "n"])
 
-    return words.mapInArrow(count, "lang string, phrase binary, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+    return _count_occurrences(words, bitmaps, rows, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
 
 
 def frequent_phrases(docs: DataFrame, text_column: str, lang_column: str, min_count: int, max_words: int) -> tuple[DataFrame, DataFrame]:
@@ -132,17 +183,14 @@ def frequent_phrases(docs: DataFrame, text_column: str, lang_column: str, min_co
     """
     context = docs.sparkSession.sparkContext
     words = word_occurrences(docs, text_column, lang_column)
-    single = stored(phrase_counts(words, []))
+    single = stored(phrase_counts(words, [], 1))
     totals = single.groupBy("lang").agg(F.sum("n").alias("total"))
-    levels, bitmaps = [single.where(F.col("n") >= min_count)], []
-    for _ in range(1, max_words):
-        bitmaps.append(context.broadcast(frequent_bitmap(levels[-1])))
-        levels.append(stored(phrase_counts(words, bitmaps).where(F.col("n") >= min_count)))
-    found = None
-    for length, level in enumerate(levels, 1):
-        rows = level.select("lang", F.col("phrase").cast("string").alias("phrase"), F.lit(length).alias("words"), F.col("n").alias("f"))
-        found = rows if found is None else found.union(rows)
-    return found, totals
+    often = F.col("n") >= min_count
+    bitmaps = [context.broadcast(frequent_bitmap(single.where(often).select(F.xxhash64("phrase").alias("code"))))]
+    for _ in range(2, max_words):
+        bitmaps.append(context.broadcast(frequent_bitmap(code_counts(words, bitmaps).where(often))))
+    longer = stored(phrase_counts(words, bitmaps, 2).where(often))
+    return single.where(often).union(longer).select("lang", F.col("phrase").cast("string").alias("phrase"), "words", F.col("n").alias("f")), totals
 
 
 def _part(start: Column, length: Column) -> Column:
