@@ -62,12 +62,16 @@ def word_occurrences(docs: DataFrame, text_column: str, lang_column: str) -> Dat
     return stored(texts.mapInArrow(split, "lang string, words binary"))
 
 
-def frequent_bitmap(counts: DataFrame) -> np.ndarray:
-    """Bitmap over the ``code`` column of ``counts``; at most :data:`BITMAP_BITS` bits reach the Spark driver."""
-    bit = F.col("code").bitwiseAND(F.lit(BITMAP_BITS - 1))
-    octets = counts.select(bit.alias("b")).groupBy(F.shiftright("b", 3).cast("int").alias("at"))
-    table = octets.agg(F.expr("bit_or(shiftleft(1, cast(b & 7 as int)))").alias("bits")).toArrow()
-    bitmap = np.zeros(BITMAP_BITS // 8, np.uint8)
+def bitmap_bit(code: Column) -> Column:
+    """The bit that stands for a phrase's hash in the bitmaps."""
+    return code.bitwiseAND(F.lit(BITMAP_BITS - 1)).cast("int")
+
+
+def bitmap_of(bits: DataFrame) -> np.ndarray:
+    """Bitmap with the bits of column ``bit``; at most :data:`BITMAP_BITS` bits reach the Spark driver."""
+    octets = bits.groupBy(F.shiftright("bit", 3).alias("at"))
+    table = octets.agg(F.expr("bit_or(shiftleft(1, bit & 7))").alias("bits")).toArrow()
+    bitmap = np.zeros(max(1, BITMAP_BITS // 8), np.uint8)
     bitmap[table["at"].to_numpy()] = table["bits"].to_numpy()
     return bitmap
 
@@ -162,17 +166,21 @@ def phrase_counts(words: DataFrame, bitmaps: list, shortest: int) -> DataFrame:
     return counts.groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n"))
 
 
-def code_counts(words: DataFrame, bitmaps: list) -> DataFrame:
-    """Occurrences ``n`` by the ``code`` of phrases with one word more than there are ``bitmaps``."""
+def bit_counts(words: DataFrame, bitmaps: list) -> DataFrame:
+    """Occurrences ``n`` of phrases with one word more than there are ``bitmaps``, by their ``bit`` in the next bitmap.
+
+    Phrases that share a bit count together, so a frequent phrase never falls short.
+    """
+    last = np.uint64(BITMAP_BITS - 1)
 
     def rows(lang, found, length):
         if length > len(bitmaps):
             seen, n = found.counts()
-            code = found.code[seen].view(np.int64)
+            bit = (found.code[seen] & last).astype(np.int32)
             for start in range(0, len(seen), ROWS_AT_ONCE):
-                yield pa.record_batch([pa.array(code[start : start + ROWS_AT_ONCE]), pa.array(n[start : start + ROWS_AT_ONCE])], ["code", "n"])
+                yield pa.record_batch([pa.array(bit[start : start + ROWS_AT_ONCE]), pa.array(n[start : start + ROWS_AT_ONCE])], ["bit", "n"])
 
-    return _count_occurrences(words, bitmaps, rows, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
+    return _count_occurrences(words, bitmaps, rows, "bit int, n long").groupBy("bit").agg(F.sum("n").alias("n"))
 
 
 def frequent_phrases(docs: DataFrame, text_column: str, lang_column: str, min_count: int, max_words: int) -> tuple[DataFrame, DataFrame]:
@@ -186,9 +194,9 @@ def frequent_phrases(docs: DataFrame, text_column: str, lang_column: str, min_co
     single = stored(phrase_counts(words, [], 1))
     totals = single.groupBy("lang").agg(F.sum("n").alias("total"))
     often = F.col("n") >= min_count
-    bitmaps = [context.broadcast(frequent_bitmap(single.where(often).select(F.xxhash64("phrase").alias("code"))))]
+    bitmaps = [context.broadcast(bitmap_of(single.where(often).select(bitmap_bit(F.xxhash64("phrase")).alias("bit"))))]
     for _ in range(2, max_words):
-        bitmaps.append(context.broadcast(frequent_bitmap(code_counts(words, bitmaps).where(often))))
+        bitmaps.append(context.broadcast(bitmap_of(bit_counts(words, bitmaps).where(often))))
     longer = stored(phrase_counts(words, bitmaps, 2).where(often))
     return single.where(often).union(longer).select("lang", F.col("phrase").cast("string").alias("phrase"), "words", F.col("n").alias("f")), totals
 
@@ -197,28 +205,31 @@ def _part(start: Column, length: Column) -> Column:
     return F.array_join(F.slice("parts", start, length), " ")
 
 
-def scored_phrases(phrases: DataFrame) -> DataFrame:
+def scored_phrases(phrases: DataFrame, max_words: int = MAX_WORDS) -> DataFrame:
     """Phrases of two or more words with their lowest-scoring cut: ``a``, ``l``, ``r`` and ``score``.
 
     The score is ``floor(1000000 * a * a / (l * r))`` for ``a`` occurrences of
-    the phrase and ``l`` and ``r`` of its two parts, in exact decimals.  Ties
-    go to the cut nearest the start.
+    the phrase and ``l`` and ``r`` of its two parts, exactly: in decimals
+    where products may pass 64 bits.  Ties go to the cut nearest the start.
     """
     counts = phrases.select("lang", "phrase", "f")
-    long = phrases.where("words > 1").withColumn("parts", F.split("phrase", " "))
-    cuts = long.select("lang", "phrase", F.col("f").alias("a"), "words", "parts", F.explode(F.sequence(F.lit(1), F.col("words") - 1)).alias("k"))
-    cuts = cuts.select("lang", "phrase", "a", "k", _part(F.lit(1), F.col("k")).alias("left"), _part(F.col("k") + 1, F.col("words") - F.col("k")).alias("right"))
+    cuts = phrases.where("words > 1").select("lang", "phrase", F.col("f").alias("a"), F.explode(F.sequence(F.lit(1), F.col("words") - 1)).alias("k"))
+    cuts = cuts.withColumn("left", F.expr("substring_index(phrase, ' ', k)")).withColumn("right", F.expr("substring(phrase, length(left) + 2)"))
     left = counts.select("lang", F.col("phrase").alias("left"), F.col("f").alias("l"))
     right = counts.select("lang", F.col("phrase").alias("right"), F.col("f").alias("r"))
+    of_cut = lambda part, k: F.max(F.when(F.col("k") == k, F.col(part))).alias(f"{part}{k}")
+    parts = [of_cut(part, k) for k in range(1, max_words) for part in ("l", "r")]
     product = lambda x, y: f"cast({x} as decimal(19,0)) * cast({y} as decimal(19,0))"
-    score = F.expr(f"cast(1000000 * ({product('a', 'a')}) div ({product('l', 'r')}) as long)")
-    return (
-        cuts.join(left, ["lang", "left"])
-        .join(right, ["lang", "right"])
-        .groupBy("lang", "phrase", "a")
-        .agg(F.min(F.struct(score.alias("score"), "k", "l", "r")).alias("cut"))
-        .select("lang", "phrase", "a", "cut.l", "cut.r", "cut.score")
-    )
+
+    def cut(k):
+        small = f"a < 3000000 AND l{k} < 3000000000 AND r{k} < 3000000000"
+        exact = f"cast(1000000 * ({product('a', 'a')}) div ({product(f'l{k}', f'r{k}')}) as long)"
+        score = F.expr(f"CASE WHEN {small} THEN 1000000 * a * a div (l{k} * r{k}) ELSE {exact} END")
+        return F.when(F.col(f"l{k}").isNotNull(), F.struct(score.alias("score"), F.lit(k).alias("k"), F.col(f"l{k}").alias("l"), F.col(f"r{k}").alias("r")))
+
+    joined = cuts.join(left, ["lang", "left"]).join(right, ["lang", "right"]).groupBy("lang", "phrase", "a").agg(*parts)
+    lowest = F.array_min(F.array(*[cut(k) for k in range(1, max_words)]))
+    return joined.withColumn("cut", lowest).select("lang", "phrase", "a", "cut.l", "cut.r", "cut.score")
 
 
 def covered_phrases(phrases: DataFrame, percent: int) -> DataFrame:
@@ -251,7 +262,7 @@ def collocations(
     each time.
     """
     phrases, totals = frequent_phrases(docs, text_column, lang_column, min_count, max_words)
-    ranked = scored_phrases(phrases).join(covered_phrases(phrases, covered_percent), ["lang", "phrase"], "left_anti")
+    ranked = scored_phrases(phrases, max_words).join(covered_phrases(phrases, covered_percent), ["lang", "phrase"], "left_anti")
     order = (F.desc("score"), F.desc("a"), "phrase")
     part = F.pmod(F.xxhash64("phrase"), F.lit(RANK_PARTS)).alias("part")
     best = ranked.select("*", part).withColumn("rank", F.row_number().over(Window.partitionBy("lang", "part").orderBy(*order))).where(F.col("rank") <= top)
