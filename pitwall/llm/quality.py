@@ -167,7 +167,8 @@ def fit_votes(votes: DataFrame, rules: list[str]) -> Column:
 
 def with_word_spaces(text) -> Column:
     """``text`` with spaces where scripts without them have words, roughly; other scripts do not change."""
-    return F.regexp_replace(F.regexp_replace(text, SPACELESS_MARKS, " "), SPACELESS_WORD, "$1 ")
+    spaced = F.regexp_replace(F.regexp_replace(text, SPACELESS_MARKS, " "), SPACELESS_WORD, "$1 ")
+    return F.when(text.rlike(r"[\x{0E00}-\x{10FFFF}]"), spaced).otherwise(text)  # all such scripts lie there
 
 
 def judge_quality(docs: DataFrame, text_column: str = "text", carry: list[str] | None = None, min_words: int = MIN_WORDS) -> DataFrame:
