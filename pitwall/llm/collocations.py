@@ -39,9 +39,6 @@ BITMAP_BITS = 2**27
 
 RANK_PARTS = 64
 
-COMBINED_PARTS = 2
-"""Stored parts that one task counts, as larger tasks send fewer counts of the same phrases."""
-
 CHARACTERS_AT_ONCE = 4_000_000
 """Texts whose phrases are counted together before the counts leave the task."""
 ROWS_AT_ONCE = 100_000
@@ -194,7 +191,6 @@ def frequent_phrases(docs: DataFrame, text_column: str, lang_column: str, min_co
     """
     context = docs.sparkSession.sparkContext
     words = word_occurrences(docs, text_column, lang_column)
-    words = words.coalesce(max(1, words.rdd.getNumPartitions() // COMBINED_PARTS))
     single = stored(phrase_counts(words, [], 1))
     totals = single.groupBy("lang").agg(F.sum("n").alias("total"))
     often = F.col("n") >= min_count
