@@ -29,6 +29,9 @@ WORD_BYTES = 64
 CACHED_WORDS = 1_000_000
 """Words a worker's table holds before it starts anew from the frequent ones."""
 
+SKETCHES_AT_ONCE = 64
+"""About how many sketches of frequent words one task merges in each step, for up to ``64 ** 3`` input partitions."""
+
 CONTEXT_WINDOW = 2048
 
 _COUNTERS: dict[str, "TokenCounter"] = {}
@@ -74,11 +77,19 @@ def _worker_counter(key: str, shared) -> TokenCounter:
 
 
 def frequent_words(docs: DataFrame, text_column: str = "text", words: int = FREQUENT_WORDS) -> list[str]:
-    """The most frequent words over all texts, by a mergeable sketch: about right in order, at most ``words`` of them."""
+    """The most frequent words over all texts, by a mergeable sketch: about right in order, at most ``words`` of them.
+
+    The sketches of the input's partitions merge in steps, so that no task reads them all.
+    """
     every = docs.select(F.explode(F.split(text_column, r"[\x20\x09-\x0D]+")).alias("word"))
     short = every.where((F.octet_length("word") > 0) & (F.octet_length("word") <= WORD_BYTES))
-    top = short.agg(F.expr(f"approx_top_k(word, {words}, {4 * words})").alias("top")).first()["top"]
-    return [row["item"] for row in top or []]
+    group = lambda size: F.pmod("part", F.lit(size)).alias("part")
+    numbered = short.withColumn("part", F.spark_partition_id())
+    sketches = numbered.groupBy(group(SKETCHES_AT_ONCE**2)).agg(F.expr(f"approx_top_k_accumulate(word, {4 * words})").alias("sketch"))
+    merged = F.expr(f"approx_top_k_combine(sketch, {4 * words})").alias("sketch")
+    whole = sketches.groupBy(group(SKETCHES_AT_ONCE)).agg(merged).groupBy(group(1)).agg(merged)
+    top = whole.select(F.explode(F.expr(f"approx_top_k_estimate(sketch, {words})")).alias("top"))
+    return [row["item"] for row in top.select("top.item").collect()]
 
 
 def token_count(text: Column, docs: DataFrame, tokenizer_path: str, text_column: str = "text") -> Column:
