@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.llm.components import connected_components
-from pitwall.llm.support import free_name, stored
+from pitwall.llm.support import attach_groups, free_name, stored
 from pitwall.session import checkpoint_dir
 from pitwall.sources.tables import read_table
 
@@ -139,12 +139,12 @@ def fingerprint_links(fingerprints: DataFrame, column: str, radius: int = RADIUS
 
 
 def _groups(marked: DataFrame, mark: str, order, radius: int) -> DataFrame:
-    """For each distinct fingerprint ``mark``, the lowest ``order`` value of its group, as ``first``."""
-    nodes = marked.groupBy(mark).agg(F.min(order).alias("first")).checkpoint()
+    """For each distinct fingerprint ``mark``, its number of ``copies`` and the lowest ``order`` value of its group, as ``first``."""
+    nodes = marked.groupBy(mark).agg(F.min(order).alias("own"), F.count("*").alias("copies")).checkpoint()
     roots = connected_components(fingerprint_links(nodes, mark, radius)).withColumnsRenamed({"node": mark, "component": "root"})
-    placed = nodes.join(roots, mark, "left").withColumn("root", F.coalesce("root", mark))
-    firsts = placed.groupBy("root").agg(F.min("first").alias("first"))
-    return placed.select(mark, "root").join(firsts, "root").select(mark, "first")
+    placed = nodes.join(roots, mark, "left").withColumn("root", F.coalesce("root", mark)).checkpoint()
+    firsts = placed.groupBy("root").agg(F.min("own").alias("first"), F.count("*").alias("members"))
+    return attach_groups(placed, firsts, "root", "members", mark).select(mark, "copies", "first")
 
 
 def near_duplicate_groups(
@@ -162,8 +162,8 @@ def near_duplicate_groups(
     marked = docs.select(
         F.col(id_column).alias("id"), fingerprint_column(F.col(text_column), shingle_words).alias("fingerprint")
     ).checkpoint()
-    groups = _groups(marked, "fingerprint", "id", radius)
-    return marked.join(groups, "fingerprint").select(
+    groups = _groups(marked, "fingerprint", "id", radius).checkpoint()
+    return attach_groups(marked, groups, "fingerprint", "copies", "id").select(
         F.col("id").alias(id_column), "fingerprint", F.col("first").alias("component_id")
     )
 
