@@ -3,8 +3,8 @@
 Lines are hashed, and a rolling hash over two neighbouring line hashes shows
 where a stretch of shared lines begins and ends: a chunk boundary lies between
 two lines that follow each other nowhere else, or less often than one of them
-occurs.  Boundaries depend on content only, so a passage is cut alike
-wherever it stands in a text.  Passages of enough words, made of neighbouring chunks,
+occurs.  Boundaries depend on the lines of the whole corpus and not on their
+position, so a passage is cut alike wherever it stands in a text.  Passages of enough words, made of neighbouring chunks,
 that occur again in the corpus are removed from all but their first place,
 after their bytes were compared.
 """
@@ -16,7 +16,7 @@ from itertools import count
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pitwall.llm.support import WORD_PATTERN, free_name, stored
+from pitwall.llm.support import WORD_PATTERN, attach_groups, free_name, stored
 from pitwall.sources.tables import read_table
 
 MIN_WORDS = 50
@@ -35,19 +35,22 @@ def _chunks(lines: DataFrame) -> DataFrame:
 
     Lines that occur once are left out first, as no repeated chunk holds them.
     ``tied`` tells whether the line before and the chunk's first line follow
-    each other elsewhere too.
+    each other elsewhere too.  No task gets all copies of a very common line.
     """
-    often = lambda rows, c, n: rows.groupBy(c).agg(F.count("*").alias(n)).where(F.col(n) > 1)
+    often = lambda rows, c, n: stored(rows.groupBy(c).agg(F.count("*").alias(n)).where(F.col(n) > 1))
     along = Window.partitionBy("doc").orderBy("i")
-    shared = lines.join(often(lines, "h", "n_line"), "h").distinct()  # rows of a document that is stored twice count once
+    counted = attach_groups(lines, often(lines, "h", "n_line"), "h", "n_line", "doc")
+    shared = counted.where("n_line is not null").distinct()  # rows of a document that is stored twice count once
     follows = F.lag("i").over(along) == F.col("i") - 1
-    linked = shared.withColumns(
-        {
-            "link": F.when(follows, F.xxhash64(F.lag("h").over(along), "h")).otherwise(F.xxhash64("doc", "i")),
-            "n_line": F.greatest(F.lag("n_line").over(along), "n_line"),
-        }
+    linked = stored(
+        shared.withColumns(
+            {
+                "link": F.when(follows, F.xxhash64(F.lag("h").over(along), "h")).otherwise(F.xxhash64("doc", "i")),
+                "n_line": F.greatest(F.lag("n_line").over(along), "n_line"),
+            }
+        )
     )
-    tied = linked.join(often(linked, "link", "n_link"), "link", "left")
+    tied = attach_groups(linked, often(linked, "link", "n_link"), "link", "n_link", "doc")
     return (
         tied.withColumn("start", F.when(F.coalesce(F.col("n_link") < F.col("n_line"), F.lit(True)), F.col("i")))
         .withColumn("start", F.max("start").over(along))
@@ -115,11 +118,11 @@ def _repeats(chunks: DataFrame, min_words: int) -> DataFrame:
     short line stays wherever the passage around it does.  Lines without
     words go with the lines around them.
     """
-    passages = _passages(chunks, min_words)
+    passages = stored(_passages(chunks, min_words))
     place = F.struct(F.col("doc.id").isNull().alias("last"), "doc", "low")
-    places = passages.groupBy("keys").agg(F.min(place).alias("kept"), F.max(place).alias("latest"))
+    places = stored(passages.groupBy("keys").agg(F.min(place).alias("kept"), F.max(place).alias("latest"), F.count("*").alias("copies")))
     apart = lambda other: (other["doc"] != F.col("kept.doc")) | (other["low"] - F.col("kept.low") >= F.col("high") - F.col("low"))
-    found = passages.join(places, "keys").withColumns({"again": apart(F.col("latest")), "later": apart(place)})
+    found = attach_groups(passages, places, "keys", "copies", "doc").withColumns({"again": apart(F.col("latest")), "later": apart(place)})
     run = Window.partitionBy("doc", "run")
     down, up = run.orderBy("start"), run.orderBy(F.desc("start"))
 
