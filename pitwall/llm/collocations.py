@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pitwall.llm.support import stored, text_blocks
+from pitwall.llm.support import shuffles_deleted, stored, text_blocks
 from pitwall.sources.tables import read_table
 
 MIN_COUNT = 10
@@ -70,7 +70,8 @@ def bitmap_bit(code: Column) -> Column:
 def bitmap_of(bits: DataFrame) -> np.ndarray:
     """Bitmap with the bits of column ``bit``; at most :data:`BITMAP_BITS` bits reach the Spark driver."""
     octets = bits.groupBy(F.shiftright("bit", 3).alias("at"))
-    table = octets.agg(F.expr("bit_or(shiftleft(1, bit & 7))").alias("bits")).toArrow()
+    with shuffles_deleted(bits.sparkSession):
+        table = octets.agg(F.expr("bit_or(shiftleft(1, bit & 7))").alias("bits")).toArrow()
     bitmap = np.zeros(max(1, BITMAP_BITS // 8), np.uint8)
     bitmap[table["at"].to_numpy()] = table["bits"].to_numpy()
     return bitmap
