@@ -5,6 +5,7 @@ import os
 import pytest
 
 from pitwall.plans import laps as L
+from pitwall.schemas import LAPS
 from tests.conftest import assert_matches_sql, data_root
 
 CASES = [
@@ -47,3 +48,17 @@ def test_lap_positions_over_races(spark):
     result = L.lap_positions(spark, big)
     assert result.count() > 0
     assert_matches_sql(result, big, L.LAP_POSITIONS_SQL)
+
+
+def test_stints_of_constant_tyre_age_or_lap_time_have_no_fit(spark, tmp_path):
+    """Made-up laps: tyre age stands still for driver 1, lap time for driver 2, neither for driver 3."""
+    ages_and_times = {1: [(5, 90), (5, 91), (5, 92)], 2: [(1, 90), (2, 90), (3, 90)], 3: [(1, 90), (2, 92), (3, 94)]}
+    rows = [
+        {"SessionKey": 1, "DriverNumber": driver, "LapNumber": n, "Time": 100 * n, "LapTime": time, "TyreLife": age, "IsAccurate": True}
+        for driver, laps in ages_and_times.items() for n, (age, time) in enumerate(laps, 1)
+    ]
+    spark.createDataFrame(rows, LAPS).write.parquet(str(tmp_path / "laps.parquet"))
+    fits = L.tyre_degradation(spark, str(tmp_path)).collect()
+    assert {f.DriverNumber: (f.n, f.slope_ms_per_lap, f.intercept_ms, f.r2) for f in fits} == {
+        1: (3, None, None, None), 2: (3, 0.0, 90.0, None), 3: (3, 2.0, 88.0, pytest.approx(1.0)),
+    }
