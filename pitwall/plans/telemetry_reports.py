@@ -114,26 +114,33 @@ def telemetry_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Gaps count the lap start and end as bounds; a lap without samples has one
     gap, its whole length.  Sample times are made distinct per car before
-    the join, and each lap's gaps are found by an ordered window over that
-    lap's samples only.
+    the join.  Each lap's gaps are found within its time bins first, where its
+    samples lie together, then between the bins.
     """
     laps = inputs.clean_laps(spark, data_dir).where(
         F.col("LapStartTime").isNotNull() & F.col("Sector3SessionTime").isNotNull()
     )
     spans = laps.select(*SPAN).distinct()
     samples = tables.car_data(spark, data_dir).select("SessionKey", "CarNumber", "SessionTime")
-    times = alignment.place_samples(samples.where(F.col("SessionTime").isNotNull())).distinct()
-    hits = alignment.lap_telemetry(spans, times, lap_columns=SPAN[1:], sample_columns=())
-    in_span = Window.partitionBy(*SPAN).orderBy("SessionTime")
-    gaps = hits.select(
-        *SPAN,
-        "SessionTime",
-        (F.col("SessionTime") - F.coalesce(F.lag("SessionTime").over(in_span), F.col("LapStartTime"))).alias("_gap"),
+    times = alignment.place_samples(samples).where(F.col("SessionTime").isNotNull()).distinct()
+    hits = alignment.lap_telemetry(spans, times, lap_columns=SPAN[1:], sample_columns=(), keep_bin=True)
+    in_bin = Window.partitionBy(*SPAN, alignment.TIME_BIN).orderBy("SessionTime")
+    bins = (
+        hits.withColumn("_gap", F.col("SessionTime") - F.lag("SessionTime").over(in_bin))
+        .groupBy(*SPAN, alignment.TIME_BIN)
+        .agg(
+            F.count(F.lit(1)).alias("_n"),
+            F.max("_gap").alias("_inner"),
+            F.min("SessionTime").alias("_first"),
+            F.max("SessionTime").alias("_last"),
+        )
     )
-    stats = gaps.groupBy(*SPAN).agg(
-        F.count(F.lit(1)).alias("_n"),
+    in_span = Window.partitionBy(*SPAN).orderBy(alignment.TIME_BIN)
+    before = F.coalesce(F.lag("_last").over(in_span), F.col("LapStartTime"))
+    stats = bins.withColumn("_gap", F.greatest("_inner", F.col("_first") - before)).groupBy(*SPAN).agg(
+        F.sum("_n").alias("_n"),
         F.max("_gap").alias("_inner"),
-        F.max("SessionTime").alias("_last"),
+        F.max("_last").alias("_last"),
     )
     length = F.col("Sector3SessionTime") - F.col("LapStartTime")
     samples = F.coalesce(F.col("_n"), F.lit(0))

@@ -6,8 +6,11 @@ Times are milliseconds on a made-up session clock; Compound, TyreLife and Team a
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
-from pitwall.operators import alignment, metrics, stints
+from pitwall.operators import alignment, dedup, metrics, stints
+from pitwall.plans import telemetry_reports
+from pitwall.schemas import CAR_DATA, LAPS
 
 N = None
 
@@ -274,3 +277,25 @@ def test_pit_stops_match_a_direct_search(spark):
             if nxt is not None:
                 want.append((driver, r[2], nxt[2], nxt[5] - r[4]))
     assert got == sorted(want)
+
+
+def test_partitions_follow_the_number_of_samples(spark, monkeypatch):
+    monkeypatch.setattr(dedup, "ROWS_PER_PART", 10)
+    samples = spark.range(1000).selectExpr("id % 2 AS SessionKey", "id % 3 AS CarNumber", "id * 60000 AS SessionTime")
+    placed = alignment.place_samples(samples).distinct()
+    sizes = [r["count"] for r in placed.withColumn("part", F.spark_partition_id()).groupBy("part").count().collect()]
+    assert sum(sizes) == 1000 and len(sizes) > 50 and max(sizes) < 50
+
+
+def test_coverage_finds_gaps_within_and_between_time_bins(spark, tmp_path):
+    """Made-up samples: one lap's longest silence lies across two empty minutes, another's within one minute."""
+    laps = [
+        {"SessionKey": 1, "DriverNumber": 7, "LapNumber": n, "LapStartTime": start, "Sector3SessionTime": end}
+        for n, start, end in ((1, 0, 300_000), (2, 300_000, 360_000), (3, 360_000, 400_000))
+    ]
+    times = [1_000, 59_000, 59_000, 200_000, 290_000, 310_000, 350_000]
+    samples = [{"SessionKey": 1, "CarNumber": 7, "SessionTime": t} for t in times]
+    spark.createDataFrame(laps, LAPS).write.parquet(str(tmp_path / "laps.parquet"))
+    spark.createDataFrame(samples, CAR_DATA).write.parquet(str(tmp_path / "car_data.parquet"))
+    rows = telemetry_reports.telemetry_coverage(spark, str(tmp_path)).collect()
+    assert {r.LapNumber: (r.samples, r.max_gap_ms) for r in rows} == {1: (4, 141_000), 2: (2, 40_000), 3: (0, 40_000)}
