@@ -11,7 +11,9 @@ from pitwall.plans import telemetry as telemetry_plans
 from pitwall.schemas import CAR_DATA
 from pitwall.sources import tables
 from pitwall.sources.store import write_sessions
-from pitwall.streaming.common import add_updates, job_dirs, land_rows, latest_rows, read_stream, read_table_or_none, run_until_caught_up
+from pitwall.streaming.common import (
+    add_updates, job_dirs, land_rows, latest_rows, read_stream, read_table_or_none, run_until_caught_up, stored_updates,
+)
 
 LAP_TELEMETRY_COLUMNS = [
     "SessionKey", "DriverNumber", "LapNumber", "SessionTime", "Throttle", "Brake", "RPM", "nGear",
@@ -68,19 +70,9 @@ LATE_LIMIT = "30 minutes"
 WINDOW_KEYS = ["SessionKey", "CarNumber", "window_start"]
 
 
-def streaming_sample_windows(
-    spark: SparkSession, data_dir: str, *, late_limit: str = LATE_LIMIT, files_per_batch: int | None = None
-) -> DataFrame:
-    """Per car, one-minute event-time windows of sample counts and mean throttle and speed.
-
-    The event-time watermark (``late_limit`` behind the newest sample time)
-    bounds both the repeat check and the open windows; samples older than it
-    are dropped.  Each micro-batch's changed windows stand in for their older versions.
-    """
-    table, checkpoint = job_dirs(spark, data_dir, "streaming_sample_windows")
-    stream = read_stream(spark, data_dir, "car_data", CAR_DATA, files_per_batch)
-    deduped = stream.withWatermark("Date", late_limit).dropDuplicates()
-    windows = deduped.groupBy("SessionKey", "CarNumber", F.window("Date", WINDOW)).agg(
+def sample_windows(samples: DataFrame) -> DataFrame:
+    """Per car, one-minute windows of repeat-free samples."""
+    return samples.groupBy("SessionKey", "CarNumber", F.window("Date", WINDOW)).agg(
         F.count(F.lit(1)).alias("samples"),
         F.avg("Throttle").alias("mean_throttle"),
         F.avg("Speed").alias("mean_speed"),
@@ -89,12 +81,42 @@ def streaming_sample_windows(
         "samples", "mean_throttle", "mean_speed",
     )
 
+
+def streaming_sample_windows(
+    spark: SparkSession, data_dir: str, *, late_limit: str = LATE_LIMIT, files_per_batch: int | None = None
+) -> DataFrame:
+    """Per car, one-minute event-time windows of sample counts and mean throttle and speed.
+
+    The watermark lies ``late_limit`` behind the newest sample time of the
+    micro-batches before; samples older than it are dropped.  It bounds what
+    is kept between micro-batches for the repeat check and the open windows:
+    a table of the samples since the watermark's minute, so memory does not
+    grow with a micro-batch.  Each micro-batch's changed windows stand in for
+    their older versions.
+    """
+    table, checkpoint = job_dirs(spark, data_dir, "streaming_sample_windows")
+    recent = f"{table}_recent"
+    names = CAR_DATA.fieldNames()
+    newest_of = lambda samples: samples.agg(F.unix_micros(F.max("Date"))).first()[0]
+    watermark = lambda newest: F.timestamp_micros(F.lit(newest)) - F.expr(f"INTERVAL {late_limit}")
+
     def merge(batch: DataFrame, batch_id: int) -> None:
-        add_updates(table, batch, batch_id)
+        samples = batch.select(*names)
+        stored = stored_updates(batch.sparkSession, recent, CAR_DATA)
+        earlier = None if stored is None else stored.where(F.col("batch") < batch_id)
+        last = None if stored is None else earlier.agg(F.max("batch")).first()[0]
+        if last is not None:
+            kept = earlier.where(F.col("batch") == last).select(*names)
+            samples = samples.where(F.col("Date") >= watermark(newest_of(kept))).unionByName(kept)
+        add_updates(table, sample_windows(alignment.place_samples(samples).distinct()), batch_id)
+        newest = newest_of(samples)
+        if newest is not None:
+            open_since = F.date_trunc("minute", watermark(newest))
+            add_updates(recent, samples.where(F.col("Date") >= open_since).distinct(), batch_id)
 
-    writer = windows.writeStream.outputMode("update").foreachBatch(merge)
-    run_until_caught_up(writer, checkpoint)
-    return latest_rows(spark, table, windows.schema, WINDOW_KEYS)
+    stream = read_stream(spark, data_dir, "car_data", CAR_DATA, files_per_batch)
+    run_until_caught_up(stream.writeStream.foreachBatch(merge), checkpoint)
+    return latest_rows(spark, table, sample_windows(tables.car_data(spark, data_dir)).schema, WINDOW_KEYS)
 
 
 STREAMING_SAMPLE_WINDOWS_SQL = """

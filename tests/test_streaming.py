@@ -188,3 +188,16 @@ def test_stop_between_updates_loses_no_row(spark, tmp_path):
     common.add_updates(path, rows((1, 11)), 1)  # the batch is run again after a stop
     latest = common.latest_rows(spark, path, rows((1, 1)).schema, ["SessionKey"])
     assert sorted((tuple(r) for r in latest.collect()), key=repr) == [(1, 11), (2, 20), (None, 5)]
+
+
+def test_sample_windows_keep_only_open_windows_between_batches(spark, split_dir, tmp_path):
+    """The watermark bounds what is kept: no streaming state, and no sample from before its minute."""
+    one = tmp_path / "tables"
+    (one / "car_data.parquet").mkdir(parents=True)
+    samples = pq.read_table(os.path.join(split_dir, "car_data.parquet"))
+    pq.write_table(samples, one / "car_data.parquet" / "part-0.parquet")
+    streaming_telemetry.streaming_sample_windows(spark, str(one), late_limit="1 minute")
+    table, checkpoint = common.job_dirs(spark, str(one), "streaming_sample_windows")
+    assert not os.path.exists(os.path.join(checkpoint, "state"))
+    kept = spark.read.parquet(f"{table}_recent").selectExpr("min(Date) AS first", "max(Date) AS last").first()
+    assert (kept.last - kept.first).total_seconds() <= 120
