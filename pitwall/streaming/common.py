@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import LongType, StructField, StructType
 
+from pitwall.operators.dedup import place_rows
 from pitwall.session import checkpoint_dir, dataset_store
 from pitwall.sources.store import write_sessions
 from pitwall.sources.tables import stream_path
@@ -45,27 +46,41 @@ def _with_batch(schema: StructType) -> StructType:
     return StructType([*schema.fields, StructField("batch", LongType())])
 
 
+SESSION_PARTS = 4
+"""Parts that the rows of one session are dealt over when they are landed."""
+
+
+def _stored_rows(stored: DataFrame, sessions: DataFrame) -> DataFrame:
+    """The rows stored for ``sessions``, and those of no session."""
+    return stored.join(sessions, "SessionKey", "left_semi").unionByName(stored.where(F.col("SessionKey").isNull()))
+
+
 def land_rows(spark: SparkSession, data_dir: str, job: str, name: str, schema: StructType, use, files_per_batch: int | None = None) -> None:
     """Store each streamed row of table ``name`` once and call ``use(store, batch_id)`` after every micro-batch.
 
     Rows are compared on every column with those stored already for their
     sessions, so no row is too late to count and no streaming state is kept.
+    They are shuffled once, by session and a part of it, which finds the
+    repeats and leaves each session in a few files.
     A micro-batch writes partitions of its own, which a restart writes again:
     stopping at any point loses and repeats nothing.
     """
     table, checkpoint = job_dirs(spark, data_dir, job)
     path = f"{table}_rows"
     names = schema.fieldNames()
+    landed = _with_batch(schema)
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.distinct().withColumn("row", F.struct(F.xxhash64(*names), F.xxhash64(F.lit(1), *names)))
-        landed = _with_batch(rows.schema)
+        rows = batch.select(*names, F.lit(False).alias("stored"))
         stored = read_table_or_none(batch.sparkSession, path, landed)
         if stored is not None:
-            sessions = batch.select("SessionKey").distinct()
-            seen = stored.where(F.col("batch") != batch_id).join(sessions, "SessionKey", "left_semi").select("SessionKey", "row")
-            rows = rows.join(seen, ["SessionKey", "row"], "left_anti")
-        write_sessions(rows.withColumn("batch", F.lit(batch_id).cast("long")), path, ("SessionKey", "batch"))
+            earlier = _stored_rows(stored.where(F.col("batch") != batch_id), batch.select("SessionKey").distinct())
+            rows = rows.unionByName(earlier.select(*names, F.lit(True).alias("stored")))
+        placed = place_rows(rows.withColumn("part", F.pmod(F.xxhash64(*names), F.lit(SESSION_PARTS))), "SessionKey", "part")
+        new = placed.groupBy(*names, "part").agg(F.max("stored").alias("stored")).where(~F.col("stored"))
+        write_sessions(
+            new.select(*names, F.lit(batch_id).cast("long").alias("batch")), path, ("SessionKey", "batch"), together=True
+        )
         stored = read_table_or_none(batch.sparkSession, path, landed)
         if stored is not None:
             use(stored, batch_id)

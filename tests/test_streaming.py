@@ -5,6 +5,7 @@ import tempfile
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql.types import LongType, StructField, StructType
 
 from pitwall.plans import ingest, telemetry
 from pitwall.streaming import common
@@ -201,3 +202,17 @@ def test_sample_windows_keep_only_open_windows_between_batches(spark, split_dir,
     assert not os.path.exists(os.path.join(checkpoint, "state"))
     kept = spark.read.parquet(f"{table}_recent").selectExpr("min(Date) AS first", "max(Date) AS last").first()
     assert (kept.last - kept.first).total_seconds() <= 120
+
+
+def test_landed_rows_without_a_session_count_once(spark, tmp_path):
+    """Made-up rows, repeated in a later file; landed rows carry the streamed columns alone."""
+    schema = StructType([StructField("SessionKey", LongType()), StructField("value", LongType())])
+    folder = str(tmp_path / "things.parquet")
+    landed = []
+    use = lambda stored, batch_id: landed.append(stored)
+    for rows in ([(None, 1), (1, 1), (1, 1)], [(None, 1), (None, 2), (1, 1), (2, 1)]):
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(folder)
+        common.land_rows(spark, str(tmp_path), "land_things", "things", schema, use)
+    assert sorted(landed[-1].columns) == ["SessionKey", "batch", "value"]
+    rows = landed[-1].select("SessionKey", "value").collect()
+    assert sorted(map(tuple, rows), key=repr) == [(1, 1), (2, 1), (None, 1), (None, 2)]
