@@ -5,9 +5,11 @@ import tempfile
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from pitwall.plans import ingest, telemetry
+from pitwall.schemas import CAR_DATA
 from pitwall.streaming import common
 from pitwall.streaming import feeds as streaming_feeds
 from pitwall.streaming import telemetry as streaming_telemetry
@@ -216,3 +218,13 @@ def test_landed_rows_without_a_session_count_once(spark, tmp_path):
     assert sorted(landed[-1].columns) == ["SessionKey", "batch", "value"]
     rows = landed[-1].select("SessionKey", "value").collect()
     assert sorted(map(tuple, rows), key=repr) == [(1, 1), (2, 1), (None, 1), (None, 2)]
+
+
+def test_summarised_sessions_lie_in_few_files(spark, split_dir):
+    """Each session's samples of a micro-batch lie in as many files as it has parts, however many tasks wrote them."""
+    streaming_telemetry.streaming_sector_summary(spark, split_dir, files_per_batch=1)
+    table, _ = common.job_dirs(spark, split_dir, "streaming_sector_summary")
+    stored = spark.read.parquet(f"{table}_rows")
+    assert set(stored.columns) == {*CAR_DATA.fieldNames(), "batch"}
+    files = stored.groupBy("SessionKey", "batch").agg(F.count_distinct("_metadata.file_path").alias("files")).collect()
+    assert files and max(f.files for f in files) <= common.SESSION_PARTS
