@@ -36,6 +36,9 @@ INDEXED_WORDS = 25_000
 """About how many words one index holds, few enough for a processor's cache."""
 SEARCHED_AT_ONCE = 20_000
 
+CHARACTERS_AT_ONCE = 1_000_000
+"""Text whose words a task counts at once; more would only take more memory."""
+
 
 def letter_runs(text: str) -> list[bytes]:
     """The words of a text in UTF-8: maximal runs of letters up to U+00FF, A-Z in lower case."""
@@ -163,7 +166,7 @@ def word_counts(docs: DataFrame, text_column: str = "text", min_letters: int = M
 
     def count(batches):
         for batch in batches:
-            for block in text_blocks(batch[0].drop_null().to_pylist()):
+            for block in text_blocks(batch[0].drop_null().to_pylist(), CHARACTERS_AT_ONCE):
                 words = pa.array(letter_runs(" ".join(block)), pa.binary()).value_counts()
                 yield pa.record_batch([words.field("values").cast(pa.string()), words.field("counts")], ["word", "n"])
 

@@ -61,3 +61,9 @@ def test_short_words(spark, shortest):
 
 def test_no_words(spark):
     assert spelling.spelling_variants(spark.createDataFrame([(None,), ("a b",)], "text string")).count() == 0
+
+
+def test_words_count_across_the_texts_counted_at_once(spark, monkeypatch):
+    monkeypatch.setattr(spelling, "CHARACTERS_AT_ONCE", 20)
+    docs = spark.createDataFrame([("Paddock paddock grandstand",), (None,), ("paddock",), ("grandstand GRANDSTAND",)], "text string").coalesce(1)
+    assert {r.word: r.n for r in spelling.word_counts(docs).collect()} == {"paddock": 3, "grandstand": 3}
