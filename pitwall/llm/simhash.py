Near-duplicates: compare only fingerprints whose halves have similar numbers of set bits

Symptom: The SimHash near-duplicates query spends a third of its task time comparing fingerprints, and that part grows with the square of their number.
Evidence: Over 0.51 GB of documents the comparison took 40 s of 120 s task time. Most of it went into listing the hits of a first test on the upper halves, which nearly every block of pairs had.
Fix: Within two tiles, pairs are left out if the counts of set bits in their upper and lower halves already differ by more than the radius. The others are compared on all 64 bits at once. Links and groups stay the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 458 -> 386 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 22 -> 15 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 12565 -> 3420 s, shuffle 0.93 -> 0.93 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 944 -> 169 s, peak JVM execution memory of a task 135 -> 135 MB; with hot keys, at 0.6 GB of input CPU 471 -> 269 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 18 -> 8 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -4,7 +4,8 @@ Every document gets a 64-bit fingerprint of its word shingles.  Fingerprints
 within a few differing bits are linked, and documents joined by links form a
 group.  No link is missed: distinct fingerprints are packed into tiles of one
 population count each, and every pair of tiles whose population counts differ
-by no more than the radius is compared in full with numpy.
+by no more than the radius is compared with numpy: each fingerprint with all
+that the set bits in its two halves do not rule out.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ TILE = 65_536
 """Fingerprints in a full tile (512 KB)."""
 
 _HASHES_AT_ONCE = 65_536
-_ROWS, _COLUMNS = 16, 8_192
+_ROWS, _COLUMNS = 32, 4_096
 
 
 def text_fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
@@ -66,22 +67,38 @@ def fingerprint_column(text, shingle_words: int = SHINGLE_WORDS):
     return fingerprints(text)
 
 
-def near_pairs(left: np.ndarray, right: np.ndarray, radius: int):
-    """Yield index arrays ``(i, j)`` of all ``left[i]``, ``right[j]`` within ``radius`` differing bits.
+def _half_counts(fingerprints: np.ndarray) -> np.ndarray:
+    """Numbers of set bits in the upper and in the lower halves, as two rows."""
+    halves = np.stack([fingerprints >> np.uint64(32), fingerprints & np.uint64(0xFFFF_FFFF)])
+    return np.bitwise_count(halves).astype(np.int8)
+
+
+def comparable(left: np.ndarray, right: np.ndarray, radius: int):
+    """Yield index arrays ``(rows, columns)``: each ``left[rows]`` has to be compared with each ``right[columns]``.
 
-    The upper halves are compared first; the full distance is taken only
-    where these alone are within the radius.
+    Two fingerprints differ in at least as many bits as the counts of set bits
+    in their upper halves do, and those in their lower halves on top.  Pairs
+    whose counts alone differ by more than the radius are left out.
     """
-    high_left, high_right = ((x >> np.uint64(32)).astype(np.uint32) for x in (left, right))
-    for c in range(0, len(right), _COLUMNS):
-        columns = high_right[None, c : c + _COLUMNS]
-        for r in range(0, len(left), _ROWS):
-            near = np.bitwise_count(high_left[r : r + _ROWS, None] ^ columns) <= radius
-            if near.any():
-                i, j = np.nonzero(near)
-                i, j = i + r, j + c
-                full = np.bitwise_count(left[i] ^ right[j]) <= radius
-                yield i[full], j[full]
+    counts_left, counts_right = _half_counts(left), _half_counts(right)
+    for counts in np.unique(counts_left, axis=1).T[:, :, None]:
+        rows = np.flatnonzero((counts_left == counts).all(0))
+        columns = np.flatnonzero(np.abs(counts_right - counts).sum(0) <= radius)
+        yield rows, columns
+
+
+def near_pairs(left: np.ndarray, right: np.ndarray, radius: int):
+    """Yield index arrays ``(i, j)`` of all ``left[i]``, ``right[j]`` within ``radius`` differing bits."""
+    for rows, columns in comparable(left, right, radius):
+        for c in range(0, len(columns), _COLUMNS):
+            some_columns = columns[c : c + _COLUMNS]
+            others = right[some_columns]
+            for r in range(0, len(rows), _ROWS):
+                some_rows = rows[r : r + _ROWS]
+                near = np.bitwise_count(left[some_rows, None] ^ others) <= radius
+                if near.any():
+                    i, j = np.divmod(np.flatnonzero(near), len(others))
+                    yield some_rows[i], some_columns[j]
 
 
 def _forest(left: np.ndarray, right: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]:

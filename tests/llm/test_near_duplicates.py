@@ -39,6 +39,28 @@ def test_groups_match_direct_comparison(spark):
     assert got == _lowest_reachable(rows)
 
 
+def test_near_pairs_are_all_pairs_within_the_radius():
+    rng = np.random.default_rng(5)
+    base = rng.integers(0, 2**63, 60, np.uint64)
+    left = np.concatenate([base, base[:5], np.array([0, 0, 1, 2**64 - 1, 2**32 - 1], np.uint64)])
+    right = np.concatenate([base ^ np.uint64(0b1011), base ^ np.uint64(0b111 << 31), np.array([0, 2**64 - 2, 31 << 32, 15 << 30], np.uint64)])
+    for radius in (0, 3, 4, 64):
+        near = [(i, j) for i, a in enumerate(left) for j, b in enumerate(right) if (int(a) ^ int(b)).bit_count() <= radius]
+        found = [pair for i, j in simhash.near_pairs(left, right, radius) for pair in zip(i.tolist(), j.tolist())]
+        assert sorted(found) == near
+    assert not list(simhash.near_pairs(left[:0], right, 4)) and not list(simhash.near_pairs(left, right[:0], 4))
+
+
+def test_fingerprints_with_set_bits_in_other_halves_are_not_compared():
+    """Made-up fingerprints of 16 set bits each, in the upper or the lower half."""
+    upper, lower = (np.uint64(0xFFFF) << np.arange(start, start + 16, dtype=np.uint64) for start in (32, 0))
+    marks = np.concatenate([upper, lower])
+    compared = [(i, j) for rows, columns in simhash.comparable(marks, marks, 4) for i in rows for j in columns]
+    assert len(compared) == len(set(compared)) < len(marks) ** 2
+    assert {(i, j) for i in range(16) for j in range(16)} <= set(compared)
+    assert (0, 16) not in compared
+
+
 def test_links_over_several_tiles_connect_all_near_pairs(spark):
     rng = np.random.default_rng(3)
     base = rng.integers(0, 2**63, 40, np.uint64)
