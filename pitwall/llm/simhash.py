Near-duplicates: hash a text's shingles without a Python step for each

Symptom: Most CPU time of the SimHash near-duplicates query goes into fingerprinting texts in Python.
Evidence: Over 0.51 GB of documents this stage took 78 s of 120 s task time. A generator ran Python code for every shingle around the hash call.
Fix: Shingles go from joining to hashing in one chain of built-in iterators, and set bits are summed in 32-bit numbers. The fingerprints stay the same, and so does the number of hashes held at once.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 458 -> 386 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 22 -> 15 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 12565 -> 3420 s, shuffle 0.93 -> 0.93 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 944 -> 169 s, peak JVM execution memory of a task 135 -> 135 MB; with hot keys, at 0.6 GB of input CPU 471 -> 269 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 18 -> 8 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -10,6 +10,8 @@ that the set bits in its two halves do not rule out.
 
 from __future__ import annotations
 
+from itertools import islice, repeat
+
 import numpy as np
 import pandas as pd
 import xxhash
@@ -42,18 +44,14 @@ def text_fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> in
     words = (text or "").encode("utf-8", "replace").lower().split()
     if not words:
         return 0
-    if len(words) < shingle_words:
-        shingles = iter([b" ".join(words)])
-        n = 1
-    else:
-        shingles = map(b" ".join, zip(*(words[i:] for i in range(shingle_words))))
-        n = len(words) - shingle_words + 1
-    digest = xxhash.xxh64_intdigest
+    shingle_words = min(shingle_words, len(words))
+    n = len(words) - shingle_words + 1
+    shingles = map(b" ".join, zip(*(words[i:] for i in range(shingle_words))))
+    hashes = map(xxhash.xxh64_intdigest, shingles, repeat(42))
     ones = np.zeros(64, np.int64)
-    for start in range(0, n, _HASHES_AT_ONCE):
-        size = min(_HASHES_AT_ONCE, n - start)
-        hashes = np.fromiter((digest(next(shingles), 42) for _ in range(size)), "<u8", size)
-        ones += np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little").sum(0, dtype=np.int64)
+    for _ in range(0, n, _HASHES_AT_ONCE):
+        some = np.fromiter(islice(hashes, _HASHES_AT_ONCE), "<u8")
+        ones += np.unpackbits(some.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little").sum(0, dtype=np.uint32)
     return int(np.packbits(2 * ones > n, bitorder="little").view("<u8")[0])
 
 

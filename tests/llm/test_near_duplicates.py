@@ -31,6 +31,13 @@ def test_fingerprint_matches_definition():
         assert simhash.text_fingerprint(text) == _slow_fingerprint(text)
 
 
+def test_fingerprint_of_a_text_hashed_in_several_blocks(monkeypatch):
+    monkeypatch.setattr(simhash, "_HASHES_AT_ONCE", 10)
+    for words in (12, 13, 14, 23, 40):
+        text = " ".join(f"w{i}" for i in range(words))
+        assert simhash.text_fingerprint(text) == _slow_fingerprint(text)
+
+
 def test_groups_match_direct_comparison(spark):
     words = [f"w{i}" for i in range(400)]
     rows = [(i, " ".join(words[: 396 + i % 4])) for i in range(12)] + [(20, None), (21, ""), (22, "a b"), (23, "A  b"), (24, "other words here now")]
