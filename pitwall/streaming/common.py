@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import LongType, StructField, StructType
@@ -50,9 +50,10 @@ SESSION_PARTS = 4
 """Parts that the rows of one session are dealt over when they are landed."""
 
 
-def _stored_rows(stored: DataFrame, sessions: DataFrame) -> DataFrame:
-    """The rows stored for ``sessions``, and those of no session."""
-    return stored.join(sessions, "SessionKey", "left_semi").unionByName(stored.where(F.col("SessionKey").isNull()))
+def _of_sessions(sessions) -> Column:
+    """Condition for rows of ``sessions``, of which None stands for rows of no session."""
+    known = F.col("SessionKey").isin([s for s in sessions if s is not None])
+    return known | F.col("SessionKey").isNull() if None in sessions else known
 
 
 def land_rows(spark: SparkSession, data_dir: str, job: str, name: str, schema: StructType, use, files_per_batch: int | None = None) -> None:
@@ -60,6 +61,8 @@ def land_rows(spark: SparkSession, data_dir: str, job: str, name: str, schema: S
 
     Rows are compared on every column with those stored already for their
     sessions, so no row is too late to count and no streaming state is kept.
+    The sessions of a micro-batch are listed once, with their numbers of rows,
+    and the store is read for these sessions alone.
     They are shuffled once, by session and a part of it, which finds the
     repeats and leaves each session in a few files.
     A micro-batch writes partitions of its own, which a restart writes again:
@@ -71,12 +74,16 @@ def land_rows(spark: SparkSession, data_dir: str, job: str, name: str, schema: S
     landed = _with_batch(schema)
 
     def land(batch: DataFrame, batch_id: int) -> None:
+        sizes = dict(batch.groupBy("SessionKey").count().collect())
+        total = sum(sizes.values())
         rows = batch.select(*names, F.lit(False).alias("stored"))
         stored = read_table_or_none(batch.sparkSession, path, landed)
         if stored is not None:
-            earlier = _stored_rows(stored.where(F.col("batch") != batch_id), batch.select("SessionKey").distinct())
+            earlier = stored.where(_of_sessions(sizes) & (F.col("batch") != batch_id))
+            total += earlier.count()
             rows = rows.unionByName(earlier.select(*names, F.lit(True).alias("stored")))
-        placed = place_rows(rows.withColumn("part", F.pmod(F.xxhash64(*names), F.lit(SESSION_PARTS))), "SessionKey", "part")
+        parted = rows.withColumn("part", F.pmod(F.xxhash64(*names), F.lit(SESSION_PARTS)))
+        placed = place_rows(parted, "SessionKey", "part", total=total)
         new = placed.groupBy(*names, "part").agg(F.max("stored").alias("stored")).where(~F.col("stored"))
         write_sessions(
             new.select(*names, F.lit(batch_id).cast("long").alias("batch")), path, ("SessionKey", "batch"), together=True

@@ -228,3 +228,22 @@ def test_summarised_sessions_lie_in_few_files(spark, split_dir):
     assert set(stored.columns) == {*CAR_DATA.fieldNames(), "batch"}
     files = stored.groupBy("SessionKey", "batch").agg(F.count_distinct("_metadata.file_path").alias("files")).collect()
     assert files and max(f.files for f in files) <= common.SESSION_PARTS
+
+
+def test_landing_reads_only_the_stored_rows_of_the_sessions_that_arrived(spark, tmp_path, monkeypatch):
+    """Made-up rows: each file is compared with the stored rows of its own sessions, whose number is known beforehand."""
+    schema = StructType([StructField("SessionKey", LongType()), StructField("value", LongType())])
+    compared, place = [], common.place_rows
+
+    def placed(df, *keys, **known):
+        compared.append((df.count(), known.get("total")))
+        return place(df, *keys, **known)
+
+    monkeypatch.setattr(common, "place_rows", placed)
+    for rows in ([(None, 1), (1, 1), (2, 1)], [(2, 1), (2, 2), (3, 1)], [(None, 1), (None, 2)]):
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(str(tmp_path / "things.parquet"))
+        common.land_rows(spark, str(tmp_path), "land_sessions", "things", schema, lambda stored, batch_id: None)
+    assert compared == [(3, 3), (4, 4), (3, 3)]
+    table, _ = common.job_dirs(spark, str(tmp_path), "land_sessions")
+    rows = spark.read.parquet(f"{table}_rows").select("SessionKey", "value").collect()
+    assert sorted(map(tuple, rows), key=repr) == [(1, 1), (2, 1), (2, 2), (3, 1), (None, 1), (None, 2)]
