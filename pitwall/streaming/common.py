@@ -57,13 +57,15 @@ def _of_sessions(sessions) -> Column:
 
 
 def land_rows(spark: SparkSession, data_dir: str, job: str, name: str, schema: StructType, use, files_per_batch: int | None = None) -> None:
-    """Store each streamed row of table ``name`` once and call ``use(store, batch_id)`` after every micro-batch.
+    """Store each streamed row of table ``name`` once and call ``use(stored, batch_id)`` after every micro-batch with new rows.
+
+    ``stored`` holds all rows stored so far for the micro-batch's sessions.
 
     Rows are compared on every column with those stored already for their
     sessions, so no row is too late to count and no streaming state is kept.
     The sessions of a micro-batch are listed once, with their numbers of rows,
     and the store is read for these sessions alone.
-    They are shuffled once, by session and a part of it, which finds the
+    Rows are shuffled once, by session and a part of it, which finds the
     repeats and leaves each session in a few files.
     A micro-batch writes partitions of its own, which a restart writes again:
     stopping at any point loses and repeats nothing.
@@ -89,8 +91,8 @@ def land_rows(spark: SparkSession, data_dir: str, job: str, name: str, schema: S
             new.select(*names, F.lit(batch_id).cast("long").alias("batch")), path, ("SessionKey", "batch"), together=True
         )
         stored = read_table_or_none(batch.sparkSession, path, landed)
-        if stored is not None:
-            use(stored, batch_id)
+        if stored is not None and not stored.where(F.col("batch") == batch_id).isEmpty():
+            use(stored.where(_of_sessions(sizes)), batch_id)
 
     run_until_caught_up(read_stream(spark, data_dir, name, schema, files_per_batch).writeStream.foreachBatch(land), checkpoint)
 

@@ -58,8 +58,7 @@ def streaming_sector_summary(spark: SparkSession, data_dir: str, *, files_per_ba
     )
 
     def renew(stored: DataFrame, batch_id: int) -> None:
-        sessions = stored.where(F.col("batch") == batch_id).select("SessionKey").distinct()
-        write_sessions(summarise(stored.join(sessions, "SessionKey", "left_semi")), table)
+        write_sessions(summarise(stored), table)
 
     land_rows(spark, data_dir, "streaming_sector_summary", "car_data", CAR_DATA, renew, files_per_batch)
     return _result(spark, table, summarise(tables.car_data(spark, data_dir)).schema).select(*STREAMED_SECTOR_COLUMNS)

@@ -247,3 +247,14 @@ def test_landing_reads_only_the_stored_rows_of_the_sessions_that_arrived(spark,
     table, _ = common.job_dirs(spark, str(tmp_path), "land_sessions")
     rows = spark.read.parquet(f"{table}_rows").select("SessionKey", "value").collect()
     assert sorted(map(tuple, rows), key=repr) == [(1, 1), (2, 1), (2, 2), (3, 1), (None, 1), (None, 2)]
+
+
+def test_stored_rows_are_handed_on_for_the_sessions_of_new_rows(spark, tmp_path):
+    """Made-up rows: the second file adds to session 2 and to no session, the third only repeats rows."""
+    schema = StructType([StructField("SessionKey", LongType()), StructField("value", LongType())])
+    handed = []
+    use = lambda stored, batch_id: handed.append(sorted(map(tuple, stored.select("SessionKey", "value").collect()), key=repr))
+    for rows in ([(1, 1), (2, 1)], [(2, 2), (None, 1)], [(1, 1), (2, 2)]):
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(str(tmp_path / "things.parquet"))
+        common.land_rows(spark, str(tmp_path), "land_handed", "things", schema, use)
+    assert handed == [[(1, 1), (2, 1)], [(2, 1), (2, 2), (None, 1)]]
